@@ -1,0 +1,23 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest small side, in rows, that is broadcast on the strength of a row count.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast when it provably has at most ``max_rows`` rows.
+
+    The check runs a bounded job (``limit(max_rows + 1).count()``).  Beyond the
+    bound the frame is returned as is and Spark's adaptive planner picks a
+    shuffle join, or a broadcast from runtime sizes.
+    """
+    if df.isStreaming:
+        return df
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
