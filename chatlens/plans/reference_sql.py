@@ -318,16 +318,7 @@ SELECT 'monthly', CAST("Month" AS INTEGER), "Month", "count" FROM ({MONTHLY_SERI
 """
 
 
-def _columns(sql: str, *cols: str) -> str:
-    return f"SELECT {', '.join(cols)} FROM ({sql})"
-
-
-STREAM_WORD_COUNTS_SQL = WORD_COUNTS_SQL
-STREAM_MONTHLY_COUNTS_SQL = MONTHLY_COUNTS_SQL
-STREAM_USER_STATS_SQL = USER_STATS_SQL
-STREAM_TOP_WORDS_SQL = TOP_WORDS_SQL
-
-# Query name -> reference SQL.
+# Batch job name (in chatlens.plans.jobs) -> reference SQL.
 REFERENCE_SQL = {
     "decode_envelopes": DECODE_ENVELOPES_SQL,
     "undecodable_envelopes": UNDECODABLE_ENVELOPES_SQL,
@@ -365,11 +356,4 @@ REFERENCE_SQL = {
     "late_messages": LATE_MESSAGES_SQL,
     "republished_messages": REPUBLISHED_MESSAGES_SQL,
     "upsert_emissions": UPSERT_EMISSIONS_SQL,
-    "stream_chat_counts": CHAT_COUNTS_SQL,
-    "stream_restart": CHAT_COUNTS_SQL,
-    "backfill_chat_counts": CHAT_COUNTS_SQL,
-    "stream_word_counts": STREAM_WORD_COUNTS_SQL,
-    "stream_monthly_counts": STREAM_MONTHLY_COUNTS_SQL,
-    "stream_user_stats": STREAM_USER_STATS_SQL,
-    "stream_top_words": STREAM_TOP_WORDS_SQL,
 }

@@ -10,10 +10,12 @@ resumes every table exactly where its last committed micro-batch ended.
 from __future__ import annotations
 
 import logging
+import time
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 from chatlens.schemas import RESULT_TABLES, result_schema
@@ -82,8 +84,7 @@ def start_counts(spark: SparkSession, settings: StreamSettings,
     for name in names:
         sink = UpsertSink(settings.table(name), RESULT_TABLES[name], settings.table_format)
         if settings.emissions:
-            sink = Fanout(sink, EmissionLog(f"{settings.emissions.rstrip('/')}/{name}",
-                                            name, RESULT_TABLES[name]))
+            sink = Fanout(sink, EmissionLog(settings.emissions, name, RESULT_TABLES[name]))
         writer = (plans[name].writeStream.queryName(f"{name}_{abs(hash(settings.output))}")
                   .outputMode("update")
                   .option("checkpointLocation", settings.checkpoint(name))
@@ -95,17 +96,32 @@ def start_counts(spark: SparkSession, settings: StreamSettings,
 
 
 def await_counts(spark: SparkSession, queries: dict[str, StreamingQuery],
-                 timeout: float | None = None) -> None:
-    """Block until any query ends (or ``timeout`` seconds pass), then stop them all.
+                 timeout: float | None = None, poll_seconds: float = 5.0) -> None:
+    """Block until any of ``queries`` ends (or ``timeout`` seconds pass), then stop them all.
 
-    A failure of the query that ended is raised after the others have stopped.
+    If a query failed, the error is raised after every query has stopped.
     """
+    started = time.monotonic()
     try:
-        spark.streams.awaitAnyTermination(timeout)
+        while all(q.isActive for q in queries.values()):
+            wait = poll_seconds
+            if timeout is not None:
+                remaining = timeout - (time.monotonic() - started)
+                if remaining <= 0:
+                    break
+                wait = min(wait, remaining)
+            try:
+                spark.streams.awaitAnyTermination(wait)
+            except StreamingQueryException:
+                pass
+            spark.streams.resetTerminated()
     finally:
         for query in queries.values():
             if query.isActive:
                 query.stop()
+    for name, query in queries.items():
+        if query.exception() is not None:
+            raise RuntimeError(f"streaming query {name} failed: {query.exception()}")
 
 
 def run_counts(spark: SparkSession, settings: StreamSettings, stop_words: DataFrame | None,
@@ -138,3 +154,9 @@ def tables_long(tables: dict[str, DataFrame]) -> DataFrame:
     for frame in frames[1:]:
         out = out.unionByName(frame)
     return out
+
+
+def read_emissions(spark: SparkSession, path: str) -> DataFrame:
+    """The emission log as ``batch_id, target, key, count``."""
+    return (spark.read.schema("key string, count bigint, target string, batch_id bigint")
+            .parquet(path).select("batch_id", "target", "key", "count"))

@@ -63,8 +63,8 @@ class UpsertSink:
 class EmissionLog:
     """Write each micro-batch's changed totals as ``batch_id, target, key, count`` rows.
 
-    Rows go to ``<path>/batch_id=<id>/`` with overwrite, so replaying a batch
-    rewrites the same rows.
+    Rows go to ``<path>/target=<target>/batch_id=<id>/`` with overwrite, so
+    replaying a batch rewrites the same rows; read ``<path>`` as one table.
     """
 
     def __init__(self, path: str, target: str, key: str):
@@ -73,9 +73,8 @@ class EmissionLog:
         self.key = key
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        (batch.select(F.lit(self.target).alias("target"), F.col(self.key).alias("key"),
-                      F.col("count").cast("bigint").alias("count"))
-         .write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}"))
+        (batch.select(F.col(self.key).alias("key"), F.col("count").cast("bigint").alias("count"))
+         .write.mode("overwrite").parquet(f"{self.path}/target={self.target}/batch_id={batch_id}"))
 
 
 class Fanout:
