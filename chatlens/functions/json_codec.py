@@ -33,17 +33,21 @@ def decode_payload(text: Column, fields: list[str] | None = None) -> Column:
     return F.from_json(text, schema, {"mode": "PERMISSIVE"})
 
 
-def decoded_columns(text: Column, fields: list[str] | None = None) -> list[Column]:
-    """The requested message fields of a payload, with ``Date`` typed as a timestamp."""
-    wanted = fields or MESSAGE_FIELDS
-    data = decode_payload(text, wanted)
+def typed_fields(data: Column, fields: list[str] | None = None) -> list[Column]:
+    """The requested fields of a decoded payload struct, with ``Date`` typed as a timestamp."""
     columns = []
-    for name in wanted:
+    for name in fields or MESSAGE_FIELDS:
         field = data.getField(name)
         columns.append((parse_event_time(field) if name == "Date" else field).alias(name))
     return columns
 
 
+def decoded_columns(text: Column, fields: list[str] | None = None) -> list[Column]:
+    """The requested message fields of a payload text, ``Date`` typed (one expression each)."""
+    wanted = fields or MESSAGE_FIELDS
+    return typed_fields(decode_payload(text, wanted), wanted)
+
+
 def payload_problem(value: Column) -> Column:
     """Why a payload yields no message field, or null when it yields at least one.
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatlens.functions.json_codec import decoded_columns, payload_problem, payload_text
+from chatlens.functions.json_codec import (
+    decode_payload, payload_problem, payload_text, typed_fields)
 from chatlens.schemas import MESSAGE_FIELDS
 
 RECORD_ID = ["topic_partition", "topic_offset"]
@@ -17,8 +18,18 @@ def decode_messages(envelopes: DataFrame, fields: list[str] | None = None,
 
     ``fields`` limits the decoded fields to those a job needs, which lets the
     JSON reader skip the others; ``keep`` carries envelope columns along.
+
+    The payload is parsed once into a struct column, and the fields are typed
+    inside a one-row ``inline``.  Catalyst neither merges that step into the
+    parse nor pushes later filters below it, so a filter on, say, the month
+    never re-parses the JSON or the date.
     """
-    return envelopes.select(*(keep or []), *decoded_columns(payload_text(F.col("value")), fields))
+    wanted = fields or MESSAGE_FIELDS
+    carried = keep or []
+    parsed = envelopes.select(*carried, decode_payload(payload_text(F.col("value")), wanted)
+                              .alias("_payload"))
+    return parsed.select(*carried, F.inline(F.array(F.struct(
+        *typed_fields(F.col("_payload"), wanted)))))
 
 
 def decode_envelopes(envelopes: DataFrame) -> DataFrame:
