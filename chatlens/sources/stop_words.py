@@ -21,7 +21,10 @@ def load_stop_words(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def read_stop_word_file(spark: SparkSession, path: str) -> DataFrame:
-    """Load a UTF-8 stop-list text file, one entry per line."""
+    """Load a UTF-8 stop-list text file, one entry per line.
+
+    Spark's line reader drops a byte-order mark at the start of the file.
+    """
     return load_stop_words(spark.read.option("lineSep", "\n").text(path), "value")
 
 
