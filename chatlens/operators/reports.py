@@ -56,13 +56,27 @@ def latest_year(monthly: DataFrame) -> DataFrame:
             .where(F.col("Year").isNotNull()))
 
 
+def month_spine(years: DataFrame) -> DataFrame:
+    """Months ``01`` to ``12`` for every row of ``years`` (column ``Year``)."""
+    return (years.select("Year", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("_m"))
+            .select("Year", F.format_string("%02d", "_m").alias("Month")))
+
+
+def filter_year(monthly: DataFrame, year: str) -> DataFrame:
+    """``Year, Month, count`` rows of one year."""
+    return split_year_month(monthly).where(F.col("Year") == F.lit(str(year)))
+
+
+def join_month_spine(counts: DataFrame, spine: DataFrame) -> DataFrame:
+    """Every spine month with its count, 0 where ``counts`` has none."""
+    return (spine.join(counts, ["Year", "Month"], "left")
+            .select("Year", "Month", zero_fill(F.col("count")).cast("bigint").alias("count")))
+
+
 def _series(years: DataFrame, monthly: DataFrame) -> DataFrame:
     """Twelve rows per year in ``years`` (column ``Year``), zero-filled from ``monthly``."""
-    spine = years.select("Year", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("_m")) \
-        .select("Year", F.format_string("%02d", "_m").alias("Month"))
     counts = split_year_month(monthly).groupBy("Year", "Month").agg(F.sum("count").alias("count"))
-    return (spine.join(counts, ["Year", "Month"], "left")
-            .select("Year", "Month", zero_fill(F.col("count")).cast("bigint").alias("count")))
+    return join_month_spine(counts, month_spine(years))
 
 
 def monthly_series(monthly: DataFrame, year: str | None = None) -> DataFrame:

@@ -49,6 +49,7 @@ class UpsertSink:
         batch.persist()
         try:
             if batch.isEmpty():
+                _drain(batch)
                 return
             if self.fmt == "parquet":
                 upsert_result_table(spark, batch, self.table, self.key, batch_id, self.fmt,
