@@ -22,6 +22,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chatlens.sources.fs import child_names, path_exists
@@ -29,12 +30,16 @@ from chatlens.sources.fs import child_names, path_exists
 SNAPSHOT_DIR = re.compile(r"^batch=(\d+)$")
 
 
-def merge_upsert(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+def merge_upsert(target: DataFrame, changes: DataFrame, key: str,
+                 broadcast_changes: bool = False) -> DataFrame:
     """Contents after replacing rows whose key matches a change and inserting the rest.
 
     Rows of ``target`` whose key is absent from ``changes`` are kept as they are.
+    ``broadcast_changes`` (for a change set of known small size) lets the
+    target stream through a broadcast anti-join instead of being shuffled.
     """
-    untouched = target.join(changes, target[key].eqNullSafe(changes[key]), "left_anti")
+    probe = F.broadcast(changes) if broadcast_changes else changes
+    untouched = target.join(probe, target[key].eqNullSafe(probe[key]), "left_anti")
     return untouched.unionByName(changes.select(*target.columns))
 
 
@@ -83,11 +88,12 @@ def create_result_table(rows: DataFrame, table: str, batch_id: int = 0,
 
 def upsert_result_table(spark: SparkSession, changes: DataFrame, table: str, key: str,
                         batch_id: int, fmt: str = "parquet",
-                        previous_id: int | None = None) -> None:
+                        previous_id: int | None = None, small_changes: bool = False) -> None:
     """Apply one batch of changed totals to a table, creating it when absent.
 
     For snapshot tables ``previous_id`` names the snapshot to build on (the
-    newest one below ``batch_id`` when not given).
+    newest one below ``batch_id`` when not given).  ``small_changes`` says the
+    caller has checked that the change set is small enough to broadcast.
     """
     if fmt == "delta":
         if not table_exists(spark, table, fmt):
@@ -108,5 +114,5 @@ def upsert_result_table(spark: SparkSession, changes: DataFrame, table: str, key
         create_result_table(changes, table, batch_id, fmt)
         return
     previous = spark.read.schema(changes.schema).parquet(snapshot_path(table, previous_id))
-    merge_upsert(previous, changes, key).write.mode("overwrite").parquet(
+    merge_upsert(previous, changes, key, small_changes).write.mode("overwrite").parquet(
         snapshot_path(table, batch_id))

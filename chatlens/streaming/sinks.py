@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatlens.operators.joins import BROADCAST_ROW_LIMIT
 from chatlens.sources.result_tables import snapshot_ids, upsert_result_table
 
 
@@ -48,12 +49,14 @@ class UpsertSink:
                 return
         batch.persist()
         try:
-            if batch.isEmpty():
-                _drain(batch)
+            # Counting evaluates the whole batch (its state commits) and bounds its size.
+            rows = batch.count()
+            if rows == 0:
                 return
             if self.fmt == "parquet":
                 upsert_result_table(spark, batch, self.table, self.key, batch_id, self.fmt,
-                                    previous_id=self._latest_snapshot(spark))
+                                    previous_id=self._latest_snapshot(spark),
+                                    small_changes=rows <= BROADCAST_ROW_LIMIT)
                 self._latest = batch_id
             else:
                 upsert_result_table(spark, batch, self.table, self.key, batch_id, self.fmt)
