@@ -24,8 +24,10 @@ def parse_export_records(records: DataFrame) -> DataFrame:
     The header (record 0 of each export) is skipped without inspection; repeated
     records stay.  Columns: ``export_id, record_no, fields, n_fields``.
     """
+    # The one-row inline keeps later filters on the field count from being
+    # pushed below the split, which would split every record twice.
     return (records.where(F.col("record_no") != 0)
-            .select(*RECORD_ID, split_record(F.col("record")).alias("fields"))
+            .select(*RECORD_ID, F.inline(F.array(F.struct(split_record(F.col("record")).alias("fields")))))
             .withColumn("n_fields", F.size("fields")))
 
 

@@ -9,6 +9,7 @@ decodes only the payload fields it needs and returns a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chatlens.operators import approx, audits, counts, decode, exports, members, reports, words
 from chatlens.operators.upsert import apply_emissions
@@ -232,11 +233,7 @@ def decode_exports(spark: SparkSession, tables: str) -> DataFrame:
 def export_counts(spark: SparkSession, tables: str) -> DataFrame:
     """The three counts straight from export files, as ``target, key, count``."""
     messages = exports.decode_exports(_exports(spark, tables))
-    return tables_long({
-        "word_counts": words.word_counts(messages, _stop_words(spark, tables)),
-        "monthly_counts": counts.monthly_counts(messages),
-        "user_stats": counts.user_stats(messages),
-    })
+    return counts.chat_counts(messages, _stop_words(spark, tables))
 
 
 def ingest_exports(spark: SparkSession, tables: str) -> DataFrame:
@@ -267,12 +264,18 @@ def upsert_emissions(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def write_batch_tables(spark: SparkSession, tables: str, output: str) -> None:
-    """Compute the three counts over the whole topic and store them as result tables."""
-    computed = {"word_counts": word_counts(spark, tables),
-                "monthly_counts": monthly_counts(spark, tables),
-                "user_stats": user_stats(spark, tables)}
-    for name, df in computed.items():
-        create_result_table(df.select(RESULT_TABLES[name], "count"), f"{output}/{name}")
+    """Compute the three counts over the whole topic in one pass and store them as result tables.
+
+    The long ``target, key, count`` result is written once, then each table's
+    snapshot is written from that materialized copy.
+    """
+    messages = _messages(spark, tables, ["Date", "UserID", "Message"])
+    staged = f"{output}/_all_counts"
+    counts.chat_counts(messages, _stop_words(spark, tables)).write.mode("overwrite") \
+        .partitionBy("target").parquet(staged)
+    for name, key in RESULT_TABLES.items():
+        table = spark.read.parquet(f"{staged}/target={name}")
+        create_result_table(table.select(F.col("key").alias(key), "count"), f"{output}/{name}")
 
 
 def dashboard_reports(spark: SparkSession, tables: str) -> DataFrame:
