@@ -242,16 +242,23 @@ def ingest_exports(spark: SparkSession, tables: str) -> DataFrame:
     The accepted and skipped counts are logged by the publishing run.
     """
     topic = f"{new_work_dir(spark, 'ingest')}/topic"
-    publish_exports(_exports(spark, tables), topic)
+    publish_exports(_exports(spark, tables), topic, partitions=spark.sparkContext.defaultParallelism)
     return read_envelopes(spark, topic).select("key", "value")
 
 
-def exports_to_tables(spark: SparkSession, tables: str, max_files_per_trigger: int = 2) -> DataFrame:
-    """Publish export files as envelopes, stream them into the three tables, return them."""
+def exports_to_tables(spark: SparkSession, tables: str, micro_batches: int = 4) -> DataFrame:
+    """Publish export files as envelopes, stream them into the three tables, return them.
+
+    The envelopes go to one file per core, consumed in about ``micro_batches``
+    micro-batches.
+    """
     work = new_work_dir(spark, "exports_to_tables")
-    publish_exports(_exports(spark, tables), f"{work}/topic")
+    files = spark.sparkContext.defaultParallelism
+    publish_exports(_exports(spark, tables), f"{work}/topic", partitions=files)
     settings = StreamSettings(source=f"{work}/topic", output=f"{work}/tables",
-                              available_now=True, max_files_per_trigger=max_files_per_trigger)
+                              available_now=True,
+                              max_files_per_trigger=max(1, -(-files // micro_batches)),
+                              state_partitions=files)
     run_counts(spark, settings, _stop_words(spark, tables))
     return tables_long(read_tables(spark, settings.output))
 

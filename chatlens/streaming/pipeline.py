@@ -10,6 +10,7 @@ resumes every table exactly where its last committed micro-batch ended.
 from __future__ import annotations
 
 import logging
+from contextlib import contextmanager
 import time
 from dataclasses import dataclass, field
 
@@ -32,7 +33,12 @@ TRIGGER_INTERVAL = "5 seconds"
 
 @dataclass
 class StreamSettings:
-    """How the processing job reads its topic and where it writes."""
+    """How the processing job reads its topic and where it writes.
+
+    ``state_partitions`` fixes the number of state partitions of a query when
+    it first starts (later starts reuse what its checkpoint recorded); by
+    default the session's ``spark.sql.shuffle.partitions`` applies.
+    """
 
     source: str
     output: str
@@ -44,6 +50,7 @@ class StreamSettings:
     max_files_per_trigger: int | None = None
     max_offsets_per_trigger: int | None = None
     emissions: str | None = None
+    state_partitions: int | None = None
     source_options: dict[str, str] = field(default_factory=dict)
 
     def table(self, name: str) -> str:
@@ -53,6 +60,24 @@ class StreamSettings:
         return f"{self.output.rstrip('/')}/checkpoints/{name}"
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Start queries with ``partitions`` shuffle (state) partitions; restore the setting after.
+
+    A query copies the session configuration when it starts, so the previous
+    value can be restored as soon as ``start()`` returns.
+    """
+    if not partitions:
+        yield
+        return
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def check_state_pairs(spark: SparkSession, settings: StreamSettings, names) -> None:
     """Refuse to resume a table whose checkpoint is gone.
 
@@ -81,17 +106,18 @@ def start_counts(spark: SparkSession, settings: StreamSettings,
         settings.max_offsets_per_trigger, settings.source_options)
     plans = count_plans(envelopes, stop_words, settings.delay)
     queries = {}
-    for name in names:
-        sink = UpsertSink(settings.table(name), RESULT_TABLES[name], settings.table_format)
-        if settings.emissions:
-            sink = Fanout(sink, EmissionLog(settings.emissions, name, RESULT_TABLES[name]))
-        writer = (plans[name].writeStream.queryName(f"{name}_{abs(hash(settings.output))}")
-                  .outputMode("update")
-                  .option("checkpointLocation", settings.checkpoint(name))
-                  .foreachBatch(sink))
-        writer = writer.trigger(availableNow=True) if settings.available_now else \
-            writer.trigger(processingTime=settings.trigger_interval)
-        queries[name] = writer.start()
+    with state_partitions(spark, settings.state_partitions):
+        for name in names:
+            sink = UpsertSink(settings.table(name), RESULT_TABLES[name], settings.table_format)
+            if settings.emissions:
+                sink = Fanout(sink, EmissionLog(settings.emissions, name, RESULT_TABLES[name]))
+            writer = (plans[name].writeStream.queryName(f"{name}_{abs(hash(settings.output))}")
+                      .outputMode("update")
+                      .option("checkpointLocation", settings.checkpoint(name))
+                      .foreachBatch(sink))
+            writer = writer.trigger(availableNow=True) if settings.available_now else \
+                writer.trigger(processingTime=settings.trigger_interval)
+            queries[name] = writer.start()
     return queries
 
 

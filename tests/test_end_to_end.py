@@ -1,4 +1,4 @@
-"""The export fixture through validation, encoding, decoding and the three counts."""
+"""The sample export through validation, encoding, decoding and the three counts."""
 
 from chatlens.operators import counts, exports, reports, words
 from chatlens.operators.decode import decode_envelopes
