@@ -18,7 +18,9 @@ from chatlens.session import new_work_dir
 from chatlens.sources.envelopes import read_envelopes
 from chatlens.sources.result_tables import create_result_table
 from chatlens.sources.stop_words import load_stop_words
-from chatlens.sources.tables import read_table, spread
+from chatlens.sources.fs import path_exists
+from chatlens.sources.members import empty_members
+from chatlens.sources.tables import read_table, spread, table_path
 from chatlens.plans.ingest import ingest_exports as publish_exports
 from chatlens.streaming.pipeline import StreamSettings, read_tables, run_counts, tables_long
 
@@ -42,6 +44,9 @@ def _exports(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _members(spark: SparkSession, tables: str) -> DataFrame:
+    """The member directory; a missing directory reads as empty."""
+    if not path_exists(spark, table_path(tables, "server_members")):
+        return empty_members(spark)
     return read_table(spark, tables, "server_members")
 
 

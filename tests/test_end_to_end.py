@@ -54,3 +54,36 @@ def test_header_pasted_mid_file_is_accepted(spark):
     valid = exports.valid_export_records(export_records(spark, lines)).collect()
     assert [r["record_no"] for r in valid] == [1, 2]
     assert exports.ingest_summary(export_records(spark, lines)).first()["skipped"] == 1
+
+
+def test_one_pass_counts_equal_separate_counts(spark):
+    records = export_records(spark)
+    messages = exports.decode_exports(records)
+    stops = load_stop_words(stop_lines(spark))
+    together = {(r["target"], r["key"]): r["count"]
+                for r in counts.chat_counts(messages, stops).collect()}
+    separate = {}
+    for target, df, key in [("word_counts", words.word_counts(messages, stops), "word"),
+                            ("monthly_counts", counts.monthly_counts(messages), "Month"),
+                            ("user_stats", counts.user_stats(messages), "UserID")]:
+        separate.update({(target, k): v for k, v in as_dict(df, key).items()})
+    assert together == separate
+    # A stop word equal to a user id only removes words.
+    ids_as_stops = load_stop_words(stop_lines(spark, ["100", "spark"]))
+    got = {(r["target"], r["key"]): r["count"]
+           for r in counts.chat_counts(messages, ids_as_stops).collect()}
+    assert got[("user_stats", "100")] == 3 and ("word_counts", "spark") not in got
+
+
+def test_dashboard_job_without_member_directory(spark, tmp_path, data_root):
+    import shutil
+
+    from chatlens.plans import jobs
+
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    for name in ["chat_envelopes", "stop_word_lines"]:
+        shutil.copy(f"{data_root}/sf0.001/{name}.parquet", folder / f"{name}.parquet")
+    rows = jobs.dashboard_reports(spark, str(folder)).collect()
+    users = [r for r in rows if r["report"] == "top_users"]
+    assert len(users) == 3 and all(r["label"].isdigit() for r in users if r["label"])
