@@ -61,21 +61,29 @@ class StreamSettings:
 
 
 @contextmanager
-def state_partitions(spark: SparkSession, partitions: int | None):
-    """Start queries with ``partitions`` shuffle (state) partitions; restore the setting after.
+def query_settings(spark: SparkSession, partitions: int | None):
+    """Session settings applied to queries started inside the block, restored after.
 
     A query copies the session configuration when it starts, so the previous
-    value can be restored as soon as ``start()`` returns.
+    values can be restored as soon as ``start()`` returns.  ``partitions``
+    fixes the number of shuffle (state) partitions of a new query.  No-data
+    micro-batches are turned off: they only advance the watermark, and these
+    counts never evict state by event time.
     """
-    if not partitions:
-        yield
-        return
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    wanted = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    if partitions:
+        wanted["spark.sql.shuffle.partitions"] = str(partitions)
+    previous = {key: spark.conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def check_state_pairs(spark: SparkSession, settings: StreamSettings, names) -> None:
@@ -106,7 +114,7 @@ def start_counts(spark: SparkSession, settings: StreamSettings,
         settings.max_offsets_per_trigger, settings.source_options)
     plans = count_plans(envelopes, stop_words, settings.delay)
     queries = {}
-    with state_partitions(spark, settings.state_partitions):
+    with query_settings(spark, settings.state_partitions):
         for name in names:
             sink = UpsertSink(settings.table(name), RESULT_TABLES[name], settings.table_format)
             if settings.emissions:

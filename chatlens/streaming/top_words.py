@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from chatlens.operators.reports import top_words
 from chatlens.sources.result_tables import (
     merge_upsert, read_result_table, snapshot_ids, snapshot_path)
-from chatlens.streaming.pipeline import StreamSettings, state_partitions
+from chatlens.streaming.pipeline import StreamSettings, query_settings
 from chatlens.streaming.running_counts import count_plans
 from chatlens.sources.envelopes import read_envelope_stream
 
@@ -61,7 +61,7 @@ def start_top_words(spark: SparkSession, settings: StreamSettings, stop_words: D
               .foreachBatch(TopWordsSink(settings.table("top_words"), k)))
     writer = writer.trigger(availableNow=True) if settings.available_now else \
         writer.trigger(processingTime=settings.trigger_interval)
-    with state_partitions(spark, settings.state_partitions):
+    with query_settings(spark, settings.state_partitions):
         return writer.start()
 
 
