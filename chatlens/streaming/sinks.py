@@ -20,6 +20,23 @@ def _drain(batch: DataFrame) -> None:
     batch.write.format("noop").mode("overwrite").save()
 
 
+class _Cached:
+    """Cache a micro-batch for the block; release it only if this block cached it."""
+
+    def __init__(self, batch: DataFrame):
+        self.batch = batch
+        self.owner = not batch.is_cached
+
+    def __enter__(self) -> DataFrame:
+        if self.owner:
+            self.batch.persist()
+        return self.batch
+
+    def __exit__(self, *exc) -> None:
+        if self.owner:
+            self.batch.unpersist()
+
+
 class UpsertSink:
     """Replace-or-insert each micro-batch into one result table (null-safe keys).
 
@@ -47,8 +64,7 @@ class UpsertSink:
             if latest is not None and latest >= batch_id:
                 _drain(batch)
                 return
-        batch.persist()
-        try:
+        with _Cached(batch):
             # Counting evaluates the whole batch (its state commits) and bounds its size.
             rows = batch.count()
             if rows == 0:
@@ -60,8 +76,6 @@ class UpsertSink:
                 self._latest = batch_id
             else:
                 upsert_result_table(spark, batch, self.table, self.key, batch_id, self.fmt)
-        finally:
-            batch.unpersist()
 
 
 class EmissionLog:
@@ -88,9 +102,6 @@ class Fanout:
         self.sinks = sinks
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+        with _Cached(batch):
             for sink in self.sinks:
                 sink(batch, batch_id)
-        finally:
-            batch.unpersist()
