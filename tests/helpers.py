@@ -27,10 +27,11 @@ def envelopes(spark, payloads, partition: int = 0, start: int = 0):
 
 
 def message(date, user, text, channel="general"):
+    """A made-up chat message as a payload dict."""
     return dict(zip(MESSAGE_FIELDS, [date, channel, "1", "demo", user, text, ""]))
 
 
-# A small export: the header, accepted records, and malformed ones.
+# A small export, made up for the tests: the header, accepted records and malformed ones.
 EXPORT_LINES = [
     "Date,Channel,ServerID,ServerName,UserID,Message,Attachments",
     "2023-12-31 23:59:59,general,1,demo,100,L'école c'est TRÈS bien,",

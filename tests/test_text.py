@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from chatlens.functions.text import clean_stop_word, count_runs, sorted_tokens, token_array
 
+# Made-up message texts and the words each must give.
 TOKEN_CASES = [
     ("L'école c'est TRÈS bien", ["l", "cole", "c", "est", "trs", "bien"]),
     ("c’est j’ai", ["cest", "jai"]),
