@@ -27,7 +27,9 @@ def publish_envelopes(envelopes: DataFrame, target: str, fmt: str = "parquet",
     For Kafka the producer partitions by key and ``acks=all`` waits for every
     replica.  For a folder the rows are hash-partitioned by key into
     ``partitions`` files per call (default: the session's shuffle partitions),
-    which is what a keyed topic partition holds.
+    which is what a keyed topic partition holds.  Folder offsets rise across
+    publishes: the publish time in seconds in the high bits, the row's position
+    in its partition in the low 31 bits.
     """
     data = envelopes.select("key", "value")
     if fmt == "kafka":
@@ -37,10 +39,13 @@ def publish_envelopes(envelopes: DataFrame, target: str, fmt: str = "parquet",
         writer.save()
         return
     parts = partitions or int(envelopes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partition = F.spark_partition_id()
+    position = F.monotonically_increasing_id() - F.shiftleft(partition.cast("bigint"), 33)
     (data.repartition(parts, "key")
-     .withColumn("topic_partition", F.spark_partition_id())
+     .withColumn("topic_partition", partition)
      .withColumn("broker_ts", F.current_timestamp())
-     .withColumn("topic_offset", F.monotonically_increasing_id())
+     .withColumn("topic_offset",
+                 F.shiftleft(F.unix_seconds(F.col("broker_ts")), 31) + position)
      .select([f.name for f in ENVELOPE_SCHEMA.fields])
      .write.mode("append").parquet(target))
 

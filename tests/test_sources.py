@@ -44,3 +44,22 @@ def test_read_stop_word_file(spark, scratch):
     words = sorted(r["word"] for r in read_stop_word_file(spark, path).collect())
     # The file reader drops the byte-order mark at the start of the file.
     assert words == ["la", "le", "télé"]
+
+
+def test_folder_topic_offsets_are_unique_across_publishes(spark, scratch):
+    import time
+
+    from chatlens.sources.envelopes import publish_envelopes, read_envelopes
+
+    rows = spark.createDataFrame([(f"u{i % 3}".encode(), b"{}") for i in range(50)],
+                                 "key binary, value binary")
+    publish_envelopes(rows, f"{scratch}/topic", partitions=3)
+    time.sleep(1.1)
+    publish_envelopes(rows, f"{scratch}/topic", partitions=3)
+    env = read_envelopes(spark, f"{scratch}/topic")
+    assert env.count() == 100
+    assert env.select("topic_partition", "topic_offset").distinct().count() == 100
+    from pyspark.sql import functions as F
+
+    per_key = env.groupBy("key").agg(F.countDistinct("topic_partition")).collect()
+    assert all(r[1] == 1 for r in per_key)
