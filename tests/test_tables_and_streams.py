@@ -1,10 +1,8 @@
 """Keyed result tables, the upsert sink and the streaming counts."""
 
-import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from chatlens.operators.upsert import apply_emissions
 from chatlens.schemas import ENVELOPE_SCHEMA, result_schema
