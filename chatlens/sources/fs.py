@@ -27,3 +27,9 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
+def delete_tree(spark: SparkSession, path: str) -> None:
+    """Delete ``path`` and everything under it (callers pass only folders they created)."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)

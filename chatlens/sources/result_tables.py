@@ -9,8 +9,9 @@ Two storage formats are supported.
   built from the newest earlier snapshot; a reader takes the highest snapshot
   that carries Spark's ``_SUCCESS`` marker.  An interrupted write never becomes
   visible, and writing the same batch again produces the same snapshot, so the
-  sink is idempotent under replays.  Old snapshots are kept; expire them with
-  the storage's lifecycle rules.
+  sink is idempotent under replays.  A streaming sink can drop the older
+  snapshots it wrote itself (``keep_snapshots``); others are kept for the
+  storage's lifecycle rules.
 
 Keys always match null-safely: a null key is one row and is replaced, never
 inserted twice.  Counts are replaced, never summed, because the streaming counts

@@ -38,6 +38,8 @@ class StreamSettings:
     ``state_partitions`` fixes the number of state partitions of a query when
     it first starts (later starts reuse what its checkpoint recorded); by
     default the session's ``spark.sql.shuffle.partitions`` applies.
+    ``keep_snapshots`` bounds the Parquet snapshots a long-running job leaves
+    behind (see :class:`~chatlens.streaming.sinks.UpsertSink`).
     """
 
     source: str
@@ -51,6 +53,7 @@ class StreamSettings:
     max_offsets_per_trigger: int | None = None
     emissions: str | None = None
     state_partitions: int | None = None
+    keep_snapshots: int | None = None
     source_options: dict[str, str] = field(default_factory=dict)
 
     def table(self, name: str) -> str:
@@ -116,7 +119,8 @@ def start_counts(spark: SparkSession, settings: StreamSettings,
     queries = {}
     with query_settings(spark, settings.state_partitions):
         for name in names:
-            sink = UpsertSink(settings.table(name), RESULT_TABLES[name], settings.table_format)
+            sink = UpsertSink(settings.table(name), RESULT_TABLES[name], settings.table_format,
+                              settings.keep_snapshots)
             if settings.emissions:
                 sink = Fanout(sink, EmissionLog(settings.emissions, name, RESULT_TABLES[name]))
             writer = (plans[name].writeStream.queryName(f"{name}_{abs(hash(settings.output))}")

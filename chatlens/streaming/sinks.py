@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.operators.joins import BROADCAST_ROW_LIMIT
-from chatlens.sources.result_tables import snapshot_ids, upsert_result_table
+from chatlens.sources.fs import delete_tree
+from chatlens.sources.result_tables import snapshot_ids, snapshot_path, upsert_result_table
 
 
 def _drain(batch: DataFrame) -> None:
@@ -41,14 +42,20 @@ class UpsertSink:
     """Replace-or-insert each micro-batch into one result table (null-safe keys).
 
     Empty batches write nothing; the first non-empty batch creates the table.
+    With ``keep_snapshots`` the sink deletes older snapshots that it wrote
+    itself during this run, keeping the newest ones for readers; snapshots
+    from earlier runs are never touched.
     """
 
-    def __init__(self, table: str, key: str, fmt: str = "parquet"):
+    def __init__(self, table: str, key: str, fmt: str = "parquet",
+                 keep_snapshots: int | None = None):
         self.table = table
         self.key = key
         self.fmt = fmt
+        self.keep_snapshots = keep_snapshots
         self._latest: int | None = None
         self._listed = False
+        self._written: list[int] = []
 
     def _latest_snapshot(self, spark) -> int | None:
         if not self._listed:
@@ -74,10 +81,19 @@ class UpsertSink:
                                     previous_id=self._latest_snapshot(spark),
                                     small_changes=rows <= BROADCAST_ROW_LIMIT)
                 self._latest = batch_id
+                self._expire(spark, batch_id)
             else:
                 upsert_result_table(spark, batch, self.table, self.key, batch_id, self.fmt)
 
 
+    def _expire(self, spark, batch_id: int) -> None:
+        self._written.append(batch_id)
+        if not self.keep_snapshots:
+            return
+        while len(self._written) > self.keep_snapshots:
+            delete_tree(spark, snapshot_path(self.table, self._written.pop(0)))
+
+
 class EmissionLog:
     """Write each micro-batch's changed totals as ``batch_id, target, key, count`` rows.
 

@@ -143,3 +143,15 @@ def test_one_failing_query_stops_the_others(spark, scratch):
         await_counts(spark, {"healthy": healthy, "failing": failing}, timeout=120)
     assert not healthy.isActive and not failing.isActive
     spark.streams.resetTerminated()
+
+
+def test_sink_keeps_only_recent_snapshots_it_wrote(spark, scratch):
+    table = f"{scratch}/user_stats"
+    UpsertSink(table, "UserID")(counts_frame(spark, [("old", 1)]), 0)
+    sink = UpsertSink(table, "UserID", keep_snapshots=2)
+    for batch_id in range(1, 5):
+        sink(counts_frame(spark, [(f"u{batch_id}", batch_id)]), batch_id)
+    # Snapshot 0 came from an earlier run and stays; this run keeps its newest two.
+    assert snapshot_ids(spark, table) == [0, 3, 4]
+    final = as_dict(read_result_table(spark, table, result_schema("user_stats")), "UserID")
+    assert final == {"old": 1, "u1": 1, "u2": 2, "u3": 3, "u4": 4}
