@@ -1,11 +1,11 @@
 """Command line for the three deployment jobs.
 
-    spark-submit -m chatlens ingest  --records exports.parquet --topic /lake/chat/topic
-    spark-submit -m chatlens process --topic /lake/chat/topic --output /lake/chat/out \\
-                                      --stop-words stop.txt [--once]
-    spark-submit -m chatlens report  --output /lake/chat/out --members members.csv
+    python -m chatlens ingest  --records exports.parquet --topic /lake/chat/topic
+    python -m chatlens process --topic /lake/chat/topic --output /lake/chat/out \\
+                               --stop-words stop.txt [--once]
+    python -m chatlens report  --output /lake/chat/out --members members.csv
 
-(or ``python -m chatlens ...`` with a local session).  ``ingest`` reads an
+(on a cluster: ``spark-submit chatlens/__main__.py ...`` with the package shipped).  ``ingest`` reads an
 export record table (``export_id, record_no, record``) or, with ``--csv``, raw
 export CSV files.  ``process`` keeps the three tables current; ``--once``
 processes what is available and stops.  ``report`` prints the dashboard reports.
