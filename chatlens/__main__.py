@@ -5,9 +5,9 @@
                                --stop-words stop.txt [--once]
     python -m chatlens report  --output /lake/chat/out --members members.csv
 
-(on a cluster: ``spark-submit chatlens/__main__.py ...`` with the package shipped).  ``ingest`` reads an
-export record table (``export_id, record_no, record``) or, with ``--csv``, raw
-export CSV files.  ``process`` keeps the three tables current; ``--once``
+On a cluster, run ``spark-submit chatlens/__main__.py ...`` with the package
+shipped.  ``ingest`` reads an export record table (``export_id, record_no,
+record``) or, with ``--csv``, raw export CSV files.  ``process`` keeps the three tables current; ``--once``
 processes what is available and stops.  ``report`` prints the dashboard reports.
 """
 
