@@ -17,10 +17,8 @@ import argparse
 import json
 
 from chatlens.operators.reports import dashboard_reports
-from chatlens.plans.ingest import ingest_exports
+from chatlens.plans.ingest import ingest_export_files, ingest_exports
 from chatlens.session import build_session
-from chatlens.sources.exports import read_messages_csv, valid_records
-from chatlens.sources.envelopes import publish_envelopes
 from chatlens.sources.members import read_members
 from chatlens.sources.stop_words import default_stop_words, read_stop_word_file
 from chatlens.streaming.pipeline import StreamSettings, read_tables, run_counts
@@ -66,21 +64,11 @@ def main(argv: list[str] | None = None) -> None:
         fmt = "kafka" if args.kafka else "parquet"
         options = {"kafka.bootstrap.servers": args.kafka} if args.kafka else None
         if args.csv:
-            raw = read_messages_csv(spark, args.records)
-            from chatlens.operators.exports import encode_messages
-            from pyspark.sql import functions as F
-
-            envelopes = encode_messages(valid_records(raw), keep=[]).select(
-                F.encode("key", "UTF-8").alias("key"), F.encode("value", "UTF-8").alias("value"))
-            publish_envelopes(envelopes, args.topic, fmt, args.partitions, options)
-            summary = raw.agg(F.count_if(F.col("_corrupt_record").isNull()).alias("accepted"),
-                              F.count_if(F.col("_corrupt_record").isNotNull()).alias("skipped")).first()
-            report = {"accepted": summary["accepted"], "skipped": summary["skipped"]}
-            raw.unpersist()
+            report = ingest_export_files(spark, args.records, args.topic, fmt, args.partitions,
+                                         options=options)
         else:
             records = spark.read.parquet(args.records)
-            report = ingest_exports(records, args.topic, fmt, args.partitions) if not args.kafka else \
-                _ingest_kafka(records, args.topic, args.partitions, options)
+            report = ingest_exports(records, args.topic, fmt, args.partitions, options)
         print(json.dumps(report))
     elif args.command == "process":
         stops = read_stop_word_file(spark, args.stop_words) if args.stop_words else \
@@ -102,13 +90,5 @@ def main(argv: list[str] | None = None) -> None:
                           members).orderBy("report", "rank").show(50, truncate=False)
 
 
-def _ingest_kafka(records, topic, partitions, options):
-    from chatlens.operators.exports import export_envelopes, ingest_summary
-
-    publish_envelopes(export_envelopes(records), topic, "kafka", partitions, options)
-    row = ingest_summary(records).first()
-    return {"accepted": row["accepted"], "skipped": row["skipped"]}
-
-
 if __name__ == "__main__":
     main()

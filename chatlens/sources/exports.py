@@ -26,13 +26,14 @@ RAW_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in MESSAGE_FIE
 
 
 def read_messages_csv(spark: SparkSession, path: str, escape: str = '"',
-                      encoding: str = "UTF-8") -> DataFrame:
+                      encoding: str = "UTF-8", cache: bool = True) -> DataFrame:
     """Read export files; one row per record with the seven fields and ``_corrupt_record``.
 
     The header line of each file is skipped without inspection.  Empty fields
-    read as ``""``, never null.  The scan is cached because Spark cannot
-    evaluate a query that reads only ``_corrupt_record`` from a CSV source;
-    unpersist it when done.
+    read as ``""``, never null.  Spark cannot evaluate a query that reads only
+    ``_corrupt_record`` from a CSV source, so by default the scan is cached
+    (unpersist it when done); a caller whose queries also read the fields, such
+    as the ingest job, passes ``cache=False``.
     """
     raw = (spark.read.schema(RAW_SCHEMA)
            .option("header", "true").option("multiLine", "true")
@@ -44,7 +45,7 @@ def read_messages_csv(spark: SparkSession, path: str, escape: str = '"',
            .csv(path))
     filled = raw.select(*[F.coalesce(F.col(n), F.lit("")).alias(n) for n in MESSAGE_FIELDS],
                         CORRUPT, F.input_file_name().alias("source_file"))
-    return filled.persist()
+    return filled.persist() if cache else filled
 
 
 def valid_records(raw: DataFrame) -> DataFrame:

@@ -63,3 +63,18 @@ def test_folder_topic_offsets_are_unique_across_publishes(spark, scratch):
 
     per_key = env.groupBy("key").agg(F.countDistinct("topic_partition")).collect()
     assert all(r[1] == 1 for r in per_key)
+
+
+def test_ingest_export_files_counts_while_publishing(spark, scratch):
+    from chatlens.operators.decode import decode_messages
+    from chatlens.plans.ingest import ingest_export_files
+    from chatlens.sources.envelopes import read_envelopes
+
+    path = f"{scratch}/export.csv"
+    with open(path, "w", encoding="utf-8") as out:
+        out.write("\n".join(EXPORT_LINES) + "\n")
+    report = ingest_export_files(spark, path, f"{scratch}/topic", partitions=2)
+    assert report == {"accepted": 7, "skipped": 2}
+    users = sorted(r["UserID"] for r in decode_messages(
+        read_envelopes(spark, f"{scratch}/topic"), ["UserID"]).collect())
+    assert users == ["100", "100", "100", "200", "200", "200", "300"]
