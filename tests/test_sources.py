@@ -78,3 +78,31 @@ def test_ingest_export_files_counts_while_publishing(spark, scratch):
     users = sorted(r["UserID"] for r in decode_messages(
         read_envelopes(spark, f"{scratch}/topic"), ["UserID"]).collect())
     assert users == ["100", "100", "100", "200", "200", "200", "300"]
+
+
+def test_file_reader_agrees_with_record_table(spark, scratch, data_root):
+    from pyspark.sql import functions as F
+
+    from chatlens.operators.exports import ingest_summary, valid_export_records
+    from chatlens.sources.tables import read_table
+
+    records = read_table(spark, f"{data_root}/sf0.001", "export_records")
+    first = records.agg(F.min("export_id")).first()[0]
+    one = records.where(F.col("export_id") == first)
+    lines = [r["record"] for r in one.orderBy("record_no").collect()]
+    path = f"{scratch}/export.csv"
+    with open(path, "w", encoding="utf-8", newline="") as out:
+        out.write("".join(line + "\n" for line in lines))
+    raw = read_messages_csv(spark, path)
+    try:
+        from_file = file_ingest_summary(raw).first()
+        from_table = ingest_summary(one).first()
+        blank = sum(1 for line in lines[1:] if line == "")
+        assert from_file["accepted"] == from_table["accepted"]
+        assert from_file["skipped"] == from_table["skipped"] - blank
+        table_rows = sorted(tuple(r) for r in valid_export_records(one).drop(
+            "export_id", "record_no").collect())
+        file_rows = sorted(tuple(r) for r in valid_records(raw).collect())
+        assert file_rows == table_rows
+    finally:
+        raw.unpersist()
