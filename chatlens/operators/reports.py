@@ -73,10 +73,26 @@ def join_month_spine(counts: DataFrame, spine: DataFrame) -> DataFrame:
             .select("Year", "Month", zero_fill(F.col("count")).cast("bigint").alias("count")))
 
 
-def _series(years: DataFrame, monthly: DataFrame) -> DataFrame:
-    """Twelve rows per year in ``years`` (column ``Year``), zero-filled from ``monthly``."""
+def _months_by_year(monthly: DataFrame) -> DataFrame:
+    """One row per year with a map from its months to their counts.
+
+    A year holds at most twelve months, so each map is small however large the
+    input; building the series from these rows needs a single pass over the
+    counts, where a spine join would read them twice.
+    """
     counts = split_year_month(monthly).groupBy("Year", "Month").agg(F.sum("count").alias("count"))
-    return join_month_spine(counts, month_spine(years))
+    return counts.groupBy("Year").agg(
+        F.map_from_entries(F.collect_list(F.struct("Month", "count"))).alias("_months"))
+
+
+def _expand_months(per_year: DataFrame) -> DataFrame:
+    """``Year, Month, count`` for months 01 to 12 of every row, 0 where the map has none."""
+    months = per_year.select("Year", "_months",
+                             F.explode(F.transform(F.sequence(F.lit(1), F.lit(12)),
+                                                   lambda m: F.format_string("%02d", m)))
+                             .alias("Month"))
+    return months.select("Year", "Month", zero_fill(F.element_at("_months", F.col("Month")))
+                         .cast("bigint").alias("count"))
 
 
 def monthly_series(monthly: DataFrame, year: str | None = None) -> DataFrame:
@@ -86,15 +102,16 @@ def monthly_series(monthly: DataFrame, year: str | None = None) -> DataFrame:
     the default gives no rows, while an explicit year gives twelve zeros.
     """
     if year is None:
-        years = latest_year(monthly)
-    else:
-        years = monthly.sparkSession.range(1).select(F.lit(str(year)).alias("Year"))
-    return _series(years, monthly).select("Month", "count")
+        latest = _months_by_year(monthly).orderBy(F.col("Year").desc()).limit(1)
+        return _expand_months(latest).select("Month", "count")
+    years = monthly.sparkSession.range(1).select(F.lit(str(year)).alias("Year"))
+    counts = filter_year(monthly, year).groupBy("Year", "Month").agg(F.sum("count").alias("count"))
+    return join_month_spine(counts, month_spine(years)).select("Month", "count")
 
 
 def monthly_series_all_years(monthly: DataFrame) -> DataFrame:
     """Twelve zero-filled months for every year that has messages: ``Year, Month, count``."""
-    return _series(available_years(monthly), monthly)
+    return _expand_months(_months_by_year(monthly))
 
 
 def dashboard_reports(word_counts: DataFrame, user_stats: DataFrame, monthly: DataFrame,
