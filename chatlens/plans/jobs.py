@@ -68,8 +68,11 @@ def late_messages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def republished_messages(spark: SparkSession, tables: str) -> DataFrame:
-    """Payloads published more than once, with copy counts and first/last broker times."""
-    return audits.republished_messages(_envelopes(spark, tables))
+    """Payloads published more than once, with copy counts and first/last broker times.
+
+    Nothing is decoded, so the scan goes straight into the grouping shuffle.
+    """
+    return audits.republished_messages(read_table(spark, tables, "chat_envelopes"))
 
 
 # Stop words and words.
