@@ -32,6 +32,13 @@ WHITESPACE_CLASS = " \\t\\n\\x0B\\f\\r"
 SPLIT_PATTERN = f"[{WHITESPACE_CLASS}]+"
 ASCII_DELETE_PATTERN = f"[^A-Za-z0-9_{WHITESPACE_CLASS}]+"
 UNICODE_DELETE_PATTERN = f"[^\\p{{L}}\\p{{M}}\\p{{N}}_{WHITESPACE_CLASS}]+"
+# Unicode's Final_Sigma condition: a capital sigma preceded by a cased letter
+# (then case-ignorable characters) and not followed by (case-ignorable
+# characters and then) a cased letter lowercases to final sigma.
+_CASED = "[\\p{Lu}\\p{Ll}\\p{Lt}]"
+_CASE_IGNORABLE = "[\\p{Mn}\\p{Me}\\p{Cf}\\p{Lm}\\p{Sk}'.:\\u00B7\\u2018\\u2019]"
+FINAL_SIGMA_PATTERN = (f"(?<={_CASED}{_CASE_IGNORABLE}{{0,16}})\u03A3"
+                       f"(?!{_CASE_IGNORABLE}*{_CASED})")
 # Characters a cleaned ASCII token can hold.
 PLAIN_TOKEN_PATTERN = "^[a-z0-9_]*\\z"
 
@@ -47,8 +54,12 @@ def strip_non_word(text: Column, unicode: bool = False) -> Column:
 
 
 def lowercase_token(text: Column) -> Column:
-    """Lowercase with Spark's locale-independent Unicode mapping."""
-    return F.lower(text)
+    """Lowercase with the locale-independent Unicode full mapping.
+
+    Spark's ``lower`` applies the one-to-many mappings (``İ`` gives ``i̇``) but
+    not the context-dependent final sigma, which is applied here first.
+    """
+    return F.lower(F.regexp_replace(text, FINAL_SIGMA_PATTERN, "\u03C2"))
 
 
 def clean_text(text: Column, unicode: bool = False) -> Column:
@@ -106,7 +117,7 @@ def trim_controls(line: Column) -> Column:
 
 def clean_stop_word(line: Column) -> Column:
     """A stop-list line as an entry: trimmed of controls and lowercased, nothing else."""
-    return F.lower(trim_controls(line))
+    return lowercase_token(trim_controls(line))
 
 
 def is_plain_token(word: Column) -> Column:

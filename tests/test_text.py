@@ -73,3 +73,13 @@ def test_stop_word_cleaning(spark):
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     got = [r[0] for r in df.select(clean_stop_word(F.col("line"))).collect()]
     assert got == ["﻿du", "crouflyl", "kinl", " peut", "bien", "", "", "écrire"]
+
+
+def test_full_lowercase_matches_python(spark):
+    from chatlens.functions.text import lowercase_token
+
+    # Made-up words exercising the context-dependent final sigma and one-to-many mappings.
+    samples = ["ΟΔΟΣ ΟΔΟΣ.", "ΣΑΣ", "Σ", "ΑΣ_Β", "ἈΣ", "İSTANBUL", "ẞ STRASSE", "ΑΣ́Β", "ΑΣ́", "déjà Vu"]
+    df = spark.createDataFrame([(t,) for t in samples], "t string")
+    got = [r[0] for r in df.select(lowercase_token(F.col("t"))).collect()]
+    assert got == [t.lower() for t in samples]
