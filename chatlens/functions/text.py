@@ -37,7 +37,8 @@ UNICODE_DELETE_PATTERN = f"[^\\p{{L}}\\p{{M}}\\p{{N}}_{WHITESPACE_CLASS}]+"
 # characters and then) a cased letter lowercases to final sigma.
 _CASED = "[\\p{Lu}\\p{Ll}\\p{Lt}]"
 _CASE_IGNORABLE = "[\\p{Mn}\\p{Me}\\p{Cf}\\p{Lm}\\p{Sk}'.:\\u00B7\\u2018\\u2019]"
-FINAL_SIGMA_PATTERN = (f"(?<={_CASED}{_CASE_IGNORABLE}{{0,16}})\u03A3"
+# The sigma comes first so the look-behind runs only where a sigma matched.
+FINAL_SIGMA_PATTERN = (f"\u03A3(?<={_CASED}{_CASE_IGNORABLE}{{0,16}}\u03A3)"
                        f"(?!{_CASE_IGNORABLE}*{_CASED})")
 # Characters a cleaned ASCII token can hold.
 PLAIN_TOKEN_PATTERN = "^[a-z0-9_]*\\z"
@@ -63,8 +64,13 @@ def lowercase_token(text: Column) -> Column:
 
 
 def clean_text(text: Column, unicode: bool = False) -> Column:
-    """Apostrophes to spaces, delete non-word characters, lowercase."""
-    return lowercase_token(strip_non_word(split_elisions(text), unicode))
+    """Apostrophes to spaces, delete non-word characters, lowercase.
+
+    In ASCII mode only ASCII letters survive the deletion, so a plain
+    ``lower`` suffices.
+    """
+    kept = strip_non_word(split_elisions(text), unicode)
+    return lowercase_token(kept) if unicode else F.lower(kept)
 
 
 def token_array(text: Column, unicode: bool = False) -> Column:
