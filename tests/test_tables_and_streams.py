@@ -155,3 +155,32 @@ def test_sink_keeps_only_recent_snapshots_it_wrote(spark, scratch):
     assert snapshot_ids(spark, table) == [0, 3, 4]
     final = as_dict(read_result_table(spark, table, result_schema("user_stats")), "UserID")
     assert final == {"old": 1, "u1": 1, "u2": 2, "u3": 3, "u4": 4}
+
+
+def test_stop_mid_run_then_resume(spark, scratch):
+    import time
+
+    from chatlens.operators import counts
+    from chatlens.operators.decode import decode_messages
+    from chatlens.streaming.pipeline import start_counts
+
+    landing = f"{scratch}/topic"
+    payloads = [message(f"2024-0{1 + i % 9}-01 12:00:00", f"u{i % 4}", f"word{i % 5} x")
+                for i in range(60)]
+    for chunk in range(6):
+        land(spark, landing, payloads[chunk * 10:(chunk + 1) * 10], chunk * 10)
+    live = StreamSettings(source=landing, output=f"{scratch}/out", max_files_per_trigger=1,
+                          trigger_interval="1 second", state_partitions=2)
+    queries = start_counts(spark, live, None, tables=["user_stats", "monthly_counts"])
+    deadline = time.time() + 120
+    while time.time() < deadline and not all(q.lastProgress for q in queries.values()):
+        time.sleep(0.2)
+    for query in queries.values():
+        query.stop()
+    finish = StreamSettings(source=landing, output=f"{scratch}/out", available_now=True)
+    run_counts(spark, finish, None, tables=["user_stats", "monthly_counts"])
+    tables = read_tables(spark, finish.output, tables=["user_stats", "monthly_counts"])
+    messages = decode_messages(spark.createDataFrame(envelope_rows(payloads), ENVELOPE_SCHEMA))
+    assert as_dict(tables["user_stats"], "UserID") == as_dict(counts.user_stats(messages), "UserID")
+    assert as_dict(tables["monthly_counts"], "Month") == as_dict(
+        counts.monthly_counts(messages), "Month")
