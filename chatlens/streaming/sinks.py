@@ -21,7 +21,7 @@ def _drain(batch: DataFrame) -> None:
     batch.write.format("noop").mode("overwrite").save()
 
 
-class _Cached:
+class Cached:
     """Cache a micro-batch for the block; release it only if this block cached it."""
 
     def __init__(self, batch: DataFrame):
@@ -71,7 +71,7 @@ class UpsertSink:
             if latest is not None and latest >= batch_id:
                 _drain(batch)
                 return
-        with _Cached(batch):
+        with Cached(batch):
             # Counting evaluates the whole batch (its state commits) and bounds its size.
             rows = batch.count()
             if rows == 0:
@@ -118,6 +118,6 @@ class Fanout:
         self.sinks = sinks
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        with _Cached(batch):
+        with Cached(batch):
             for sink in self.sinks:
                 sink(batch, batch_id)

@@ -1,22 +1,26 @@
 """A live top-k of the word counts, maintained from update-mode emissions.
 
-Word totals only grow, so after a micro-batch the new top k lies among the
-previous top k and the words whose totals just changed.  Each micro-batch
-therefore touches only its changed words and a k-row snapshot, never the whole
-vocabulary.
+Word totals only grow, so after a micro-batch the new top k lies among the top
+k of the changed words and the previous top-k words that did not change (a
+previous word that changed but is not among the top k changes is beaten by k
+changed words).  Each micro-batch therefore needs a per-partition top k of its
+changes, a semi-join of the changes against the k previous words (broadcast),
+and a merge of two k-row sets; the change set is never shuffled and the
+vocabulary never read.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chatlens.operators.reports import top_words
 from chatlens.sources.envelopes import read_envelope_stream
-from chatlens.sources.result_tables import (
-    merge_upsert, read_result_table, snapshot_ids, snapshot_path)
+from chatlens.sources.result_tables import read_result_table, snapshot_ids, snapshot_path
 from chatlens.streaming.pipeline import StreamSettings, query_settings
 from chatlens.streaming.running_counts import count_plans
+from chatlens.streaming.sinks import Cached
 
 TOP_WORDS_SCHEMA = T.StructType([
     T.StructField("rank", T.IntegerType()),
@@ -38,15 +42,17 @@ class TopWordsSink:
         if ids and ids[-1] >= batch_id:
             batch.write.format("noop").mode("overwrite").save()
             return
-        changes = batch.select("word", "count")
-        if ids:
-            previous = spark.read.schema(TOP_WORDS_SCHEMA).parquet(
-                snapshot_path(self.table, ids[-1])).select("word", "count")
-            candidates = merge_upsert(previous, changes, "word")
-        else:
-            candidates = changes
-        top_words(candidates, self.k).write.mode("overwrite").parquet(
-            snapshot_path(self.table, batch_id))
+        with Cached(batch):
+            changes = batch.select("word", "count")
+            candidates = top_words(changes, self.k).select("word", "count")
+            if ids:
+                previous = spark.read.schema(TOP_WORDS_SCHEMA).parquet(
+                    snapshot_path(self.table, ids[-1])).select("word", "count")
+                touched = changes.join(F.broadcast(previous.select("word")), "word", "left_semi")
+                kept = previous.join(touched.select("word"), "word", "left_anti")
+                candidates = candidates.unionByName(kept)
+            top_words(candidates, self.k).write.mode("overwrite").parquet(
+                snapshot_path(self.table, batch_id))
 
 
 def start_top_words(spark: SparkSession, settings: StreamSettings, stop_words: DataFrame | None,

@@ -184,3 +184,24 @@ def test_stop_mid_run_then_resume(spark, scratch):
     assert as_dict(tables["user_stats"], "UserID") == as_dict(counts.user_stats(messages), "UserID")
     assert as_dict(tables["monthly_counts"], "Month") == as_dict(
         counts.monthly_counts(messages), "Month")
+
+
+def test_top_words_sink_matches_full_ranking(spark, scratch):
+    import random
+
+    from chatlens.operators.reports import top_words
+    from chatlens.streaming.top_words import TOP_WORDS_SCHEMA, TopWordsSink
+
+    rng = random.Random(3)
+    totals = {}
+    sink = TopWordsSink(f"{scratch}/top_words", k=5)
+    for batch_id in range(6):
+        changed = {}
+        for word in rng.sample([f"w{i}" for i in range(40)], 12):
+            totals[word] = totals.get(word, 0) + rng.randrange(1, 9)
+            changed[word] = totals[word]
+        sink(spark.createDataFrame(list(changed.items()), "word string, count bigint"), batch_id)
+        got = [tuple(r) for r in read_result_table(
+            spark, f"{scratch}/top_words", TOP_WORDS_SCHEMA).orderBy("rank").collect()]
+        everything = spark.createDataFrame(list(totals.items()), "word string, count bigint")
+        assert got == [tuple(r) for r in top_words(everything, 5).collect()]
