@@ -48,21 +48,25 @@ def decoded_columns(text: Column, fields: list[str] | None = None) -> list[Colum
     return typed_fields(decode_payload(text, wanted), wanted)
 
 
-def payload_problem(value: Column) -> Column:
+def payload_problem(value: Column, data: Column | None = None) -> Column:
     """Why a payload yields no message field, or null when it yields at least one.
 
     ``null_value``: the payload is null.  ``not_object``: it is not valid JSON,
     or valid JSON that is not an object.  ``no_fields``: an object in which none
-    of the seven names holds a non-null value.
+    of the seven names holds a non-null value.  ``data`` is the payload already
+    decoded with :func:`decode_payload`, when the caller has it; the second
+    parse that tells invalid text from an empty object only runs for payloads
+    that yielded nothing.
     """
     text = payload_text(value)
-    data = decode_payload(text)
+    decoded = data if data is not None else decode_payload(text)
     has_field = F.lit(False)
     for name in MESSAGE_FIELDS:
-        has_field = has_field | data.getField(name).isNotNull()
-    return (F.when(value.isNull(), F.lit("null_value"))
+        has_field = has_field | decoded.getField(name).isNotNull()
+    return (F.when(F.coalesce(has_field, F.lit(False)), F.lit(None).cast("string"))
+            .when(value.isNull(), F.lit("null_value"))
             .when(F.json_object_keys(text).isNull(), F.lit("not_object"))
-            .when(~F.coalesce(has_field, F.lit(False)), F.lit("no_fields")))
+            .otherwise(F.lit("no_fields")))
 
 
 def encode_message(fields: dict[str, Column] | None = None) -> Column:

@@ -46,7 +46,11 @@ def undecodable_envelopes(envelopes: DataFrame) -> DataFrame:
 
     Reasons: ``null_value``, ``not_object`` (invalid JSON or not an object) and
     ``no_fields`` (an object without any of the seven names holding a value).
-    Such records still count as messages under null keys.
+    Such records still count as messages under null keys.  The payload is
+    parsed once; only payloads that yield nothing are checked a second time.
     """
-    return (envelopes.select(*RECORD_ID, payload_problem(F.col("value")).alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    parsed = envelopes.select(*RECORD_ID, "value",
+                              decode_payload(payload_text(F.col("value"))).alias("_payload"))
+    flagged = parsed.select(*RECORD_ID, F.inline(F.array(F.struct(
+        payload_problem(F.col("value"), F.col("_payload")).alias("reason")))))
+    return flagged.where(F.col("reason").isNotNull())
