@@ -44,6 +44,7 @@ def test_month_key_ignores_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+# Payloads below are made up for the tests, including truncated and non-object JSON.
 def decode(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "value string")
     return df.select(*decoded_columns(F.col("value")),

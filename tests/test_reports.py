@@ -34,6 +34,7 @@ def test_top_words_fewer_than_k(spark):
 
 
 def test_current_members_latest_join_then_name(spark):
+    # Made-up directory rows: repeated ids, nulls and a trailing-space id.
     rows = [("1", "b", None, "2023-01-01 00:00:00", None),
             ("1", "a", None, "2023-03-01 00:00:00", "x"),
             ("1", "c", "n", "2023-03-01 00:00:00", None),
@@ -49,6 +50,7 @@ def test_current_members_latest_join_then_name(spark):
 
 def test_display_names_and_top_users(spark):
     users = user_table(spark, [("100", 3), ("200", 3), ("300", 1), (None, 2), ("400", 1)])
+    # A made-up member directory.
     dir_rows = [("100", "user_a", "Nick A", "2023-01-01 00:00:00", "admin"),
                 ("200", "user_b", None, "2023-02-01 00:00:00", None),
                 ("200", "user_b", None, "2023-03-01 00:00:00", None),

@@ -14,6 +14,7 @@ def plan_text(df) -> str:
 
 def test_hot_member_id(spark):
     rng = random.Random(7)
+    # Made-up directory: one id holds a third of the rows.
     rows = [("hot", f"n{rng.randrange(50)}", None, f"2024-01-{rng.randrange(1, 29):02d}", None)
             for _ in range(3000)]
     rows += [(f"id{i % 1000}", f"m{i}", "nick", None, None) for i in range(6000)]
@@ -29,6 +30,7 @@ def test_hot_member_id(spark):
 
 
 def test_hot_user_and_hot_copies(spark):
+    # Made-up messages: one account republishes the same payload 2,000 times.
     hot = message("2024-03-01 12:00:00", "bot", "same text")
     payloads = [hot] * 2000 + [message("2024-03-01 12:00:00", f"u{i % 300}", f"text {i}")
                                for i in range(4000)]
