@@ -167,11 +167,19 @@ def run_counts(spark: SparkSession, settings: StreamSettings, stop_words: DataFr
     """Start the queries and wait for them (``available_now`` runs end by themselves)."""
     queries = start_counts(spark, settings, stop_words, tables)
     if settings.available_now:
-        for query in queries.values():
-            query.awaitTermination()
-        failures = [q.exception() for q in queries.values() if q.exception() is not None]
+        try:
+            for query in queries.values():
+                query.awaitTermination()
+        except StreamingQueryException:
+            pass
+        finally:
+            for query in queries.values():
+                if query.isActive and query.exception() is None and any(
+                        q.exception() is not None for q in queries.values()):
+                    query.stop()
+        failures = [(n, q.exception()) for n, q in queries.items() if q.exception() is not None]
         if failures:
-            raise RuntimeError(f"a running-count query failed: {failures[0]}")
+            raise RuntimeError(f"streaming query {failures[0][0]} failed: {failures[0][1]}")
     else:
         await_counts(spark, queries, timeout)
 

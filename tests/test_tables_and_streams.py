@@ -205,3 +205,22 @@ def test_top_words_sink_matches_full_ranking(spark, scratch):
             spark, f"{scratch}/top_words", TOP_WORDS_SCHEMA).orderBy("rank").collect()]
         everything = spark.createDataFrame(list(totals.items()), "word string, count bigint")
         assert got == [tuple(r) for r in top_words(everything, 5).collect()]
+
+
+def test_one_shot_run_stops_the_others_when_one_fails(spark, scratch, monkeypatch):
+    from chatlens.streaming import sinks
+
+    landing = f"{scratch}/topic"
+    land(spark, landing, [message("2024-03-01 12:00:00", "a", "x")], 0)
+    original = sinks.UpsertSink.__call__
+
+    def failing(self, batch, batch_id):
+        if self.key == "Month":
+            raise ValueError("table store is down")
+        original(self, batch, batch_id)
+
+    monkeypatch.setattr(sinks.UpsertSink, "__call__", failing)
+    settings = StreamSettings(source=landing, output=f"{scratch}/out", available_now=True)
+    with pytest.raises(RuntimeError, match="monthly_counts failed"):
+        run_counts(spark, settings, None)
+    assert not any(q.isActive for q in spark.streams.active)
