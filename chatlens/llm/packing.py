@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from chatlens.llm.piece_encoder import PieceEncoder
 from chatlens.llm.tables import materialize
+from chatlens.llm.word_arrays import by_slices
 
 END_OF_DOCUMENT = 0
 #: Rounds of multiplicative weights; each adds one configuration.
@@ -28,6 +29,7 @@ ROUNDS = 300
 SHARES = 1024
 
 PIECES = "array<struct<piece:int,start:long,length:long,ids_crc32:long>>"
+PIECE_LISTS = pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())]))
 
 
 def token_pieces(text: Column, tokenizer_path: str, capacity: int) -> Column:
@@ -37,18 +39,17 @@ def token_pieces(text: Column, tokenizer_path: str, capacity: int) -> Column:
     its ids as little-endian unsigned 32-bit integers.
     """
 
-    @F.arrow_udf(PIECES)
     def cut(texts: pa.Array) -> pa.Array:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        starts, words, ids = PieceEncoder.shared(tokenizer_path).encode(texts)
-        closing = np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
+        ids, bounds = PieceEncoder.shared(tokenizer_path).encode(texts)
+        whole = memoryview(np.insert(ids, bounds[1:], END_OF_DOCUMENT).astype("<u4").tobytes())
+        bounds = (bounds + np.arange(len(bounds))).tolist()
         table: list[tuple[int, int, int, int]] = []
         ends = [0]
-        for first, last in zip(starts[:-1].tolist(), starts[1:].tolist()):
-            whole = memoryview(b"".join([ids[word] for word in words[first:last].tolist()]) + closing)
-            for number, at in enumerate(range(0, len(whole), 4 * capacity)):
-                piece = whole[at:at + 4 * capacity]
-                table.append((number, at // 4, len(piece) // 4, zlib.crc32(piece)))
+        for first, last in zip(bounds[:-1], bounds[1:]):
+            for number, at in enumerate(range(first, last, capacity)):
+                end = min(at + capacity, last)
+                table.append((number, at - first, end - at, zlib.crc32(whole[4 * at:4 * end])))
             ends.append(len(table))
         columns = np.array(table, dtype=np.int64).reshape(-1, 4).T
         pieces = pa.StructArray.from_arrays(
@@ -56,7 +57,7 @@ def token_pieces(text: Column, tokenizer_path: str, capacity: int) -> Column:
             names=["piece", "start", "length", "ids_crc32"])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pieces)
 
-    return cut(text)
+    return F.arrow_udf(by_slices(cut, PIECE_LISTS), PIECES)(text)
 
 
 def dearest_configuration(prices: np.ndarray) -> np.ndarray:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.llm.piece_encoder import PieceEncoder
+from chatlens.llm.word_arrays import by_slices
 
 #: Texts with more characters are encoded in windows.
 HUGE_TEXT = 20_000
@@ -68,20 +69,16 @@ def token_count(text: Column, tokenizer_path: str) -> Column:
     added; special strings inside a text count as the library reads them.
     """
 
-    @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = PieceEncoder.shared(tokenizer_path)
         huge = pc.fill_null(pc.greater(pc.utf8_length(texts), HUGE_TEXT), False)
-        starts, pieces, ids = encoder.encode(pc.if_else(huge, None, texts))
-        lengths = np.array([len(each) // 4 for each in ids], dtype=np.int64)
-        sums = np.concatenate(([0], np.cumsum(lengths[pieces])))
-        counts = sums[starts[1:]] - sums[starts[:-1]]
+        counts = encoder.counts(pc.if_else(huge, None, texts))
         for row in np.flatnonzero(huge.to_numpy(zero_copy_only=False)):
             counts[row] = count_in_windows(encoder.tokenizer, texts[int(row)].as_py())
         return pa.array(counts, type=pa.int64())
 
-    return count(text)
+    return F.arrow_udf(by_slices(count, pa.int64()), "long")(text)
 
 
 def with_token_counts(documents: DataFrame, tokenizer_path: str, limit: int = 2048) -> DataFrame:

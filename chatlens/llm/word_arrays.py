@@ -19,6 +19,7 @@ WHITE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 
 _CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _CODES[ord("A"):ord("Z") + 1] = _CODES[ord("a"):ord("z") + 1]
+_CASED_CODES = np.random.default_rng(8).integers(1, 2**63, 256, dtype=np.uint64)
 _POWERS = np.cumprod(np.full(1 << 16, 0x9E3779B97F4A7C15, dtype=np.uint64))
 
 
@@ -63,28 +64,35 @@ class Words:
     bounds: np.ndarray
 
     @classmethod
-    def of(cls, data: np.ndarray, text_bounds: np.ndarray, separators: np.ndarray = WHITE) -> Words:
-        """Words are runs of bytes other than ``separators`` (a flag for each byte) within one text."""
+    def of(cls, data: np.ndarray, text_bounds: np.ndarray, separators: np.ndarray = WHITE, cuts: np.ndarray | None = None) -> Words:
+        """Words are runs of bytes other than ``separators`` (a flag for each byte) within one text.
+
+        ``cuts`` flags bytes of ``data`` at which another word begins.
+        """
         white = separators[data]
         edges = text_bounds[:-1][text_bounds[1:] > text_bounds[:-1]]
         after, before = np.empty_like(white), np.empty_like(white)
         after[1:], before[:-1] = white[:-1], white[1:]
         after[edges] = True
         before[edges - 1] = True
+        if cuts is not None:
+            after |= cuts
+            before[:-1] |= cuts[1:]
         first, last = np.flatnonzero(~white & after), np.flatnonzero(~white & before) + 1
         return cls(data, first, last, np.searchsorted(first, text_bounds))
 
-    def hashes(self, length: int | None = None) -> np.ndarray:
-        """A 64-bit hash of every word, or of its first ``length`` bytes; A-Z count as a-z."""
+    def hashes(self, length: int | None = None, cased: bool = False) -> np.ndarray:
+        """A 64-bit hash of every word, or of its first ``length`` bytes; A-Z count as a-z unless ``cased``."""
         out = np.empty(len(self.first), dtype=np.uint64)
         powers = _POWERS if length is None else np.where(np.arange(len(_POWERS)) < length, _POWERS, np.uint64(0))
+        codes = _CASED_CODES if cased else _CODES
         for at in range(0, len(out), BLOCK_WORDS):
             first, last = self.first[at:at + BLOCK_WORDS], self.last[at:at + BLOCK_WORDS]
             sizes = last - first
             starts = np.cumsum(sizes) - sizes
             place = np.arange(int(sizes.sum())) - np.repeat(starts, sizes)
             letters = self.data[place + np.repeat(first, sizes)]
-            out[at:at + BLOCK_WORDS] = np.add.reduceat(_CODES[letters] * powers[place & 0xFFFF], starts)
+            out[at:at + BLOCK_WORDS] = np.add.reduceat(codes[letters] * powers[place & 0xFFFF], starts)
         out ^= out >> np.uint64(32)
         out *= np.uint64(0xBF58476D1CE4E5B9)
         return out ^ (out >> np.uint64(29))
