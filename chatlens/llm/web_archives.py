@@ -10,6 +10,7 @@ transfer coding of the response is undone.
 from __future__ import annotations
 
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -26,9 +27,16 @@ CHUNK_BYTES = 4096
 #: Records in one archive file, so that a file has at most about 16 MB.
 RECORDS_PER_FILE = 1000
 
+#: The records that describe pages.
+RECORD_TYPES = ("response", "revisit", "continuation")
+
 END = b"\r\n"
 RECORD = ("record_id string, origin_id string, segment int, total_length long, record_type string, refers_to string, "
-          "uri string, block binary")
+          "uri string, block binary, payload binary, payload_bytes long, payload_digest string")
+RECORD_SCHEMA = pa.schema([
+    ("record_id", pa.string()), ("origin_id", pa.string()), ("segment", pa.int32()), ("total_length", pa.int64()),
+    ("record_type", pa.string()), ("refers_to", pa.string()), ("uri", pa.string()), ("block", pa.binary()),
+    ("payload", pa.binary()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string())])
 
 
 def _head(first_line: str, fields: dict[str, object]) -> bytes:
@@ -126,55 +134,63 @@ def decode_response(block: bytes) -> bytes:
         at = size_end + 4 + size
 
 
-def _whole_response(segments: list[dict], total_length: int | None) -> dict[str, object] | None:
-    """Payload, length and digest of a record's segments; None unless all are there."""
-    blocks = [segment["block"] for segment in segments]
-    numbers = [segment["segment"] for segment in segments]
-    if numbers != [None] and (numbers != list(range(1, len(numbers) + 1)) or sum(map(len, blocks)) != total_length):
-        return None
-    payload = decode_response(b"".join(blocks))
+def describe_payload(payload: bytes) -> dict[str, object]:
+    """A payload with its length and SHA-1 digest."""
     return {"payload": payload, "payload_bytes": len(payload), "payload_digest": hashlib.sha1(payload).hexdigest()}
 
 
+def decode_record(record: dict[str, object]) -> dict[str, object]:
+    """A parsed record with its payload instead of its block; segments keep their block."""
+    if record["segment"] is not None:
+        return record
+    block = record.pop("block")
+    if record["record_type"] == "response":
+        return record | describe_payload(decode_response(block))
+    length = re.search(rb"(?i)\ncontent-length: *(\d+)", block.partition(b"\r\n\r\n")[0])
+    digest = re.search(r"([0-9a-f]{40})>$", record["refers_to"] or "")
+    return record | {"payload_bytes": length and int(length[1]), "payload_digest": digest and digest[1]}
+
+
+def join_segments(segments: list[dict], total_length: int | None) -> dict[str, object] | None:
+    """The payload of a record's segments in order; None unless all are there."""
+    block = b"".join(segment["block"] for segment in segments)
+    complete = [segment["segment"] for segment in segments] == list(range(1, len(segments) + 1)) and len(block) == total_length
+    return describe_payload(decode_response(block)) if complete else None
+
+
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for content in batch["content"]:
+            records = [decode_record(record) for record in parse_archive(content.as_py())]
+            yield pa.RecordBatch.from_pylist([record for record in records if record["record_type"] in RECORD_TYPES], RECORD_SCHEMA)
+
+
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """One row per response and revisit in the WARC files under ``path``.
+    """One row per response and revisit in the gzipped WARC files under ``path``; other records are passed over.
 
     ``payload``, ``payload_bytes`` and ``payload_digest`` are those of the whole
     response; they are null where segments are missing or don't add up to the
     total length.  A revisit has no payload, but the length and digest of the
     one it refers to.
     """
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.schema([("record_id", pa.string()), ("origin_id", pa.string()), ("segment", pa.int32()), ("total_length", pa.int64()),
-                          ("record_type", pa.string()), ("refers_to", pa.string()), ("uri", pa.string()), ("block", pa.binary())])
-        for batch in batches:
-            for content in batch["content"]:
-                yield pa.RecordBatch.from_pylist(list(parse_archive(content.as_py())), kind)
-
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content")
-    records = files.mapInArrow(parse, RECORD)
-    segment = F.struct("segment", "block")
-    single = records.where("segment IS NULL").select("record_id", "record_type", "refers_to", "uri", "total_length", F.array(segment).alias("segments"))
-    first = F.struct("record_type", "refers_to", "uri")
+    records = (spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content")
+               .mapInArrow(_parse, RECORD))
+    columns = ["record_id", "record_type", "refers_to", "uri"]
+    payload = ["payload", "payload_bytes", "payload_digest"]
     # One record's segments come together.  Equal records, of repeated pages, are counted and repeated.
     split = (records.where("segment IS NOT NULL").groupBy(F.col("origin_id").alias("record_id"))
-             .agg(F.min(F.when(F.col("segment") == 1, first)).alias("first"), F.max("total_length").alias("total_length"),
-                  F.sort_array(F.collect_set(segment)).alias("segments"), F.count_if(F.col("segment") == 1).alias("copies"))
-             .select("record_id", "first.*", "total_length", "segments", F.explode(F.sequence(F.lit(1), F.greatest("copies", F.lit(1)))))
-             .drop("col"))
+             .agg(F.min(F.when(F.col("segment") == 1, F.struct("record_type", "refers_to", "uri"))).alias("first"),
+                  F.max("total_length").alias("total_length"), F.sort_array(F.collect_set(F.struct("segment", "block"))).alias("segments"),
+                  F.count_if(F.col("segment") == 1).alias("copies"))
+             .select("record_id", "first.*", "total_length", "segments", F.explode(F.sequence(F.lit(1), F.greatest("copies", F.lit(1))))))
 
     def restore(segments: pa.Array, totals: pa.Array) -> pa.Array:
-        return pa.array([_whole_response(each.as_py(), total) for each, total in zip(segments, totals.to_pylist())],
-                        pa.struct([("payload", pa.binary()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string())]))
+        return pa.array([join_segments(each.as_py(), total) for each, total in zip(segments, totals.to_pylist())],
+                        pa.struct([(name, RECORD_SCHEMA.field(name).type) for name in payload]))
 
     whole = F.arrow_udf(restore, "struct<payload:binary,payload_bytes:long,payload_digest:string>")
-    responses = single.where("record_type = 'response'").unionByName(split).withColumn("whole", whole("segments", "total_length"))
-    revisits = single.where("record_type = 'revisit'").withColumn("head", F.decode(F.col("segments")[0]["block"], "UTF-8"))
-    columns = ["record_id", "record_type", "refers_to", "uri"]
-    return responses.select(*columns, "whole.*").unionByName(revisits.select(
-        *columns, F.lit(None).cast("binary").alias("payload"),
-        F.regexp_extract("head", r"Content-Length: (\d+)", 1).cast("long").alias("payload_bytes"),
-        F.regexp_extract("refers_to", r":([0-9a-f]+)>", 1).alias("payload_digest")))
+    return (records.where("segment IS NULL").select(*columns, *payload)
+            .unionByName(split.withColumn("whole", whole("segments", "total_length")).select(*columns, "whole.*")))
 
 
 def page_of(record_id: str) -> F.Column:
