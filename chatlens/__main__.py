@@ -53,6 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     report = sub.add_parser("report", help="print the dashboard reports")
     report.add_argument("--output", required=True)
     report.add_argument("--members", default=None, help="';'-separated member directory file")
+    report.add_argument("--year", default=None, help="year of the monthly report; by default the latest with messages")
     report.add_argument("--table-format", default="parquet", choices=["parquet", "delta"])
     return parser
 
@@ -87,7 +88,7 @@ def main(argv: list[str] | None = None) -> None:
             spark.createDataFrame([], "member_id string, member_name string, nickname string, "
                                       "joined_at string, roles string")
         dashboard_reports(tables["word_counts"], tables["user_stats"], tables["monthly_counts"],
-                          members).orderBy("report", "rank").show(50, truncate=False)
+                          members, args.year).orderBy("report", "rank").show(50, truncate=False)
 
 
 if __name__ == "__main__":

@@ -14,7 +14,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chatlens.functions.events import parse_event_time
-from chatlens.schemas import MESSAGE_FIELDS, PAYLOAD_SCHEMA
+from chatlens.schemas import MESSAGE_FIELDS
+
+END_MARK = "_end"
 
 
 def payload_text(value: Column) -> Column:
@@ -22,15 +24,26 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def decode_payload(text: Column, fields: list[str] | None = None) -> Column:
-    """Parse payload text into a struct of the requested fields, all as text.
+def parse_payload(text: Column, fields: list[str] | None = None) -> Column:
+    """Parse payload text for :func:`message_object`, with the requested fields as text.
 
-    Asking for fewer fields lets the JSON reader skip converting the others.
+    Spark's JSON reader stops at the end of the first value.  So the text
+    becomes the first element of an array that ends with an object of our own,
+    which is only found there when the text is one whole JSON value.  Asking for
+    fewer fields lets the reader skip converting the others.
     """
-    wanted = fields or MESSAGE_FIELDS
-    schema = PAYLOAD_SCHEMA if wanted == MESSAGE_FIELDS else \
-        ", ".join(f"`{name}` string" for name in wanted)
-    return F.from_json(text, schema, {"mode": "PERMISSIVE"})
+    names = ", ".join(f"`{name}`: string" for name in [*(fields or MESSAGE_FIELDS), END_MARK])
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":"1"}}]')), f"array<struct<{names}>>",
+                       {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+
+
+def message_object(parsed: Column) -> Column:
+    """The message struct of a parsed payload; null unless the text was one JSON object.
+
+    ``parsed`` should be a column that holds :func:`parse_payload`, since it is used several times.
+    """
+    whole = (F.size(parsed) == 2) & F.get(parsed, F.lit(1)).getField(END_MARK).isNotNull()
+    return F.when(whole, F.get(parsed, F.lit(0)))
 
 
 def typed_fields(data: Column, fields: list[str] | None = None) -> list[Column]:
@@ -42,31 +55,17 @@ def typed_fields(data: Column, fields: list[str] | None = None) -> list[Column]:
     return columns
 
 
-def decoded_columns(text: Column, fields: list[str] | None = None) -> list[Column]:
-    """The requested message fields of a payload text, ``Date`` typed (one expression each)."""
-    wanted = fields or MESSAGE_FIELDS
-    return typed_fields(decode_payload(text, wanted), wanted)
-
-
-def payload_problem(value: Column, data: Column | None = None) -> Column:
+def payload_problem(value: Column, message: Column) -> Column:
     """Why a payload yields no message field, or null when it yields at least one.
 
     ``null_value``: the payload is null.  ``not_object``: it is not valid JSON,
     or valid JSON that is not an object.  ``no_fields``: an object in which none
-    of the seven names holds a non-null value.  ``data`` is the payload already
-    decoded with :func:`decode_payload`, when the caller has it; the second
-    parse that tells invalid text from an empty object only runs for payloads
-    that yielded nothing.
+    of the seven names holds a non-null value.  ``message`` is the payload's
+    :func:`message_object`.
     """
-    text = payload_text(value)
-    decoded = data if data is not None else decode_payload(text)
-    has_field = F.lit(False)
-    for name in MESSAGE_FIELDS:
-        has_field = has_field | decoded.getField(name).isNotNull()
-    return (F.when(F.coalesce(has_field, F.lit(False)), F.lit(None).cast("string"))
-            .when(value.isNull(), F.lit("null_value"))
-            .when(F.json_object_keys(text).isNull(), F.lit("not_object"))
-            .otherwise(F.lit("no_fields")))
+    return (F.when(value.isNull(), F.lit("null_value"))
+            .when(message.isNull(), F.lit("not_object"))
+            .when(F.coalesce(*[message.getField(name) for name in MESSAGE_FIELDS]).isNull(), F.lit("no_fields")))
 
 
 def encode_message(fields: dict[str, Column] | None = None) -> Column:

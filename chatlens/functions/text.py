@@ -32,14 +32,6 @@ WHITESPACE_CLASS = " \\t\\n\\x0B\\f\\r"
 SPLIT_PATTERN = f"[{WHITESPACE_CLASS}]+"
 ASCII_DELETE_PATTERN = f"[^A-Za-z0-9_{WHITESPACE_CLASS}]+"
 UNICODE_DELETE_PATTERN = f"[^\\p{{L}}\\p{{M}}\\p{{N}}_{WHITESPACE_CLASS}]+"
-# Unicode's Final_Sigma condition: a capital sigma preceded by a cased letter
-# (then case-ignorable characters) and not followed by (case-ignorable
-# characters and then) a cased letter lowercases to final sigma.
-_CASED = "[\\p{Lu}\\p{Ll}\\p{Lt}]"
-_CASE_IGNORABLE = "[\\p{Mn}\\p{Me}\\p{Cf}\\p{Lm}\\p{Sk}'.:\\u00B7\\u2018\\u2019]"
-# The sigma comes first so the look-behind runs only where a sigma matched.
-FINAL_SIGMA_PATTERN = (f"\u03A3(?<={_CASED}{_CASE_IGNORABLE}{{0,16}}\u03A3)"
-                       f"(?!{_CASE_IGNORABLE}*{_CASED})")
 # Characters a cleaned ASCII token can hold.
 PLAIN_TOKEN_PATTERN = "^[a-z0-9_]*\\z"
 
@@ -55,22 +47,13 @@ def strip_non_word(text: Column, unicode: bool = False) -> Column:
 
 
 def lowercase_token(text: Column) -> Column:
-    """Lowercase with the locale-independent Unicode full mapping.
-
-    Spark's ``lower`` applies the one-to-many mappings (``İ`` gives ``i̇``) but
-    not the context-dependent final sigma, which is applied here first.
-    """
-    return F.lower(F.regexp_replace(text, FINAL_SIGMA_PATTERN, "\u03C2"))
+    """Lowercase with the locale-independent Unicode full mapping, final sigmas included."""
+    return F.lower(text)
 
 
 def clean_text(text: Column, unicode: bool = False) -> Column:
-    """Apostrophes to spaces, delete non-word characters, lowercase.
-
-    In ASCII mode only ASCII letters survive the deletion, so a plain
-    ``lower`` suffices.
-    """
-    kept = strip_non_word(split_elisions(text), unicode)
-    return lowercase_token(kept) if unicode else F.lower(kept)
+    """Apostrophes to spaces, delete non-word characters, lowercase."""
+    return lowercase_token(strip_non_word(split_elisions(text), unicode))
 
 
 def token_array(text: Column, unicode: bool = False) -> Column:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from chatlens.functions.events import month_key
 from chatlens.functions.text import token_array
-from chatlens.operators.joins import broadcast_if_small
 
 
 def with_month(messages: DataFrame, ts_col: str = "Date") -> DataFrame:
@@ -43,7 +42,7 @@ def chat_counts(messages: DataFrame, stop_words: DataFrame | None, text_col: str
     rows = messages.select(F.inline(F.concat(per_message.cast(f"array<{entry}>"),
                                              per_word.cast(f"array<{entry}>"))))
     if stop_words is not None:
-        stops = broadcast_if_small(stop_words.select(F.col("word").alias("_stop_word")))
+        stops = stop_words.select(F.col("word").alias("_stop_word"))
         rows = rows.join(stops, (rows["target"] == "word_counts") & (rows["key"] == stops["_stop_word"]),
                          "left_anti")
     return rows.groupBy("target", "key").count()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.functions.json_codec import (
-    decode_payload, payload_problem, payload_text, typed_fields)
+    message_object, parse_payload, payload_problem, payload_text, typed_fields)
 from chatlens.schemas import MESSAGE_FIELDS
 
 RECORD_ID = ["topic_partition", "topic_offset"]
@@ -26,10 +26,10 @@ def decode_messages(envelopes: DataFrame, fields: list[str] | None = None,
     """
     wanted = fields or MESSAGE_FIELDS
     carried = keep or []
-    parsed = envelopes.select(*carried, decode_payload(payload_text(F.col("value")), wanted)
+    parsed = envelopes.select(*carried, parse_payload(payload_text(F.col("value")), wanted)
                               .alias("_payload"))
     return parsed.select(*carried, F.inline(F.array(F.struct(
-        *typed_fields(F.col("_payload"), wanted)))))
+        *typed_fields(message_object(F.col("_payload")), wanted)))))
 
 
 def decode_envelopes(envelopes: DataFrame) -> DataFrame:
@@ -47,10 +47,10 @@ def undecodable_envelopes(envelopes: DataFrame) -> DataFrame:
     Reasons: ``null_value``, ``not_object`` (invalid JSON or not an object) and
     ``no_fields`` (an object without any of the seven names holding a value).
     Such records still count as messages under null keys.  The payload is
-    parsed once; only payloads that yield nothing are checked a second time.
+    parsed once.
     """
     parsed = envelopes.select(*RECORD_ID, "value",
-                              decode_payload(payload_text(F.col("value"))).alias("_payload"))
+                              parse_payload(payload_text(F.col("value"))).alias("_payload"))
     flagged = parsed.select(*RECORD_ID, F.inline(F.array(F.struct(
-        payload_problem(F.col("value"), F.col("_payload")).alias("reason")))))
+        payload_problem(F.col("value"), message_object(F.col("_payload"))).alias("reason")))))
     return flagged.where(F.col("reason").isNotNull())

@@ -17,22 +17,15 @@ def current_members(members: DataFrame) -> DataFrame:
     Among an id's rows the greatest ``joined_at`` wins (as text, nulls last),
     then the least ``member_name``, then the least ``nickname`` (nulls last).
 
-    Written as aggregations rather than a window, so that an id with a very
-    large number of rows is reduced map-side instead of landing whole in one
-    task: the latest ``joined_at`` per id, the rows that carry it, then the
-    least remaining row per id.
+    Two aggregations, so that an id with a very large number of rows is reduced
+    map-side: the least row of each join time, then the latest of these.
     """
-    rows = members.select(*MEMBER_COLUMNS)
-    latest = rows.groupBy("member_id").agg(F.max("joined_at").alias("_latest"))
-    candidates = rows.join(
-        latest,
-        (rows["member_id"] == latest["member_id"]) & rows["joined_at"].eqNullSafe(latest["_latest"]),
-        "left_semi")
-    best = candidates.groupBy("member_id").agg(F.min(F.struct(
+    least = members.groupBy("member_id", "joined_at").agg(F.min(F.struct(
         F.col("member_name").isNull().alias("_no_name"), "member_name",
         F.col("nickname").isNull().alias("_no_nick"), "nickname",
-        F.col("roles").isNull().alias("_no_roles"), "roles", "joined_at")).alias("_best"))
-    return best.select("member_id", *[F.col(f"_best.{c}").alias(c) for c in MEMBER_COLUMNS[1:]])
+        F.col("roles").isNull().alias("_no_roles"), "roles")).alias("_row"))
+    latest = least.groupBy("member_id").agg(F.max(F.struct("joined_at", "_row")).alias("_latest"))
+    return latest.select("member_id", "_latest.joined_at", "_latest._row.*").select(*MEMBER_COLUMNS)
 
 
 def duplicate_members(members: DataFrame) -> DataFrame:

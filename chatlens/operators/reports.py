@@ -34,8 +34,8 @@ def top_users(user_stats: DataFrame, members: DataFrame, k: int = 3) -> DataFram
     stay separate rows, and a member with several directory rows counts once.
     """
     order = [F.col("count").desc(), F.col("UserID").asc_nulls_last()]
-    top = user_display_names(user_stats, members).orderBy(*order).limit(k)
-    return _ranked(top, order).select("rank", "User", "count")
+    top = user_stats.orderBy(*order).limit(k)
+    return _ranked(user_display_names(top, members), order).select("rank", "User", "count")
 
 
 def split_year_month(monthly: DataFrame) -> DataFrame:
@@ -115,17 +115,17 @@ def monthly_series_all_years(monthly: DataFrame) -> DataFrame:
 
 
 def dashboard_reports(word_counts: DataFrame, user_stats: DataFrame, monthly: DataFrame,
-                      members: DataFrame) -> DataFrame:
+                      members: DataFrame, year: str | None = None) -> DataFrame:
     """The three dashboard reports as one table: ``report, rank, label, count``.
 
     ``top_words`` (ranks 1-10), ``top_users`` (1-3) and ``monthly`` (1-12 for
-    the months of the default year).  A report without input has no rows.
+    the months of ``year``, by default the latest with messages).  A report without input has no rows.
     """
     words = top_words(word_counts).select(
         F.lit("top_words").alias("report"), "rank", F.col("word").alias("label"), "count")
     users = top_users(user_stats, members).select(
         F.lit("top_users").alias("report"), "rank", F.col("User").alias("label"), "count")
-    months = monthly_series(monthly).select(
+    months = monthly_series(monthly, year).select(
         F.lit("monthly").alias("report"), F.col("Month").cast("int").alias("rank"),
         F.col("Month").alias("label"), "count")
     return words.unionByName(users).unionByName(months)

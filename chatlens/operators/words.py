@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.functions.text import count_runs, is_plain_token, sorted_tokens, token_array
-from chatlens.operators.joins import broadcast_if_small
 
 
 def explode_tokens(messages: DataFrame, text_col: str = "Message", unicode: bool = False,
@@ -18,14 +17,10 @@ def explode_tokens(messages: DataFrame, text_col: str = "Message", unicode: bool
 
 def drop_stop_words(tokens: DataFrame, stop_words: DataFrame | None,
                     word_col: str = "word") -> DataFrame:
-    """Remove rows whose word equals a stop-list entry exactly.
-
-    The stop list is broadcast when its row count is provably small; a large
-    list falls back to a shuffle anti-join.
-    """
+    """Remove rows whose word equals a stop-list entry exactly."""
     if stop_words is None:
         return tokens
-    stops = broadcast_if_small(stop_words.select(F.col("word").alias("_stop_word")))
+    stops = stop_words.select(F.col("word").alias("_stop_word"))
     return tokens.join(stops, tokens[word_col] == stops["_stop_word"], "left_anti")
 
 
@@ -56,7 +51,7 @@ def stop_word_hits(messages: DataFrame, stop_words: DataFrame,
                    text_col: str = "Message") -> DataFrame:
     """For each stop-list entry, the cleaned-token occurrences it removes (0 when none)."""
     entries = stop_words.select("word")
-    stops = broadcast_if_small(entries.select(F.col("word").alias("_stop_word")))
+    stops = entries.select(F.col("word").alias("_stop_word"))
     tokens = explode_tokens(messages, text_col)
     hits = (tokens.join(stops, tokens["word"] == stops["_stop_word"], "left_semi")
             .groupBy("word").agg(F.count(F.lit(1)).alias("hits")))

@@ -289,7 +289,7 @@ def write_batch_tables(spark: SparkSession, tables: str, output: str) -> None:
     counts.chat_counts(messages, _stop_words(spark, tables)).write.mode("overwrite") \
         .partitionBy("target").parquet(staged)
     for name, key in RESULT_TABLES.items():
-        table = spark.read.parquet(f"{staged}/target={name}")
+        table = spark.read.schema("key string, count bigint, target string").parquet(staged).where(F.col("target") == name)
         create_result_table(table.select(F.col("key").alias(key), "count"), f"{output}/{name}")
 
 

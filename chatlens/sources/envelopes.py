@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens.schemas import ENVELOPE_SCHEMA
+from chatlens.sources.fs import path_exists
 
 
 def publish_envelopes(envelopes: DataFrame, target: str, fmt: str = "parquet",
@@ -25,11 +26,11 @@ def publish_envelopes(envelopes: DataFrame, target: str, fmt: str = "parquet",
     """Append envelopes to a topic (``fmt="kafka"``, ``target`` = topic) or a folder.
 
     For Kafka the producer partitions by key and ``acks=all`` waits for every
-    replica.  For a folder the rows are hash-partitioned by key into
-    ``partitions`` files per call (default: the session's shuffle partitions),
-    which is what a keyed topic partition holds.  Folder offsets rise across
-    publishes: the publish time in seconds in the high bits, the row's position
-    in its partition in the low 31 bits.
+    replica.  In a folder each key belongs to one of ``partitions`` topic
+    partitions (default: the session's shuffle partitions), and offsets follow
+    the order of the rows; a busy partition is written by several tasks.
+    Offsets continue after the largest one in the folder, so publish to a folder
+    from one job at a time.
     """
     data = envelopes.select("key", "value")
     if fmt == "kafka":
@@ -39,13 +40,15 @@ def publish_envelopes(envelopes: DataFrame, target: str, fmt: str = "parquet",
         writer.save()
         return
     parts = partitions or int(envelopes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partition = F.spark_partition_id()
-    position = F.monotonically_increasing_id() - F.shiftleft(partition.cast("bigint"), 33)
-    (data.repartition(parts, "key")
-     .withColumn("topic_partition", partition)
+    first = 0
+    if path_exists(envelopes.sparkSession, target):
+        last = read_envelopes(envelopes.sparkSession, target).agg(F.max("topic_offset")).head()[0]
+        first = 0 if last is None else last + 1
+    (data.withColumn("topic_offset", F.monotonically_increasing_id() + first)
+     .withColumn("topic_partition", F.pmod(F.hash("key"), F.lit(parts)))
      .withColumn("broker_ts", F.current_timestamp())
-     .withColumn("topic_offset",
-                 F.shiftleft(F.unix_seconds(F.col("broker_ts")), 31) + position)
+     .repartition(parts, "topic_partition", F.shiftright("topic_offset", 17))
+     .sortWithinPartitions("topic_partition", "topic_offset")
      .select([f.name for f in ENVELOPE_SCHEMA.fields])
      .write.mode("append").parquet(target))
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatlens.operators.joins import BROADCAST_ROW_LIMIT
 from chatlens.sources.fs import delete_tree
 from chatlens.sources.result_tables import snapshot_ids, snapshot_path, upsert_result_table
 
@@ -72,14 +71,12 @@ class UpsertSink:
                 _drain(batch)
                 return
         with Cached(batch):
-            # Counting evaluates the whole batch (its state commits) and bounds its size.
-            rows = batch.count()
-            if rows == 0:
+            # Counting evaluates the whole batch, with its state commits.
+            if batch.count() == 0:
                 return
             if self.fmt == "parquet":
                 upsert_result_table(spark, batch, self.table, self.key, batch_id, self.fmt,
-                                    previous_id=self._latest_snapshot(spark),
-                                    small_changes=rows <= BROADCAST_ROW_LIMIT)
+                                    previous_id=self._latest_snapshot(spark))
                 self._latest = batch_id
                 self._expire(spark, batch_id)
             else:

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from chatlens.operators.reports import top_words
 from chatlens.sources.envelopes import read_envelope_stream
 from chatlens.sources.result_tables import read_result_table, snapshot_ids, snapshot_path
-from chatlens.streaming.pipeline import StreamSettings, query_settings
+from chatlens.streaming.pipeline import StreamSettings, check_state_pairs, query_settings
 from chatlens.streaming.running_counts import count_plans
 from chatlens.streaming.sinks import Cached
 
@@ -58,6 +58,7 @@ class TopWordsSink:
 def start_top_words(spark: SparkSession, settings: StreamSettings, stop_words: DataFrame | None,
                     k: int = 10):
     """Start the streaming query that keeps ``<output>/top_words`` current."""
+    check_state_pairs(spark, settings, ["top_words"])
     envelopes = read_envelope_stream(
         spark, settings.source, settings.fmt, settings.max_files_per_trigger,
         settings.max_offsets_per_trigger, settings.source_options)

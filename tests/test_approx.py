@@ -44,3 +44,15 @@ def test_approx_distinct_counts(spark, data_root):
     users = jobs.user_stats(spark, tables).where(F.col("UserID").isNotNull()).count()
     est_users = jobs.approx_user_count(spark, tables).first()["users"]
     assert abs(est_users - users) <= 0.02 * users
+
+
+def test_flat_vocabulary_fills_all_ranks(spark):
+    words = spark.range(40_000).select(F.concat(F.lit("w"), "id").alias("word"))
+    rows = approx.approx_top_words(words).collect()
+    assert [row["rank"] for row in rows] == list(range(1, 11))
+    assert len({row["word"] for row in rows}) == 10 and all(abs(row["count"] - 1) <= 0.001 * 40_000 for row in rows)
+
+
+def test_empty_string_is_a_value(spark):
+    df = spark.createDataFrame([("",), ("a",), ("b",), (None,)], "u string")
+    assert approx.approx_distinct(df, "u", "n").head()["n"] == 3

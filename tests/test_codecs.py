@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chatlens.functions.csv_fields import split_record
 from chatlens.functions.events import month_key, parse_event_time
-from chatlens.functions.json_codec import decoded_columns, encode_message, payload_problem
+from chatlens.functions.json_codec import encode_message, message_object, parse_payload, payload_problem, typed_fields
 from chatlens.schemas import MESSAGE_FIELDS
 
 UTC = dt.timezone.utc
@@ -47,8 +47,9 @@ def test_month_key_ignores_session_time_zone(spark):
 # Payloads below are made up for the tests, including truncated and non-object JSON.
 def decode(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "value string")
-    return df.select(*decoded_columns(F.col("value")),
-                     payload_problem(F.col("value").cast("binary")).alias("reason")).collect()
+    message = message_object(F.col("parsed"))
+    return df.select("value", parse_payload(F.col("value")).alias("parsed")).select(
+        *typed_fields(message), payload_problem(F.col("value").cast("binary"), message).alias("reason")).collect()
 
 
 def test_json_decoding(spark):
@@ -66,6 +67,20 @@ def test_json_decoding(spark):
         "not_object", None, "no_fields", "not_object"]
 
 
+def test_payload_must_be_one_valid_object(spark):
+    rows = decode(spark, [
+        '{"UserID":"1"} trailing', '{"UserID":"1"}]', "{'UserID':'1'}", '{"UserID":NaN}', '{"x":1} trailing', "{'x':1}",
+        '{"x":"a\tb"}', '{"UserID":"1"},{"UserID":"2"}', '{"UserID":"1"}],[{"UserID":"2"}', '[{"UserID":"1"}]', '12'])
+    assert {row["reason"] for row in rows} == {"not_object"}
+    assert all(row[name] is None for row in rows for name in MESSAGE_FIELDS)
+    assert decode(spark, [' {"UserID":"1","_end":"x"}\n'])[0]["UserID"] == "1"
+
+
+def test_month_of_the_last_and_first_instants(spark):
+    df = spark.sql("SELECT timestamp_micros(253402300799999999) AS last, timestamp_micros(-1) AS early")
+    assert tuple(df.select(month_key(F.col("last")), month_key(F.col("early"))).head()) == ("9999-12", "1969-12")
+
+
 def test_encode_round_trip(spark):
     # Made-up field values with quotes, backslashes, control characters and emoji.
     values = ['plain', 'say "hi"', "back\\slash", "line\nbreak\r\n\ttab", "emoji 😀 é", "", None,

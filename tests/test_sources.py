@@ -54,7 +54,6 @@ def test_folder_topic_offsets_are_unique_across_publishes(spark, scratch):
     rows = spark.createDataFrame([(f"u{i % 3}".encode(), b"{}") for i in range(50)],
                                  "key binary, value binary")
     publish_envelopes(rows, f"{scratch}/topic", partitions=3)
-    time.sleep(1.1)
     publish_envelopes(rows, f"{scratch}/topic", partitions=3)
     env = read_envelopes(spark, f"{scratch}/topic")
     assert env.count() == 100
