@@ -19,6 +19,11 @@ def monthly_counts(messages: DataFrame, ts_col: str = "Date") -> DataFrame:
     return messages.select(month_key(F.col(ts_col)).alias("Month")).groupBy("Month").count()
 
 
+def channel_activity(messages: DataFrame, ts_col: str = "Date") -> DataFrame:
+    """Messages per ``Channel`` text and ``Month``; nulls group with their like.  Batch or stream."""
+    return messages.select("Channel", month_key(F.col(ts_col)).alias("Month")).groupBy("Channel", "Month").count()
+
+
 def user_stats(messages: DataFrame) -> DataFrame:
     """Messages per ``UserID`` text; null forms one row and ``""`` its own.  Batch or stream."""
     return messages.select("UserID").groupBy("UserID").count()

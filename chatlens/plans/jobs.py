@@ -141,6 +141,11 @@ def monthly_counts(spark: SparkSession, tables: str) -> DataFrame:
     return counts.monthly_counts(_messages(spark, tables, ["Date"]))
 
 
+def channel_activity(spark: SparkSession, tables: str) -> DataFrame:
+    """Messages per channel and month, to see which channels grow or fall silent."""
+    return counts.channel_activity(_messages(spark, tables, ["Date", "Channel"]))
+
+
 def user_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Messages per author."""
     return counts.user_stats(_messages(spark, tables, ["UserID"]))

@@ -168,8 +168,10 @@ def run_counts(spark: SparkSession, settings: StreamSettings, stop_words: DataFr
     queries = start_counts(spark, settings, stop_words, tables)
     if settings.available_now:
         try:
-            for query in queries.values():
-                query.awaitTermination()
+            # Waiting a second at a time notices a failure of any query while the others are busy.
+            while (busy := [q for q in queries.values() if q.isActive]) and not any(
+                    q.exception() is not None for q in queries.values()):
+                busy[0].awaitTermination(1)
         except StreamingQueryException:
             pass
         finally:

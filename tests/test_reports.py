@@ -1,6 +1,11 @@
 """Rankings, member handling and the monthly series."""
 
+import os
+
+from pyspark.sql import functions as F
+
 from chatlens.operators import members, reports
+from chatlens.plans import jobs
 from chatlens.schemas import MEMBER_SCHEMA
 
 
@@ -87,3 +92,11 @@ def test_dashboard_reports_skip_empty_inputs(spark):
                                     monthly_table(spark, []), member_table(spark, []))
     assert [(r["report"], r["rank"], r["label"], r["count"]) for r in out.collect()] == [
         ("top_users", 1, "1", 2)]
+
+
+def test_channel_activity_adds_up_to_months(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    activity = jobs.channel_activity(spark, tables)
+    months = {row["Month"]: row["n"] for row in activity.groupBy("Month").agg(F.sum("count").alias("n")).collect()}
+    assert months == {row["Month"]: row["count"] for row in jobs.monthly_counts(spark, tables).collect()}
+    assert activity.select("Channel", "Month").distinct().count() == activity.count()

@@ -47,8 +47,6 @@ def test_read_stop_word_file(spark, scratch):
 
 
 def test_folder_topic_offsets_are_unique_across_publishes(spark, scratch):
-    import time
-
     from chatlens.sources.envelopes import publish_envelopes, read_envelopes
 
     rows = spark.createDataFrame([(f"u{i % 3}".encode(), b"{}") for i in range(50)],
