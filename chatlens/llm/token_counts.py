@@ -72,9 +72,10 @@ def token_count(text: Column, tokenizer_path: str) -> Column:
     def count(texts: pa.Array) -> pa.Array:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = PieceEncoder.shared(tokenizer_path)
-        huge = pc.fill_null(pc.greater(pc.utf8_length(texts), HUGE_TEXT), False)
-        counts = encoder.counts(pc.if_else(huge, None, texts))
-        for row in np.flatnonzero(huge.to_numpy(zero_copy_only=False)):
+        huge = pc.fill_null(pc.greater(pc.utf8_length(texts), HUGE_TEXT), False).to_numpy(zero_copy_only=False)
+        counts = np.zeros(len(texts), dtype=np.int64)
+        counts[~huge] = encoder.counts(texts.filter(pa.array(~huge)))
+        for row in np.flatnonzero(huge):
             counts[row] = count_in_windows(encoder.tokenizer, texts[int(row)].as_py())
         return pa.array(counts, type=pa.int64())
 

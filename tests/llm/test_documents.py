@@ -167,6 +167,15 @@ def test_token_counts_and_packing_match_the_library(spark):
         assert sum(length for _, length in places) <= 100
 
 
+@needs_tokenizer
+def test_token_counts_of_more_text_than_is_worked_on_at_once(spark):
+    texts = [prose(seed % 9, 25) + " é" * (9_000 if seed % 50 else 12_000) for seed in range(400)]
+    tokenizer = load_tokenizer(TOKENIZER)
+    want = {text: len(tokenizer.encode(text, add_special_tokens=False).ids) for text in set(texts)}
+    counted = with_token_counts(table(spark, texts).coalesce(1), TOKENIZER).collect()
+    assert len(counted) == 400 and all(row["n_tokens"] == want[row["text"]] for row in counted)
+
+
 @needs_tokenizer
 @pytest.mark.parametrize(("window", "overlap"), [(50, 1), (200, 10), (1000, 50)])
 def test_windows_meet_at_the_same_tokens(window, overlap):
