@@ -22,6 +22,8 @@ from chatlens.session import build_session
 from chatlens.sources.members import read_members
 from chatlens.sources.stop_words import default_stop_words, read_stop_word_file
 from chatlens.streaming.pipeline import StreamSettings, read_tables, run_counts
+from chatlens.streaming.running_counts import WATERMARK_DELAY
+from chatlens.streaming.sinks import KEEP_VERSIONS
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -46,6 +48,9 @@ def _parser() -> argparse.ArgumentParser:
     process.add_argument("--table-format", default="parquet", choices=["parquet", "delta"])
     process.add_argument("--once", action="store_true", help="process what is available, then stop")
     process.add_argument("--trigger", default="5 seconds")
+    process.add_argument("--keep-versions", type=int, default=KEEP_VERSIONS,
+                         help="versions of each Parquet table that stay readable")
+    process.add_argument("--watermark-delay", default=WATERMARK_DELAY)
     process.add_argument("--state-partitions", type=int, default=None)
     process.add_argument("--max-files-per-trigger", type=int, default=None)
     process.add_argument("--max-offsets-per-trigger", type=int, default=None)
@@ -79,7 +84,7 @@ def main(argv: list[str] | None = None) -> None:
             table_format=args.table_format, trigger_interval=args.trigger, available_now=args.once,
             max_files_per_trigger=args.max_files_per_trigger,
             max_offsets_per_trigger=args.max_offsets_per_trigger,
-            state_partitions=args.state_partitions,
+            state_partitions=args.state_partitions, keep_versions=args.keep_versions, delay=args.watermark_delay,
             source_options={"kafka.bootstrap.servers": args.kafka} if args.kafka else {})
         run_counts(spark, settings, stops)
     else:

@@ -4,14 +4,13 @@ Two storage formats are supported.
 
 * ``delta``: one Delta table per result, updated with ``MERGE INTO``.  Needs
   the Delta Lake package on the classpath.
-* ``parquet`` (default): a folder of immutable snapshots, ``<table>/batch=<id>/``.
-  Each micro-batch writes the full new contents as the snapshot of its batch id,
-  built from the newest earlier snapshot; a reader takes the highest snapshot
-  that carries Spark's ``_SUCCESS`` marker.  An interrupted write never becomes
-  visible, and writing the same batch again produces the same snapshot, so the
-  sink is idempotent under replays.  A streaming sink can drop the older
-  snapshots it wrote itself (``keep_snapshots``); others are kept for the
-  storage's lifecycle rules.
+* ``parquet`` (default): a folder of immutable versions.  A micro-batch writes
+  only the rows it changed, to ``<table>/batch=<id>/``; now and then the whole
+  contents as of a version are written to ``<table>/full=<id>/``.  A reader
+  takes the newest whole contents and the newest change of every key since.
+  Folders without Spark's ``_SUCCESS`` marker are ignored, so an interrupted
+  write never becomes visible, and writing the same batch again gives the same
+  version: the table is idempotent under replays.
 
 Keys always match null-safely: a null key is one row and is replaced, never
 inserted twice.  Counts are replaced, never summed, because the streaming counts
@@ -28,7 +27,7 @@ from pyspark.sql import types as T
 
 from chatlens.sources.fs import child_names, path_exists
 
-SNAPSHOT_DIR = re.compile(r"^batch=(\d+)$")
+VERSION_DIR = re.compile(r"^(full|batch)=(\d+)$")
 
 
 def merge_upsert(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
@@ -40,75 +39,86 @@ def merge_upsert(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     return untouched.unionByName(changes.select(*target.columns))
 
 
-def snapshot_ids(spark: SparkSession, table: str) -> list[int]:
-    """Ids of the complete snapshots of a snapshot table, ascending."""
-    ids = []
+def changes_path(table: str, version: int) -> str:
+    """Where a version keeps the rows that it changed."""
+    return f"{table.rstrip('/')}/batch={version}"
+
+
+def contents_path(table: str, version: int) -> str:
+    """Where the whole contents as of a version are kept, if they are."""
+    return f"{table.rstrip('/')}/full={version}"
+
+
+def table_versions(spark: SparkSession, table: str, upto: int | None = None) -> tuple[int | None, list[int]]:
+    """(newest version with whole contents, later versions with changes), complete ones up to ``upto``."""
+    found: dict[str, list[int]] = {"full": [], "batch": []}
     for name in child_names(spark, table):
-        match = SNAPSHOT_DIR.match(name)
-        if match and path_exists(spark, f"{table}/{name}/_SUCCESS"):
-            ids.append(int(match.group(1)))
-    return sorted(ids)
+        match = VERSION_DIR.match(name)
+        if match and (upto is None or int(match[2]) <= upto) and path_exists(spark, f"{table}/{name}/_SUCCESS"):
+            found[match[1]].append(int(match[2]))
+    base = max(found["full"], default=None)
+    return base, sorted(each for each in found["batch"] if base is None or each > base)
 
 
-def snapshot_path(table: str, batch_id: int) -> str:
-    return f"{table.rstrip('/')}/batch={batch_id}"
+def latest_version(spark: SparkSession, table: str) -> int | None:
+    """The newest complete version of a table; none when it has no contents."""
+    base, changes = table_versions(spark, table)
+    return changes[-1] if changes else base
 
 
 def table_exists(spark: SparkSession, table: str, fmt: str = "parquet") -> bool:
     """True when the table has contents to read."""
     if fmt == "delta":
         return path_exists(spark, f"{table}/_delta_log")
-    return bool(snapshot_ids(spark, table))
+    return latest_version(spark, table) is not None
 
 
 def read_result_table(spark: SparkSession, table: str, schema: T.StructType,
-                      fmt: str = "parquet") -> DataFrame:
-    """The latest contents of a result table; a missing table reads as empty."""
+                      fmt: str = "parquet", version: int | None = None) -> DataFrame:
+    """The contents of a result table, whose key is the first column; a missing table reads as empty.
+
+    ``version`` reads a Parquet table as it was after that micro-batch.
+    """
     if fmt == "delta":
         if not table_exists(spark, table, fmt):
             return spark.createDataFrame([], schema)
         return spark.read.format("delta").load(table).select(*schema.names)
-    ids = snapshot_ids(spark, table)
-    if not ids:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(snapshot_path(table, ids[-1]))
-
-
-def create_result_table(rows: DataFrame, table: str, batch_id: int = 0,
+    base, versions = table_versions(spark, table, version)
+    contents = None if base is None else spark.read.schema(schema).parquet(contents_path(table, base))
+    if not versions:
+        return spark.createDataFrame([], schema) if contents is None else contents
+    key, *others = schema.names
+    changes = (spark.read.schema(T.StructType([*schema.fields, T.StructField("batch", T.LongType())]))
+               .option("basePath", table).parquet(*[changes_path(table, each) for each in versions])
+               .groupBy(key).agg(*[F.max_by(name, "batch").alias(name) for name in others]))
+    return changes if contents is None else merge_upsert(contents, changes, key)
+
+
+def create_result_table(rows: DataFrame, table: str, version: int = 0,
                         fmt: str = "parquet") -> None:
-    """Create (or overwrite) a table from its first rows."""
+    """Create a table from its first rows, or write its whole contents as of a version."""
     if fmt == "delta":
         rows.write.format("delta").mode("overwrite").save(table)
     else:
-        rows.write.mode("overwrite").parquet(snapshot_path(table, batch_id))
+        rows.write.mode("overwrite").parquet(contents_path(table, version))
 
 
 def upsert_result_table(spark: SparkSession, changes: DataFrame, table: str, key: str,
-                        batch_id: int, fmt: str = "parquet",
-                        previous_id: int | None = None) -> None:
+                        version: int, fmt: str = "parquet") -> None:
     """Apply one batch of changed totals to a table, creating it when absent.
 
-    For snapshot tables ``previous_id`` names the snapshot to build on (the
-    newest one below ``batch_id`` when not given).
+    A Parquet table only gains the changed rows, however large it is.
     """
-    if fmt == "delta":
-        if not table_exists(spark, table, fmt):
-            create_result_table(changes, table, batch_id, fmt)
-            return
-        view = f"chatlens_changes_{abs(hash((table, batch_id)))}"
-        changes.createOrReplaceTempView(view)
-        spark.sql(
-            f"MERGE INTO delta.`{table}` AS target USING {view} AS source "
-            f"ON target.`{key}` <=> source.`{key}` "
-            "WHEN MATCHED THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *")
-        spark.catalog.dropTempView(view)
+    if fmt == "parquet":
+        changes.write.mode("overwrite").parquet(changes_path(table, version))
         return
-    if previous_id is None:
-        earlier = [i for i in snapshot_ids(spark, table) if i < batch_id]
-        previous_id = earlier[-1] if earlier else None
-    if previous_id is None:
-        create_result_table(changes, table, batch_id, fmt)
+    if not table_exists(spark, table, fmt):
+        create_result_table(changes, table, version, fmt)
         return
-    previous = spark.read.schema(changes.schema).parquet(snapshot_path(table, previous_id))
-    merge_upsert(previous, changes, key).write.mode("overwrite").parquet(
-        snapshot_path(table, batch_id))
+    view = f"chatlens_changes_{abs(hash((table, version)))}"
+    changes.createOrReplaceTempView(view)
+    spark.sql(
+        f"MERGE INTO delta.`{table}` AS target USING {view} AS source "
+        f"ON target.`{key}` <=> source.`{key}` "
+        "WHEN MATCHED THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *")
+    spark.catalog.dropTempView(view)

@@ -21,10 +21,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chatlens.schemas import RESULT_TABLES, result_schema
 from chatlens.sources.envelopes import read_envelope_stream
-from chatlens.sources.fs import path_exists
+from chatlens.sources.fs import child_names, path_exists
 from chatlens.sources.result_tables import read_result_table, table_exists
 from chatlens.streaming.running_counts import WATERMARK_DELAY, count_plans
-from chatlens.streaming.sinks import EmissionLog, Fanout, UpsertSink
+from chatlens.streaming.sinks import KEEP_VERSIONS, EmissionLog, Fanout, UpsertSink
 
 log = logging.getLogger(__name__)
 
@@ -38,8 +38,7 @@ class StreamSettings:
     ``state_partitions`` fixes the number of state partitions of a query when
     it first starts (later starts reuse what its checkpoint recorded); by
     default the session's ``spark.sql.shuffle.partitions`` applies.
-    ``keep_snapshots`` bounds the Parquet snapshots a long-running job leaves
-    behind (see :class:`~chatlens.streaming.sinks.UpsertSink`).
+    ``keep_versions`` is how many versions of a Parquet table stay readable (see :class:`~chatlens.streaming.sinks.UpsertSink`).
     """
 
     source: str
@@ -53,7 +52,7 @@ class StreamSettings:
     max_offsets_per_trigger: int | None = None
     emissions: str | None = None
     state_partitions: int | None = None
-    keep_snapshots: int | None = None
+    keep_versions: int = KEEP_VERSIONS
     source_options: dict[str, str] = field(default_factory=dict)
 
     def table(self, name: str) -> str:
@@ -90,21 +89,24 @@ def query_settings(spark: SparkSession, partitions: int | None):
 
 
 def check_state_pairs(spark: SparkSession, settings: StreamSettings, names) -> None:
-    """Refuse to resume a table whose checkpoint is gone.
+    """Refuse to resume when a table or its checkpoint is gone.
 
     Without its checkpoint a query would restart from the earliest offset and
-    count everything again into an existing table.  The opposite case (a
-    checkpoint but no table) is normal while every batch has been empty.
+    count everything again into an existing table.  Without its table only the
+    keys that still change would come back.  Every query writes its table before
+    its first micro-batch is committed, so a commit without a table means loss.
     """
     for name in names:
         has_table = table_exists(spark, settings.table(name), settings.table_format)
-        has_checkpoint = path_exists(spark, f"{settings.checkpoint(name)}/offsets")
-        if has_table and not has_checkpoint:
+        if has_table and not path_exists(spark, f"{settings.checkpoint(name)}/offsets"):
             raise RuntimeError(
                 f"table {settings.table(name)} exists but its checkpoint is missing; "
                 "reset the table and its checkpoint together")
-        if has_checkpoint and not has_table:
-            log.warning("checkpoint %s has no table yet", settings.checkpoint(name))
+        committed = any(each.isdigit() for each in child_names(spark, f"{settings.checkpoint(name)}/commits"))
+        if committed and not has_table:
+            raise RuntimeError(
+                f"checkpoint {settings.checkpoint(name)} exists but its table is missing; "
+                "reset the table and its checkpoint together")
 
 
 def start_counts(spark: SparkSession, settings: StreamSettings,
@@ -120,7 +122,7 @@ def start_counts(spark: SparkSession, settings: StreamSettings,
     with query_settings(spark, settings.state_partitions):
         for name in names:
             sink = UpsertSink(settings.table(name), RESULT_TABLES[name], settings.table_format,
-                              settings.keep_snapshots)
+                              settings.keep_versions)
             if settings.emissions:
                 sink = Fanout(sink, EmissionLog(settings.emissions, name, RESULT_TABLES[name]))
             writer = (plans[name].writeStream.queryName(f"{name}_{abs(hash(settings.output))}")

@@ -2,7 +2,7 @@
 
 :class:`UpsertSink` applies each micro-batch of changed totals to a keyed
 result table.  A replayed batch id (after a crash between the table write and
-the checkpoint commit) finds its snapshot already written and leaves the table
+the checkpoint commit) finds its version already written and leaves the table
 unchanged.  :class:`EmissionLog` records what each micro-batch emitted.
 """
 
@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.sources.fs import delete_tree
-from chatlens.sources.result_tables import snapshot_ids, snapshot_path, upsert_result_table
+from chatlens.sources.result_tables import (
+    changes_path, contents_path, create_result_table, read_result_table, table_exists, table_versions,
+    upsert_result_table)
+
+#: Versions of a Parquet table that stay readable for comparison or rollback.
+KEEP_VERSIONS = 50
 
 
 def _drain(batch: DataFrame) -> None:
@@ -40,55 +45,67 @@ class Cached:
 class UpsertSink:
     """Replace-or-insert each micro-batch into one result table (null-safe keys).
 
-    Empty batches write nothing; the first non-empty batch creates the table.
-    With ``keep_snapshots`` the sink deletes older snapshots that it wrote
-    itself during this run, keeping the newest ones for readers; snapshots
-    from earlier runs are never touched.
+    The first batch creates the table, even an empty one; later empty batches
+    write nothing.  A Parquet table keeps its newest ``keep_versions`` versions
+    readable.  At twice as many, the whole contents of the oldest one to keep
+    are written, so a table is rewritten once in ``keep_versions`` batches.
+    What no kept version needs is deleted one such time later, when its readers
+    have long ended, and only if this sink wrote it.
     """
 
     def __init__(self, table: str, key: str, fmt: str = "parquet",
-                 keep_snapshots: int | None = None):
+                 keep_versions: int = KEEP_VERSIONS):
+        if keep_versions < 1:
+            raise ValueError("a table keeps at least one version")
         self.table = table
         self.key = key
         self.fmt = fmt
-        self.keep_snapshots = keep_snapshots
-        self._latest: int | None = None
-        self._listed = False
-        self._written: list[int] = []
-
-    def _latest_snapshot(self, spark) -> int | None:
-        if not self._listed:
-            ids = snapshot_ids(spark, self.table)
-            self._latest = ids[-1] if ids else None
-            self._listed = True
-        return self._latest
+        self.keep_versions = keep_versions
+        self._versions: list[int] | None = None
+        self._written: list[tuple[int, str]] = []
+        self._obsolete: list[str] = []
+
+    def _readable(self, spark) -> list[int]:
+        if self._versions is None:
+            base, changes = table_versions(spark, self.table)
+            self._versions = changes if base is None else [base, *changes]
+        return self._versions
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if self.fmt == "parquet":
-            latest = self._latest_snapshot(spark)
-            if latest is not None and latest >= batch_id:
+            versions = self._readable(spark)
+            if versions and versions[-1] >= batch_id:
                 _drain(batch)
                 return
         with Cached(batch):
             # Counting evaluates the whole batch, with its state commits.
-            if batch.count() == 0:
+            if batch.count() == 0 and table_exists(spark, self.table, self.fmt):
                 return
-            if self.fmt == "parquet":
-                upsert_result_table(spark, batch, self.table, self.key, batch_id, self.fmt,
-                                    previous_id=self._latest_snapshot(spark))
-                self._latest = batch_id
-                self._expire(spark, batch_id)
-            else:
-                upsert_result_table(spark, batch, self.table, self.key, batch_id, self.fmt)
-
-
-    def _expire(self, spark, batch_id: int) -> None:
-        self._written.append(batch_id)
-        if not self.keep_snapshots:
+            upsert_result_table(spark, batch, self.table, self.key, batch_id, self.fmt)
+        if self.fmt == "parquet":
+            versions.append(batch_id)
+            self._written.append((batch_id, changes_path(self.table, batch_id)))
+            if len(versions) >= 2 * self.keep_versions:
+                self.delete_obsolete(spark)
+                self.expire(spark, batch.schema)
+
+    def expire(self, spark, schema) -> None:
+        """Make the versions before the newest ``keep_versions`` obsolete."""
+        versions = self._readable(spark)
+        if len(versions) <= self.keep_versions:
             return
-        while len(self._written) > self.keep_snapshots:
-            delete_tree(spark, snapshot_path(self.table, self._written.pop(0)))
+        self._versions = versions[-self.keep_versions:]
+        oldest = self._versions[0]
+        create_result_table(read_result_table(spark, self.table, schema, version=oldest), self.table, oldest)
+        self._obsolete += [path for version, path in self._written if version <= oldest]
+        self._written = [(oldest, contents_path(self.table, oldest)),
+                         *(each for each in self._written if each[0] > oldest)]
+
+    def delete_obsolete(self, spark) -> None:
+        """Delete what :meth:`expire` found that no kept version needs."""
+        while self._obsolete:
+            delete_tree(spark, self._obsolete.pop())
 
 
 class EmissionLog:

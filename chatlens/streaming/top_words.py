@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from chatlens.operators.reports import top_words
 from chatlens.sources.envelopes import read_envelope_stream
-from chatlens.sources.result_tables import read_result_table, snapshot_ids, snapshot_path
+from chatlens.sources.result_tables import create_result_table, latest_version, read_result_table
 from chatlens.streaming.pipeline import StreamSettings, check_state_pairs, query_settings
 from chatlens.streaming.running_counts import count_plans
 from chatlens.streaming.sinks import Cached
@@ -30,7 +30,7 @@ TOP_WORDS_SCHEMA = T.StructType([
 
 
 class TopWordsSink:
-    """Keep ``<table>/batch=<id>/`` snapshots of the current top ``k`` words."""
+    """Keep the current top ``k`` words in a result table, one version for each micro-batch."""
 
     def __init__(self, table: str, k: int = 10):
         self.table = table
@@ -38,21 +38,19 @@ class TopWordsSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        ids = snapshot_ids(spark, self.table)
-        if ids and ids[-1] >= batch_id:
+        latest = latest_version(spark, self.table)
+        if latest is not None and latest >= batch_id:
             batch.write.format("noop").mode("overwrite").save()
             return
         with Cached(batch):
             changes = batch.select("word", "count")
             candidates = top_words(changes, self.k).select("word", "count")
-            if ids:
-                previous = spark.read.schema(TOP_WORDS_SCHEMA).parquet(
-                    snapshot_path(self.table, ids[-1])).select("word", "count")
+            if latest is not None:
+                previous = read_result_table(spark, self.table, TOP_WORDS_SCHEMA).select("word", "count")
                 touched = changes.join(F.broadcast(previous.select("word")), "word", "left_semi")
                 kept = previous.join(touched.select("word"), "word", "left_anti")
                 candidates = candidates.unionByName(kept)
-            top_words(candidates, self.k).write.mode("overwrite").parquet(
-                snapshot_path(self.table, batch_id))
+            create_result_table(top_words(candidates, self.k), self.table, batch_id)
 
 
 def start_top_words(spark: SparkSession, settings: StreamSettings, stop_words: DataFrame | None,
@@ -73,5 +71,5 @@ def start_top_words(spark: SparkSession, settings: StreamSettings, stop_words: D
 
 
 def read_top_words(spark: SparkSession, output: str) -> DataFrame:
-    """The latest top-words snapshot under ``output`` (empty when none)."""
+    """The latest top words under ``output`` (empty when none)."""
     return read_result_table(spark, f"{output.rstrip('/')}/top_words", TOP_WORDS_SCHEMA)

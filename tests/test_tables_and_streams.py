@@ -7,7 +7,7 @@ import pytest
 from chatlens.operators.upsert import apply_emissions
 from chatlens.schemas import ENVELOPE_SCHEMA, result_schema
 from chatlens.sources.result_tables import (
-    merge_upsert, read_result_table, snapshot_ids, snapshot_path)
+    changes_path, latest_version, merge_upsert, read_result_table, table_versions)
 from chatlens.sources.stop_words import load_stop_words
 from chatlens.streaming.pipeline import (
     StreamSettings, await_counts, read_emissions, read_tables, run_counts)
@@ -31,7 +31,7 @@ def test_sink_null_keys_replays_and_empty_batches(spark, scratch):
     batches = [[("a", 1), (None, 1), ("b", 1)], [("a", 2), (None, 2)], [], [("c", 1)]]
     for batch_id, pairs in enumerate(batches):
         sink(counts_frame(spark, pairs), batch_id)
-    assert snapshot_ids(spark, table) == [0, 1, 3]
+    assert table_versions(spark, table) == (None, [0, 1, 3])
     final = as_dict(read_result_table(spark, table, result_schema("user_stats")), "UserID")
     assert final == {"a": 2, "b": 1, "c": 1, None: 2}
     # A replayed batch, even with a fresh sink after a restart, changes nothing.
@@ -45,10 +45,10 @@ def test_interrupted_snapshot_is_invisible_and_rewritten(spark, scratch):
     table = f"{scratch}/user_stats"
     UpsertSink(table, "UserID")(counts_frame(spark, [("a", 1)]), 0)
     # A write that died before committing: files but no _SUCCESS marker.
-    partial = snapshot_path(table, 1)
+    partial = changes_path(table, 1)
     counts_frame(spark, [("junk", 5)]).write.parquet(partial)
     os.remove(os.path.join(partial, "_SUCCESS"))
-    assert snapshot_ids(spark, table) == [0]
+    assert latest_version(spark, table) == 0
     assert as_dict(read_result_table(spark, table, result_schema("user_stats")), "UserID") == {"a": 1}
     UpsertSink(table, "UserID")(counts_frame(spark, [("b", 1)]), 1)
     assert as_dict(read_result_table(spark, table, result_schema("user_stats")), "UserID") == {
@@ -145,16 +145,47 @@ def test_one_failing_query_stops_the_others(spark, scratch):
     spark.streams.resetTerminated()
 
 
-def test_sink_keeps_only_recent_snapshots_it_wrote(spark, scratch):
-    table = f"{scratch}/user_stats"
-    UpsertSink(table, "UserID")(counts_frame(spark, [("old", 1)]), 0)
-    sink = UpsertSink(table, "UserID", keep_snapshots=2)
-    for batch_id in range(1, 5):
-        sink(counts_frame(spark, [(f"u{batch_id}", batch_id)]), batch_id)
-    # Snapshot 0 came from an earlier run and stays; this run keeps its newest two.
-    assert snapshot_ids(spark, table) == [0, 3, 4]
-    final = as_dict(read_result_table(spark, table, result_schema("user_stats")), "UserID")
-    assert final == {"old": 1, "u1": 1, "u2": 2, "u3": 3, "u4": 4}
+def test_versions_stay_readable_and_storage_bounded(spark, scratch):
+    table, schema = f"{scratch}/user_stats", result_schema("user_stats")
+    UpsertSink(table, "UserID")(counts_frame(spark, [("old", 1), (None, 1)]), 0)
+    sink = UpsertSink(table, "UserID", keep_versions=2)
+    wanted = {"old": 1, None: 1}
+    for batch_id in range(1, 10):
+        changed = {f"u{batch_id % 3}": batch_id, None: batch_id}
+        sink(counts_frame(spark, list(changed.items())), batch_id)
+        before, wanted = wanted, wanted | changed
+        assert as_dict(read_result_table(spark, table, schema), "UserID") == wanted
+        assert as_dict(read_result_table(spark, table, schema, version=batch_id - 1), "UserID") == before
+    sink.expire(spark, schema)
+    sink.delete_obsolete(spark)
+    # Version 0 came from an earlier run and stays; of its own, the sink keeps two.
+    assert sorted(name for name in os.listdir(table)) == ["batch=0", "batch=9", "full=8"]
+    assert as_dict(read_result_table(spark, table, schema), "UserID") == wanted
+
+
+def test_interrupted_rewrite_is_ignored_and_repeated(spark, scratch):
+    table, schema = f"{scratch}/user_stats", result_schema("user_stats")
+    sink = UpsertSink(table, "UserID", keep_versions=1)
+    sink(counts_frame(spark, [("a", 1), ("b", 1)]), 0)
+    partial = f"{table}/full=1"
+    counts_frame(spark, [("junk", 5)]).write.parquet(partial)
+    os.remove(os.path.join(partial, "_SUCCESS"))
+    assert as_dict(read_result_table(spark, table, schema), "UserID") == {"a": 1, "b": 1}
+    sink(counts_frame(spark, [("a", 2)]), 1)
+    assert table_versions(spark, table) == (1, [])
+    assert as_dict(read_result_table(spark, table, schema), "UserID") == {"a": 2, "b": 1}
+
+
+def test_checkpoint_without_table_is_refused(spark, scratch):
+    landing = f"{scratch}/topic"
+    land(spark, landing, [message("2024-03-01 12:00:00", "a", "...")], 0)
+    settings = StreamSettings(source=landing, output=f"{scratch}/out", available_now=True)
+    # The message has no words: the table is created all the same.
+    run_counts(spark, settings, None, tables=["word_counts"])
+    run_counts(spark, settings, None, tables=["word_counts"])
+    os.rename(settings.table("word_counts"), f"{scratch}/lost")
+    with pytest.raises(RuntimeError, match="table is missing"):
+        run_counts(spark, settings, None, tables=["word_counts"])
 
 
 def test_stop_mid_run_then_resume(spark, scratch):
