@@ -20,8 +20,12 @@ DATE_PATTERN = (
     "(?:[T ](\\d{2}:\\d{2}:\\d{2}(?:\\.\\d+)?)(Z|[+-]\\d{2}:\\d{2})?)?\\z")
 
 
-def parse_event_time(text: Column) -> Column:
-    """Parse a ``Date`` text into a timestamp; null when it does not fit the forms above."""
+def parse_event_time(text: Column, further_format: str | None = None) -> Column:
+    """Parse a ``Date`` text into a timestamp; null when it does not fit the forms above.
+
+    ``further_format`` is a Spark date pattern without a zone, such as
+    ``dd/MM/yyyy HH:mm``, for texts in another form; these are UTC too.
+    """
     day = F.regexp_extract(text, DATE_PATTERN, 1)
     clock = F.regexp_extract(text, DATE_PATTERN, 2)
     zone = F.regexp_extract(text, DATE_PATTERN, 3)
@@ -29,7 +33,10 @@ def parse_event_time(text: Column) -> Column:
         day, F.lit("T"),
         F.when(clock == "", F.lit("00:00:00")).otherwise(clock),
         F.when(zone == "", F.lit("Z")).otherwise(zone))
-    return F.when(text.rlike(DATE_PATTERN), canonical.try_cast("timestamp"))
+    known = F.when(text.rlike(DATE_PATTERN), canonical.try_cast("timestamp"))
+    if further_format is None:
+        return known
+    return F.coalesce(known, F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{further_format} X")))
 
 
 def utc_date(ts: Column) -> Column:

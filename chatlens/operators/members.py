@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatlens.functions.names import display_name
+from chatlens.functions.events import month_key
+from chatlens.functions.names import display_name, zero_fill
 from chatlens.schemas import MEMBER_SCHEMA
 
 MEMBER_COLUMNS = MEMBER_SCHEMA.names
@@ -60,3 +61,23 @@ def unknown_users(user_stats: DataFrame, members: DataFrame) -> DataFrame:
     return (user_stats.where(F.col("UserID").isNotNull())
             .join(ids, user_stats["UserID"] == ids["member_id"], "left_anti")
             .select("UserID", "count"))
+
+
+def member_activity(messages: DataFrame, members: DataFrame) -> DataFrame:
+    """How much every member wrote and when, those who never posted included.
+
+    Messages are counted by author and month first, so a busy author is reduced
+    before the shuffle and no set of months is gathered.
+    """
+    monthly = messages.groupBy("UserID", month_key(F.col("Date")).alias("_month")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("Date").alias("_first"), F.max("Date").alias("_last"))
+    authors = monthly.groupBy("UserID").agg(
+        F.sum("_n").alias("messages"), F.count("_month").alias("active_months"),
+        F.min("_first").alias("first_message"), F.max("_last").alias("last_message"))
+    current = current_members(members)
+    return (current.join(authors, current["member_id"] == authors["UserID"], "left")
+            .select("member_id",
+                    display_name(F.col("nickname"), F.col("member_name"), F.col("member_id")).alias("User"),
+                    zero_fill(F.col("messages")).alias("messages"),
+                    zero_fill(F.col("active_months")).alias("active_months"),
+                    "first_message", "last_message"))

@@ -128,4 +128,6 @@ def dashboard_reports(word_counts: DataFrame, user_stats: DataFrame, monthly: Da
     months = monthly_series(monthly, year).select(
         F.lit("monthly").alias("report"), F.col("Month").cast("int").alias("rank"),
         F.col("Month").alias("label"), "count")
+    if year is not None:
+        months = months.join(monthly.limit(1).select(F.lit(1)), F.lit(True), "left_semi")
     return words.unionByName(users).unionByName(months)

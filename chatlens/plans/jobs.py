@@ -2,7 +2,8 @@
 
 Every job takes ``(spark, tables)``: a session and the folder that holds
 ``chat_envelopes``, ``export_records``, ``server_members``,
-``stop_word_lines`` and ``batch_emissions`` as ``<name>.parquet``.  Each job
+``stop_word_lines``, ``batch_emissions``, ``export_files`` and ``member_files``
+as ``<name>.parquet``.  Each job
 decodes only the payload fields it needs and returns a lazy DataFrame.
 """
 
@@ -11,18 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlens.operators import approx, audits, counts, decode, exports, members, reports, words
+from chatlens.operators import approx, audits, counts, decode, exports, members, raw_files, reports, words
 from chatlens.operators.upsert import apply_emissions
 from chatlens.plans.ingest import ingest_exports as publish_exports
-from chatlens.schemas import RESULT_TABLES
+from chatlens.schemas import RESULT_TABLES, result_schema
 from chatlens.session import new_work_dir
 from chatlens.sources.envelopes import read_envelopes
 from chatlens.sources.fs import path_exists
 from chatlens.sources.members import empty_members
-from chatlens.sources.result_tables import create_result_table
+from chatlens.sources.result_tables import create_result_table, read_result_table, table_versions
 from chatlens.sources.stop_words import load_stop_words
 from chatlens.sources.tables import read_table, spread, table_path
 from chatlens.streaming.pipeline import StreamSettings, read_tables, run_counts, tables_long
+from chatlens.streaming.sinks import UpsertSink
 
 RECORD_ID = decode.RECORD_ID
 
@@ -249,14 +251,60 @@ def export_counts(spark: SparkSession, tables: str) -> DataFrame:
     return counts.chat_counts(messages, _stop_words(spark, tables))
 
 
+def _publish(records: DataFrame, work: str) -> DataFrame:
+    """Publish accepted records to ``<work>/topic`` and their counts to ``<work>/report``."""
+    spark = records.sparkSession
+    report = publish_exports(records, f"{work}/topic", partitions=spark.sparkContext.defaultParallelism)
+    spark.createDataFrame([(report["accepted"], report["skipped"])], "accepted bigint, skipped bigint") \
+        .coalesce(1).write.parquet(f"{work}/report")
+    return read_envelopes(spark, f"{work}/topic").select("key", "value")
+
+
 def ingest_exports(spark: SparkSession, tables: str) -> DataFrame:
     """Publish accepted export records to a fresh envelope folder; return what was published.
 
-    The accepted and skipped counts are logged by the publishing run.
+    The accepted and skipped counts are written to a table beside the folder.
     """
-    topic = f"{new_work_dir(spark, 'ingest')}/topic"
-    publish_exports(_exports(spark, tables), topic, partitions=spark.sparkContext.defaultParallelism)
-    return read_envelopes(spark, topic).select("key", "value")
+    return _publish(_exports(spark, tables), new_work_dir(spark, "ingest"))
+
+
+def ingest_export_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Like :func:`ingest_exports`, from whole export files."""
+    files = spread(read_table(spark, tables, "export_files"))
+    return _publish(raw_files.export_file_records(files), new_work_dir(spark, "ingest_files"))
+
+
+def archive_export_files(spark: SparkSession, tables: str,
+                         further_format: str | None = "dd/MM/yyyy HH:mm") -> DataFrame:
+    """Write the messages of export files as a typed table and return it; skipped records get their own."""
+    work = new_work_dir(spark, "archive")
+    parsed = raw_files.parse_export_files(spread(read_table(spark, tables, "export_files")))
+    raw_files.skipped_export_records(parsed).write.parquet(f"{work}/skipped")
+    messages = raw_files.typed_export_messages(parsed, further_format)
+    messages.write.parquet(f"{work}/messages")
+    return spark.read.schema(messages.schema).parquet(f"{work}/messages")
+
+
+def read_member_file(spark: SparkSession, tables: str) -> DataFrame:
+    """The member directory from its raw files."""
+    return raw_files.member_file_rows(read_table(spark, tables, "member_files"))
+
+
+def member_activity(spark: SparkSession, tables: str) -> DataFrame:
+    """How much every member wrote and when."""
+    return members.member_activity(_messages(spark, tables, ["Date", "UserID"]), _members(spark, tables))
+
+
+def files_to_reports(spark: SparkSession, tables: str, year: str = "2024") -> DataFrame:
+    """From raw export and member files to the dashboard reports of a year, through the topic and its tables."""
+    work = new_work_dir(spark, "files_to_reports")
+    _publish(raw_files.export_file_records(spread(read_table(spark, tables, "export_files"))), work)
+    settings = StreamSettings(source=f"{work}/topic", output=f"{work}/tables", available_now=True,
+                              state_partitions=spark.sparkContext.defaultParallelism)
+    run_counts(spark, settings, _stop_words(spark, tables))
+    latest = read_tables(spark, settings.output)
+    return reports.dashboard_reports(latest["word_counts"], latest["user_stats"], latest["monthly_counts"],
+                                     read_member_file(spark, tables), year)
 
 
 def exports_to_tables(spark: SparkSession, tables: str, micro_batches: int = 4) -> DataFrame:
@@ -283,6 +331,31 @@ def upsert_emissions(spark: SparkSession, tables: str) -> DataFrame:
     return apply_emissions(read_table(spark, tables, "batch_emissions"))
 
 
+def expire_table_versions(spark: SparkSession, tables: str, keep: int = 3) -> DataFrame:
+    """Apply recorded micro-batches to the three tables; return the newest ``keep`` versions of each.
+
+    Older versions are deleted.  Batches are applied one by one, as they came.
+    """
+    output = new_work_dir(spark, "versions")
+    emissions = read_table(spark, tables, "batch_emissions")
+    kept = []
+    for name, key in RESULT_TABLES.items():
+        changes = emissions.where(F.col("target") == name)
+        sink = UpsertSink(f"{output}/{name}", key, keep_versions=keep)
+        for (batch_id,) in changes.select("batch_id").distinct().orderBy("batch_id").toLocalIterator():
+            sink(changes.where(F.col("batch_id") == batch_id).select(F.col("key").alias(key), "count"), batch_id)
+        sink.expire(spark, result_schema(name))
+        sink.delete_obsolete(spark)
+        base, later = table_versions(spark, f"{output}/{name}")
+        kept += [(name, key, version) for version in ([] if base is None else [base]) + later]
+    rows = spark.createDataFrame([], "target string, batch_id bigint, key string, count bigint")
+    for name, key, version in kept:
+        contents = read_result_table(spark, f"{output}/{name}", result_schema(name), version=version)
+        rows = rows.unionByName(contents.select(F.lit(name).alias("target"), F.lit(version).cast("bigint").alias("batch_id"),
+                                                F.col(key).alias("key"), "count"))
+    return rows
+
+
 def write_batch_tables(spark: SparkSession, tables: str, output: str) -> None:
     """Compute the three counts over the whole topic in one pass and store them as result tables.
 
