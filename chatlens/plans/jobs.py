@@ -360,7 +360,7 @@ def write_batch_tables(spark: SparkSession, tables: str, output: str) -> None:
     """Compute the three counts over the whole topic in one pass and store them as result tables.
 
     The long ``target, key, count`` result is written once, then each table's
-    snapshot is written from that materialized copy.
+    contents are written from that materialized copy.
     """
     messages = _messages(spark, tables, ["Date", "UserID", "Message"])
     staged = f"{output}/_all_counts"
