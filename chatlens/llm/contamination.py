@@ -174,6 +174,12 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_benchmark_text(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark passage, unchanged."""
-    found = materialize(benchmark_overlaps(documents, benchmark).select(F.col("doc_id").alias("_found")).distinct(), "contaminated")
-    return documents.join(found, documents["doc_id"].eqNullSafe(found["_found"]), "left_anti")
+    """The documents that hold no benchmark passage, unchanged.
+
+    Rows are told apart by ``doc_id`` and text, so a row without an id, or with
+    another one's, goes only for its own text.
+    """
+    row = F.xxhash64("doc_id", "text")
+    found = materialize(benchmark_overlaps(documents.select(row.alias("doc_id"), "text"), benchmark)
+                        .select(F.col("doc_id").alias("_found")).distinct(), "contaminated")
+    return documents.join(found, row == F.col("_found"), "left_anti")

@@ -230,11 +230,17 @@ def _linked_nodes(documents: DataFrame, nodes: DataFrame, similarity: float) ->
 
 
 def one_of_each_class(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The documents without near copies of one with a smaller ``doc_id``, unchanged.
+    """One row of each class of near copies, unchanged: one with the least ``doc_id``; null ids come last.
 
-    Of rows with the same ``doc_id`` all stay or all go.
+    Rows are told apart by ``doc_id`` and text, and of rows equal in both one
+    stays.  Texts without words are no copies of each other and all stay.
     """
-    extra = materialize(
-        similar_documents(documents, similarity).where("NOT doc_id <=> class_id")
-        .select(F.col("doc_id").alias("_extra")).distinct(), "near-copies")
-    return documents.join(extra, documents["doc_id"].eqNullSafe(extra["_extra"]), "left_anti")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    classes = similar_documents(documents.select(row.alias("doc_id"), "text"), similarity)
+    listed = materialize(
+        classes.where("n_links > 0").groupBy(F.col("doc_id").alias("_row"))
+        .agg((F.first("class_id") == F.col("_row")).alias("least"), F.count("*").alias("copies"))
+        .where("NOT least OR copies > 1"), "near-copies")
+    repeated = documents.withColumn("_row", row).join(listed.where("least").select("_row"), "_row", "left_semi")
+    return (documents.join(listed.select("_row"), row == F.col("_row"), "left_anti")
+            .unionByName(repeated.dropDuplicates(["_row"]).select(documents.columns)))

@@ -85,6 +85,21 @@ def test_benchmark_passages_with_replaced_words(spark):
     assert without_benchmark_text(table(spark, texts), benchmark.limit(0)).count() == len(texts)
 
 
+def test_rows_without_an_own_id_are_judged_by_their_text(spark):
+    item, copied = prose(5, 30), prose(11, 40)
+    texts = [(None, item), (None, prose(12, 40)), (7, item), (7, prose(13, 40)), (None, copied), (8, copied), (9, copied), (9, copied), (None, None), (None, "")]
+    documents = spark.createDataFrame([(key, text, "a", "x", 7) for key, text in texts], SCHEMA)
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    clean = without_benchmark_text(documents, benchmark)
+    assert Counter((row["doc_id"], row["text"]) for row in clean.collect()) == Counter(each for each in texts if each[1] != item)
+    single = one_of_each_class(documents)
+    assert single.columns == documents.columns
+    assert Counter((row["doc_id"], row["text"]) for row in single.collect()) == Counter(
+        [(7, item), (None, prose(12, 40)), (7, prose(13, 40)), (8, copied), (None, None), (None, "")])
+    repeated = documents.where("doc_id = 9")
+    assert [row["doc_id"] for row in one_of_each_class(repeated).collect()] == [9]
+
+
 def test_shared_lines_stay_once(spark):
     shared, local = "Read our terms.", "Only here twice."
     texts = [f"one\n{shared}\n\ntwo", f"{shared} \nthree", shared, f"{local}\nfour", local, None]
