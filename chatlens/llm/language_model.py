@@ -1,13 +1,14 @@
 """Score texts by a log-bilinear language model.
 
-The model predicts a symbol, a common word or a class of other words, from the
-symbol before it and the last very common word, which tells the language.  A
-word's probability within its class follows from the counts of the corpus.
+The score is the mean of two predictions.  In one, every word above a small
+count has vectors of its own, as context and as target; rarer words share those
+of their class.  The other predicts a symbol, a very common word or a class of
+other words, from the symbol before it and the last very common word, which
+tells the language.  A rarer word's probability within its class follows from
+the counts of the corpus.
 
 Noise-contrastive estimation needs the corpus only through the number of times
-that each symbol followed each context.  Spark counts these over all texts, and
-the model is fitted to the exact expectation of the objective, so its cost does
-not depend on the size of the corpus.
+that each word followed each context, which Spark counts over all texts.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from chatlens.llm.tables import materialize
 from chatlens.llm.word_arrays import Words, by_slices, sums_between, text_bytes, text_slices
+from chatlens.llm.word_vectors import fit_word_vectors
 
 #: Symbols: common words, the end of a text among them, and classes of other words.
 COMMON = 192
@@ -32,7 +34,9 @@ ANCHORS = 32
 WIDTH = 32
 NOISE = 8
 STEPS = 200
-#: Counts of at most so many words, the most frequent ones, go to every task; other words are joined.
+#: Words that occur so often have vectors of their own.
+OWN_COUNT = 10
+#: Counts of words with own vectors, and of others up to so many in all, go to every task; other words are joined.
 KNOWN_WORDS = 1 << 19
 
 END = np.int64(1 << 20)
@@ -154,7 +158,7 @@ def with_language_scores(documents: DataFrame, learn: Column) -> DataFrame:
     texts = documents.where(learn)
     counts = materialize(_counted(texts, lambda part: token_ids(part)[0]).withColumnsRenamed({"value": "word", "n": "count"}), "word-counts")
     n_tokens, n_words = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).head()
-    known = counts.where(F.col("count") >= _least_count(counts)).orderBy("word").toArrow()
+    known = counts.where(F.col("count") >= min(_least_count(counts), OWN_COUNT)).orderBy("word").toArrow()
     words, word_counts = known["word"].to_numpy(), known["count"].to_numpy()
     common = np.lexsort((words, -word_counts))[:COMMON]
     symbols = Symbols(np.sort(words[common]), np.argsort(words[common]))
@@ -164,6 +168,14 @@ def with_language_scores(documents: DataFrame, learn: Column) -> DataFrame:
     cells[found["value"].to_numpy()] = found["n"].to_numpy()
     model = fit_log_bilinear(cells.reshape(-1, SYMBOLS))
 
+    frequent = word_counts >= OWN_COUNT
+    own_words, own_counts = words[frequent], word_counts[frequent]
+    # What is left of each class: its rarer words, and one that was never seen.
+    left = np.full(CLASSES, 0.5)
+    for row in counts.where(F.col("count") < OWN_COUNT).groupBy(F.col("word").bitwiseAND(CLASSES - 1).alias("kind")).agg(F.sum(F.col("count") + 0.5).alias("mass")).collect():
+        left[row["kind"]] += float(row["mass"])
+    vectors = fit_word_vectors(_counted(texts, lambda part: _pairs(own_words, *token_ids(part))), np.concatenate((own_counts + 0.5, left)))
+
     # The words of a class, and one that was never seen, share its probability.
     kind = F.col("word").bitwiseAND(CLASSES - 1)
     masses = np.full(SYMBOLS, 0.5)
@@ -177,9 +189,14 @@ def with_language_scores(documents: DataFrame, learn: Column) -> DataFrame:
         count = _lookup(words, word_counts, tokens, 0)
         own = np.where(count > 0, np.log10(count + 0.5), 0)
         rare = count == 0
+        near = model[context, symbol] + np.where(symbol >= COMMON, own, 0)
+        number, previous = _numbers(own_words, tokens, bounds)
+        shared = number >= len(own_words)
+        far = vectors.log_probabilities(previous, number) + np.where(shared, own - np.log10(left[np.maximum(number - len(own_words), 0)]), 0)
+        mixed = np.logaddexp(near * np.log(10), far * np.log(10)) / np.log(10) - np.log10(2)
         return pa.StructArray.from_arrays([
             pa.array(np.diff(bounds)), pa.array(sums_between(~rare, bounds)), pa.array(sums_between(own, bounds)),
-            pa.array(sums_between(model[context, symbol] + np.where(symbol >= COMMON, own, 0), bounds)),
+            pa.array(sums_between(mixed, bounds)),
             pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(sums_between(rare, bounds)))).astype(np.int32), tokens[rare]),
         ], names=["n_tokens", "n_known", "base", "model", "rare"])
 
@@ -199,6 +216,21 @@ def with_language_scores(documents: DataFrame, learn: Column) -> DataFrame:
         (F.col("_of.model") + unseen).alias("score"))
 
 
+def _numbers(own_words: np.ndarray, tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(number of each token, that of the token before it): its place in ``own_words``, or after them its class."""
+    number = _lookup(own_words, np.arange(len(own_words)), tokens, -1)
+    number = np.where(number < 0, len(own_words) + (tokens & (CLASSES - 1)), number)
+    previous = np.empty_like(number)
+    previous[1:] = number[:-1]
+    previous[bounds[:-1]] = _lookup(own_words, np.arange(len(own_words)), np.array([END]), len(own_words))[0]
+    return number, previous
+
+
+def _pairs(own_words: np.ndarray, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    number, previous = _numbers(own_words, tokens, bounds)
+    return previous << 32 | number
+
+
 def _cells(symbols: Symbols, texts: pa.Array) -> np.ndarray:
     symbol, context = symbols.contexts(*token_ids(texts))
     return context * SYMBOLS + symbol

@@ -161,6 +161,15 @@ def test_language_scores_match_counts_and_beat_them(spark):
     assert with_language_scores(odd_rows(spark), F.lit(True)).count() == 7
 
 
+def test_language_scores_know_which_words_follow_each_uncommon_word(spark):
+    pairs = [(f"left{at}", f"right{at}zz") for at in range(300)]
+    texts = [" ".join(f"{first} {then}" for first, then in random.Random(seed).sample(pairs, 300)) for seed in range(30)]
+    tried = [f"{first} {pairs[(at + turn) % 300][1]}" for turn in (0, 7) for at, (first, _) in enumerate(pairs)]
+    rows = with_language_scores(table(spark, texts + tried), F.col("doc_id") < 30).where("doc_id >= 30").collect()
+    scores = {row["doc_id"] - 30: row["score"] for row in rows}
+    assert sum(scores[at] > scores[at + 300] + 0.5 for at in range(300)) > 270
+
+
 @needs_tokenizer
 def test_token_counts_and_packing_match_the_library(spark):
     tokenizer = load_tokenizer(TOKENIZER)
