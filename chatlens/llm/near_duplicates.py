@@ -1,9 +1,9 @@
-"""Documents whose sets of five-word shingles are similar, by a forest of MinHash prefixes.
+"""Documents whose sets of five-word shingles are similar, by banded MinHash.
 
-Each of several trees orders the documents by a MinHash signature of its own.
-Documents that share a prefix of a signature lie together in that tree and are
-compared exactly.  The prefixes start long and are shortened until a pair at
-the threshold meets in some tree with the wanted probability.
+Each of several trees groups the documents by a MinHash signature of its own.
+Documents that share its prefix lie together in that tree and are compared
+exactly.  All prefixes have one length, the longest at which a pair at the
+threshold meets in some tree with the wanted probability.
 
 Equal sets are one node of the search, however many copies a text has.
 """
