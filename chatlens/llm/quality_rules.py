@@ -1,7 +1,7 @@
 """Quality rules that clean line by line before they judge a document.
 
-Lines that look like navigation, decoration or shouting, and repeated lines,
-are removed.  A document that loses too much text that way is rejected, as is
+Lines that look like navigation, decoration or shouting, notices of copyright
+or licence, and repeated lines, are removed.  A document that loses too much text that way is rejected, as is
 one that is very short or repeats itself.
 """
 
@@ -15,6 +15,10 @@ from chatlens.llm.text_words import with_value, words
 WORD = r"[^ \t-\r]+"
 SYMBOL = "[#*$%&|<>]"
 SENTENCE_MARK = "[.,;:!?…]"
+#: What notices of copyright and licence say; a longer line is prose that mentions them.
+NOTICE = (r"(?i)\ball rights reserved\b|^\W*(copyright|\(c\))\W*(\(c\)\W*)?\d{4}\b|^\s*(copyright\s*)?©"
+          r"|\b(licen[sc]ed|released|distributed|available) under\b.*\b(licen[sc]e|CC0|CC[ -]BY|L?GPL|MIT|Apache|BSD)\b")
+MOST_NOTICE_WORDS = 30
 #: Words in a window that must not occur twice.
 WINDOW = 8
 LEAST_WORDS = 20
@@ -27,12 +31,14 @@ def is_good_line(line: Column) -> Column:
     """Whether a line reads like prose.
 
     It has words and a sentence mark, at most one symbol in ten words, as menus
-    and tables have, and at most one double exclamation mark in three.
+    and tables have, and at most one double exclamation mark in three.  It is no
+    notice of copyright or licence.
     """
     n_words = F.regexp_count(line, F.lit(WORD))
     return ((n_words > 0) & line.rlike(SENTENCE_MARK)
             & (10 * F.regexp_count(line, F.lit(SYMBOL)) <= n_words)
-            & (3 * F.regexp_count(line, F.lit("!!")) <= n_words))
+            & (3 * F.regexp_count(line, F.lit("!!")) <= n_words)
+            & ~((n_words <= MOST_NOTICE_WORDS) & line.rlike(NOTICE)))
 
 
 def repeated_words(hashes: Column) -> Column:

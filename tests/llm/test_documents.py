@@ -124,6 +124,13 @@ def test_quality_rules_match_counts_in_python(spark):
     assert {at for at in rows if rows[at]["kept"]} == {0}
 
 
+def test_notices_are_no_prose(spark):
+    notices = ["All rights reserved.", "Licensed under CC BY-NC 4.0.", "Copyright (c) 2019 Some Press, Inc.", "© 2020 Some Press."]
+    good = ["She lost her driving license, and copyright law did not help.", "The form is available under the desk."]
+    row = with_quality_rules(table(spark, ["\n".join([good[0], *notices, good[1]])])).head()
+    assert row["clean_text"].split("\n") == good
+
+
 def labelled(spark):
     """Made-up prose, shouting and insults with their labels."""
     texts, labels = [], []
