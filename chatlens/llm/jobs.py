@@ -5,9 +5,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chatlens.llm.boilerplate import without_boilerplate
+from chatlens.llm.collocations import collocations
 from chatlens.llm.contamination import benchmark_overlaps
+from chatlens.llm.fill_in_middle import restored_text, with_fill_in_middle
 from chatlens.llm.labelled_rows import id_remainder
 from chatlens.llm.language_model import with_language_scores
 from chatlens.llm.line_quality import with_line_quality
@@ -16,10 +19,16 @@ from chatlens.llm.packing import pack_documents
 from chatlens.llm.quality_rules import with_quality_rules
 from chatlens.llm.token_counts import with_token_counts
 from chatlens.llm.toxicity import with_toxicity
+from chatlens.llm.url_filters import UNWANTED_SITES, UrlRule, with_url_verdict
 from chatlens.llm.web_archives import page_of, read_archives, write_archives
 from chatlens.session import new_work_dir
 from chatlens.sources.tables import read_table, spread
 
+#: Sites whose pages are taken or left whatever their names contain.
+LISTED_SITES = [
+    UrlRule.of_site("org", "/", "allow"), UrlRule.of_site("example.org", "/es/", "block"), UrlRule.of_site("example.org", "/en/1", "block"),
+    UrlRule.of_site("com", "/fr/", "allow"), UrlRule.of_site("com", "/de/", "block")]
+
 
 def word_tokenizer() -> str:
     """The tokenizer file that counting and packing use, in the folder TOKENIZER_DIR."""
@@ -90,3 +99,21 @@ def apply_quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Every document's counts and whether the line rules keep it."""
     return with_quality_rules(read_texts(spark, root)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def mine_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(spread(read_table(spark, root, "documents").select("lang", "text")))
+
+
+def make_fill_in_middle(spark: SparkSession, root: str) -> DataFrame:
+    """How every document is cut for fill-in-the-middle training, with hashes of the example and of the text restored from it."""
+    return with_fill_in_middle(read_texts(spark, root)).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("example", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("example"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def judge_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's URL is allowed, and the rule that decided."""
+    pages = spread(read_table(spark, root, "pages").select("page_id", "url"))
+    return with_url_verdict(pages, [*LISTED_SITES, *UNWANTED_SITES]).select("page_id", "host", "path", "rule", "verdict", "pattern")
