@@ -34,8 +34,8 @@ TOP = 2000
 SCALE = 2_000_000
 
 #: Phrases are mined in blocks of about so many hashes and counted in blocks of so many words.
-BLOCK_HASHES = 6_000_000
-BLOCK_WORDS = 400_000
+BLOCK_HASHES = 3_000_000
+BLOCK_WORDS = 200_000
 #: There is a bucket of hashes for so many bytes of text, at most 16 MB of hashes in each shard.
 BUCKET_BYTES = 64_000_000
 #: The filter has 16 bits for each candidate, and never more than these (32 MB).
