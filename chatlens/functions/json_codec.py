@@ -29,12 +29,15 @@ def parse_payload(text: Column, fields: list[str] | None = None) -> Column:
 
     Spark's JSON reader stops at the end of the first value.  So the text
     becomes the first element of an array that ends with an object of our own,
-    which is only found there when the text is one whole JSON value.  Asking for
-    fewer fields lets the reader skip converting the others.
+    which is only found there when the text is one whole JSON value.  That object
+    holds a hash of the text, which no text can hold itself.  Asking for fewer
+    fields lets the reader skip converting the others.
     """
     names = ", ".join(f"`{name}`: string" for name in [*(fields or MESSAGE_FIELDS), END_MARK])
-    return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":"1"}}]')), f"array<struct<{names}>>",
-                       {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    mark = F.xxhash64(text).cast("string")
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":"'), mark, F.lit('"}]')), f"array<struct<{names}>>",
+                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.struct(values.alias("values"), mark.alias("mark"))
 
 
 def message_object(parsed: Column) -> Column:
@@ -42,8 +45,9 @@ def message_object(parsed: Column) -> Column:
 
     ``parsed`` should be a column that holds :func:`parse_payload`, since it is used several times.
     """
-    whole = (F.size(parsed) == 2) & F.get(parsed, F.lit(1)).getField(END_MARK).isNotNull()
-    return F.when(whole, F.get(parsed, F.lit(0)))
+    values = parsed.getField("values")
+    whole = (F.size(values) == 2) & (F.get(values, F.lit(1)).getField(END_MARK) == parsed.getField("mark"))
+    return F.when(whole, F.get(values, F.lit(0)))
 
 
 def typed_fields(data: Column, fields: list[str] | None = None) -> list[Column]:

@@ -29,6 +29,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, and those above it; one that exists stays as it is."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.mkdirs(hpath)
+
+
 def delete_tree(spark: SparkSession, path: str) -> None:
     """Delete ``path`` and everything under it (callers pass only folders they created)."""
     fs, hpath = _fs_and_path(spark, path)

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chatlens.schemas import RESULT_TABLES, result_schema
 from chatlens.sources.envelopes import read_envelope_stream
-from chatlens.sources.fs import child_names, path_exists
+from chatlens.sources.fs import path_exists
 from chatlens.sources.result_tables import read_result_table, table_exists
 from chatlens.streaming.running_counts import WATERMARK_DELAY, count_plans
 from chatlens.streaming.sinks import KEEP_VERSIONS, EmissionLog, Fanout, UpsertSink
@@ -61,6 +61,10 @@ class StreamSettings:
     def checkpoint(self, name: str) -> str:
         return f"{self.output.rstrip('/')}/checkpoints/{name}"
 
+    def created(self, name: str) -> str:
+        """A folder in a query's checkpoint that exists once its table does."""
+        return f"{self.checkpoint(name)}/table_created"
+
 
 @contextmanager
 def query_settings(spark: SparkSession, partitions: int | None):
@@ -93,8 +97,8 @@ def check_state_pairs(spark: SparkSession, settings: StreamSettings, names) -> N
 
     Without its checkpoint a query would restart from the earliest offset and
     count everything again into an existing table.  Without its table only the
-    keys that still change would come back.  Every query writes its table before
-    its first micro-batch is committed, so a commit without a table means loss.
+    keys that still change would come back.  A query whose micro-batches had no rows
+    yet has no table; one that had a table says so in its checkpoint.
     """
     for name in names:
         has_table = table_exists(spark, settings.table(name), settings.table_format)
@@ -102,8 +106,7 @@ def check_state_pairs(spark: SparkSession, settings: StreamSettings, names) -> N
             raise RuntimeError(
                 f"table {settings.table(name)} exists but its checkpoint is missing; "
                 "reset the table and its checkpoint together")
-        committed = any(each.isdigit() for each in child_names(spark, f"{settings.checkpoint(name)}/commits"))
-        if committed and not has_table:
+        if not has_table and path_exists(spark, settings.created(name)):
             raise RuntimeError(
                 f"checkpoint {settings.checkpoint(name)} exists but its table is missing; "
                 "reset the table and its checkpoint together")
@@ -122,7 +125,7 @@ def start_counts(spark: SparkSession, settings: StreamSettings,
     with query_settings(spark, settings.state_partitions):
         for name in names:
             sink = UpsertSink(settings.table(name), RESULT_TABLES[name], settings.table_format,
-                              settings.keep_versions)
+                              settings.keep_versions, settings.created(name))
             if settings.emissions:
                 sink = Fanout(sink, EmissionLog(settings.emissions, name, RESULT_TABLES[name]))
             writer = (plans[name].writeStream.queryName(f"{name}_{abs(hash(settings.output))}")

@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatlens.sources.fs import delete_tree
+from chatlens.sources.fs import delete_tree, make_folder
 from chatlens.sources.result_tables import (
-    changes_path, contents_path, create_result_table, read_result_table, table_exists, table_versions,
-    upsert_result_table)
+    changes_path, contents_path, create_result_table, read_result_table, table_versions, upsert_result_table)
 
 #: Versions of a Parquet table that stay readable for comparison or rollback.
 KEEP_VERSIONS = 50
@@ -45,8 +44,9 @@ class Cached:
 class UpsertSink:
     """Replace-or-insert each micro-batch into one result table (null-safe keys).
 
-    The first batch creates the table, even an empty one; later empty batches
-    write nothing.  A Parquet table keeps its newest ``keep_versions`` versions
+    The first batch with rows creates the table; empty batches write nothing.
+    ``created`` names a folder that is made once the table exists, before the
+    batch is committed, so that a table lost later is noticed.  A Parquet table keeps its newest ``keep_versions`` versions
     readable.  At twice as many, the whole contents of the oldest one to keep
     are written, so a table is rewritten once in ``keep_versions`` batches.
     What no kept version needs is deleted one such time later, when its readers
@@ -54,13 +54,14 @@ class UpsertSink:
     """
 
     def __init__(self, table: str, key: str, fmt: str = "parquet",
-                 keep_versions: int = KEEP_VERSIONS):
+                 keep_versions: int = KEEP_VERSIONS, created: str | None = None):
         if keep_versions < 1:
             raise ValueError("a table keeps at least one version")
         self.table = table
         self.key = key
         self.fmt = fmt
         self.keep_versions = keep_versions
+        self.created = created
         self._versions: list[int] | None = None
         self._written: list[tuple[int, str]] = []
         self._obsolete: list[str] = []
@@ -77,12 +78,14 @@ class UpsertSink:
             versions = self._readable(spark)
             if versions and versions[-1] >= batch_id:
                 _drain(batch)
+                self._note_creation(spark)
                 return
         with Cached(batch):
             # Counting evaluates the whole batch, with its state commits.
-            if batch.count() == 0 and table_exists(spark, self.table, self.fmt):
+            if batch.count() == 0:
                 return
             upsert_result_table(spark, batch, self.table, self.key, batch_id, self.fmt)
+        self._note_creation(spark)
         if self.fmt == "parquet":
             versions.append(batch_id)
             self._written.append((batch_id, changes_path(self.table, batch_id)))
@@ -90,6 +93,11 @@ class UpsertSink:
                 self.delete_obsolete(spark)
                 self.expire(spark, batch.schema)
 
+    def _note_creation(self, spark) -> None:
+        if self.created is not None:
+            make_folder(spark, self.created)
+            self.created = None
+
     def expire(self, spark, schema) -> None:
         """Make the versions before the newest ``keep_versions`` obsolete."""
         versions = self._readable(spark)

@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 
 from chatlens.operators.reports import top_words
 from chatlens.sources.envelopes import read_envelope_stream
-from chatlens.sources.result_tables import create_result_table, latest_version, read_result_table
+from chatlens.sources.fs import delete_tree, make_folder
+from chatlens.sources.result_tables import contents_path, create_result_table, latest_version, read_result_table
 from chatlens.streaming.pipeline import StreamSettings, check_state_pairs, query_settings
 from chatlens.streaming.running_counts import count_plans
 from chatlens.streaming.sinks import Cached
@@ -29,20 +30,35 @@ TOP_WORDS_SCHEMA = T.StructType([
 ])
 
 
+#: Small versions of the live table that stay for readers which began with them.
+KEEP_VERSIONS = 5
+
+
 class TopWordsSink:
-    """Keep the current top ``k`` words in a result table, one version for each micro-batch."""
+    """Keep the current top ``k`` words in a result table.
 
-    def __init__(self, table: str, k: int = 10):
+    Every micro-batch with rows writes a version of ``k`` rows.  The newest
+    ``KEEP_VERSIONS`` that this sink wrote stay; older ones have no readers left.
+    ``created`` is the folder that tells that the table exists.
+    """
+
+    def __init__(self, table: str, k: int = 10, created: str | None = None):
         self.table = table
         self.k = k
+        self.created = created
+        self._written: list[int] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         latest = latest_version(spark, self.table)
         if latest is not None and latest >= batch_id:
             batch.write.format("noop").mode("overwrite").save()
+            self._note_creation(spark)
             return
         with Cached(batch):
+            # Counting evaluates the whole batch, with its state commits.
+            if batch.count() == 0:
+                return
             changes = batch.select("word", "count")
             candidates = top_words(changes, self.k).select("word", "count")
             if latest is not None:
@@ -51,6 +67,15 @@ class TopWordsSink:
                 kept = previous.join(touched.select("word"), "word", "left_anti")
                 candidates = candidates.unionByName(kept)
             create_result_table(top_words(candidates, self.k), self.table, batch_id)
+        self._note_creation(spark)
+        self._written.append(batch_id)
+        while len(self._written) > KEEP_VERSIONS:
+            delete_tree(spark, contents_path(self.table, self._written.pop(0)))
+
+    def _note_creation(self, spark: SparkSession) -> None:
+        if self.created is not None:
+            make_folder(spark, self.created)
+            self.created = None
 
 
 def start_top_words(spark: SparkSession, settings: StreamSettings, stop_words: DataFrame | None,
@@ -63,7 +88,7 @@ def start_top_words(spark: SparkSession, settings: StreamSettings, stop_words: D
     counts = count_plans(envelopes, stop_words, settings.delay)["word_counts"]
     writer = (counts.writeStream.outputMode("update")
               .option("checkpointLocation", settings.checkpoint("top_words"))
-              .foreachBatch(TopWordsSink(settings.table("top_words"), k)))
+              .foreachBatch(TopWordsSink(settings.table("top_words"), k, settings.created("top_words"))))
     writer = writer.trigger(availableNow=True) if settings.available_now else \
         writer.trigger(processingTime=settings.trigger_interval)
     with query_settings(spark, settings.state_partitions):

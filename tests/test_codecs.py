@@ -70,7 +70,8 @@ def test_json_decoding(spark):
 def test_payload_must_be_one_valid_object(spark):
     rows = decode(spark, [
         '{"UserID":"1"} trailing', '{"UserID":"1"}]', "{'UserID':'1'}", '{"UserID":NaN}', '{"x":1} trailing', "{'x':1}",
-        '{"x":"a\tb"}', '{"UserID":"1"},{"UserID":"2"}', '{"UserID":"1"}],[{"UserID":"2"}', '[{"UserID":"1"}]', '12'])
+        '{"x":"a\tb"}', '{"UserID":"1"},{"UserID":"2"}', '{"UserID":"1"}],[{"UserID":"2"}', '[{"UserID":"1"}]', '12',
+        '{"UserID":"x"},{"_end":"1"}]', '{"UserID":"x"},{"_end":null}]'])
     assert {row["reason"] for row in rows} == {"not_object"}
     assert all(row[name] is None for row in rows for name in MESSAGE_FIELDS)
     assert decode(spark, [' {"UserID":"1","_end":"x"}\n'])[0]["UserID"] == "1"

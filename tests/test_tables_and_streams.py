@@ -28,14 +28,16 @@ def test_merge_upsert_null_safe(spark):
 def test_sink_null_keys_replays_and_empty_batches(spark, scratch):
     table = f"{scratch}/user_stats"
     sink = UpsertSink(table, "UserID")
+    sink(counts_frame(spark, []), 0)
+    assert not os.path.exists(table)
     batches = [[("a", 1), (None, 1), ("b", 1)], [("a", 2), (None, 2)], [], [("c", 1)]]
-    for batch_id, pairs in enumerate(batches):
+    for batch_id, pairs in enumerate(batches, 1):
         sink(counts_frame(spark, pairs), batch_id)
-    assert table_versions(spark, table) == (None, [0, 1, 3])
+    assert table_versions(spark, table) == (None, [1, 2, 4])
     final = as_dict(read_result_table(spark, table, result_schema("user_stats")), "UserID")
     assert final == {"a": 2, "b": 1, "c": 1, None: 2}
     # A replayed batch, even with a fresh sink after a restart, changes nothing.
-    UpsertSink(table, "UserID")(counts_frame(spark, [("c", 99)]), 3)
+    UpsertSink(table, "UserID")(counts_frame(spark, [("c", 99)]), 4)
     UpsertSink(table, "UserID")(counts_frame(spark, [("a", 99)]), 1)
     again = as_dict(read_result_table(spark, table, result_schema("user_stats")), "UserID")
     assert again == final
@@ -180,9 +182,12 @@ def test_checkpoint_without_table_is_refused(spark, scratch):
     landing = f"{scratch}/topic"
     land(spark, landing, [message("2024-03-01 12:00:00", "a", "...")], 0)
     settings = StreamSettings(source=landing, output=f"{scratch}/out", available_now=True)
-    # The message has no words: the table is created all the same.
+    # The message has no words, so there is no table yet, and nothing was lost.
     run_counts(spark, settings, None, tables=["word_counts"])
+    assert not os.path.exists(settings.table("word_counts"))
+    land(spark, landing, [message("2024-03-01 12:01:00", "a", "one")], 1)
     run_counts(spark, settings, None, tables=["word_counts"])
+    assert as_dict(read_tables(spark, settings.output, tables=["word_counts"])["word_counts"], "word") == {"one": 1}
     os.rename(settings.table("word_counts"), f"{scratch}/lost")
     with pytest.raises(RuntimeError, match="table is missing"):
         run_counts(spark, settings, None, tables=["word_counts"])
@@ -236,6 +241,8 @@ def test_top_words_sink_matches_full_ranking(spark, scratch):
             spark, f"{scratch}/top_words", TOP_WORDS_SCHEMA).orderBy("rank").collect()]
         everything = spark.createDataFrame(list(totals.items()), "word string, count bigint")
         assert got == [tuple(r) for r in top_words(everything, 5).collect()]
+    sink(spark.createDataFrame([], "word string, count bigint"), 6)
+    assert sorted(os.listdir(f"{scratch}/top_words")) == [f"full={batch_id}" for batch_id in range(1, 6)]
 
 
 def test_one_shot_run_stops_the_others_when_one_fails(spark, scratch, monkeypatch):
