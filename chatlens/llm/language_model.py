@@ -1,20 +1,15 @@
 """Score texts by a log-bilinear language model.
 
-The score is the mean of two predictions.  In one, every word above a small
-count has vectors of its own, as context and as target; rarer words share those
-of their class.  The other predicts a symbol, a very common word or a class of
-other words, from the symbol before it and the last very common word, which
-tells the language.  A rarer word's probability within its class follows from
-the counts of the corpus.
-
-Noise-contrastive estimation needs the corpus only through the number of times
-that each word followed each context, which Spark counts over all texts.
+A word is predicted in two steps: the word's slot, by
+:mod:`chatlens.llm.word_vectors`, and the word among those that share its slot,
+by how often each occurs.  A slot's probability is the mean of two predictions,
+from the word before it and from the last very common word.  The corpus is read for two things that Spark counts
+over all texts: words, and the slots that follow each context.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,124 +18,74 @@ from pyspark.sql import functions as F
 
 from chatlens.llm.tables import materialize
 from chatlens.llm.word_arrays import Words, by_slices, sums_between, text_bytes, text_slices
-from chatlens.llm.word_vectors import fit_word_vectors
-
-#: Symbols: common words, the end of a text among them, and classes of other words.
-COMMON = 192
-CLASSES = 64
-SYMBOLS = COMMON + CLASSES
-#: The most common words that serve as the second part of a context; 0 stands for none so far.
-ANCHORS = 32
-WIDTH = 32
-NOISE = 8
-STEPS = 200
-#: Words that occur so often have vectors of their own.
-OWN_COUNT = 10
-#: Counts of words with own vectors, and of others up to so many in all, go to every task; other words are joined.
+from chatlens.llm.word_vectors import ANCHORS, SLOTS, count_pairs, fit_word_vectors
+
+#: Counts of so many words at most, the most common ones, go to every task; other words are joined.
 KNOWN_WORDS = 1 << 19
 
+#: The id of a text's end; where a text begins, an end counts as the word before.
 END = np.int64(1 << 20)
 
 
 def token_ids(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(ids of all tokens, where each text begins and the end).
+    """(ids of all tokens, where each text begins and the end): hashes of a text's words, with A-Z as a-z, and one end."""
+    words = Words.of(*text_bytes(texts))
+    return np.insert(words.hashes().view(np.int64), words.bounds[1:], END), words.bounds + np.arange(len(words.bounds))
 
-    Tokens are a text's words, with A-Z as a-z, and one end.  An id is a hash
-    whose lowest six bits, a word's class, follow from its last two bytes.
-    """
-    data, bounds = text_bytes(texts)
-    words = Words.of(data, bounds)
-    letters = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.int64) if len(data) else np.zeros(1, np.int64)
-    before = np.where(words.last - words.first > 1, letters[np.maximum(words.last - 2, 0)], 0)
-    kind = (letters[words.last - 1] * 7 + before * 31) % CLASSES
-    ids = (words.hashes().view(np.int64) & ~np.int64(CLASSES - 1)) | kind
-    return np.insert(ids, words.bounds[1:], END), words.bounds + np.arange(len(words.bounds))
-
-
-def _lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: int) -> np.ndarray:
-    """The value of each wanted key; ``keys`` are sorted."""
-    if not len(keys):
-        return np.full(len(wanted), missing, dtype=np.int64)
-    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[place] == wanted, values[place], missing)
-
-
-@dataclass(frozen=True)
-class Symbols:
-    """Sorted ids of the common words and their ranks."""
-
-    ids: np.ndarray
-    ranks: np.ndarray
-
-    def contexts(self, tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(symbol of each token, its context as one number)."""
-        symbols = _lookup(self.ids, self.ranks, tokens, -1)
-        symbols = np.where(symbols < 0, COMMON + (tokens & (CLASSES - 1)), symbols)
-        end = int(_lookup(self.ids, self.ranks, np.array([END]), COMMON)[0])
-        previous = np.empty_like(symbols)
-        previous[1:] = symbols[:-1]
-        previous[bounds[:-1]] = end
-        begins = np.repeat(bounds[:-1], np.diff(bounds))
-        anchor = (symbols < ANCHORS - 1) & (symbols != end)
-        seen = np.maximum.accumulate(np.where(anchor, np.arange(len(symbols)), -1))
-        last = np.concatenate(([-1], seen[:-1]))[:len(symbols)]
-        return symbols, np.where(last >= begins, symbols[last] + 1, 0) * SYMBOLS + previous
-
-
-def _counted(texts: DataFrame, values) -> DataFrame:
-    """How often each number in ``values(texts)`` occurs, as (value, n)."""
+
+def slots_of(tokens: np.ndarray) -> np.ndarray:
+    """The slot of each token: its lowest bits."""
+    return tokens & np.int64(SLOTS - 1)
+
+
+def common_slots(masses: np.ndarray) -> np.ndarray:
+    """The slots of the anchors: that of an end, and the heaviest others."""
+    order = np.argsort(-masses, kind="stable")
+    return np.concatenate(([slots_of(END)], order[order != slots_of(END)][:ANCHORS - 1]))
+
+
+def contexts_of(slots: np.ndarray, bounds: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each slot of several texts the one before it, and the last anchor before it as a context of its own kind."""
+    before = np.empty_like(slots)
+    before[1:] = slots[:-1]
+    before[bounds[:-1]] = anchors[0]
+    number = np.full(SLOTS, -1)
+    number[anchors] = np.arange(len(anchors))
+    known = number[before]
+    seen = np.maximum.accumulate(np.where(known >= 0, np.arange(len(slots)), 0))
+    return before, SLOTS + known[seen]
+
+
+def word_counts(texts: DataFrame) -> DataFrame:
+    """How often each token occurs, as (word, count)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch["text"]):
-                found, n = np.unique(values(part), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(n, pa.int64())], names=["value", "n"])
+                found, n = np.unique(token_ids(part)[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(n, pa.int64())], names=["word", "n"])
+
+    return materialize(texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("count")), "word-counts")
 
-    return texts.select("text").mapInArrow(count, "value long, n long").groupBy("value").agg(F.sum("n").alias("n"))
 
+def _least_count(counts: DataFrame) -> int:
+    """The least count that at most ``KNOWN_WORDS`` words reach."""
+    sizes = counts.groupBy("count").agg(F.count("*").alias("words")).toArrow().sort_by([("count", "descending")])
+    fit = int(np.searchsorted(np.cumsum(sizes["words"].to_numpy()), KNOWN_WORDS, side="right"))
+    return sizes["count"][fit - 1].as_py() if fit else np.iinfo(np.int64).max
 
-def fit_log_bilinear(counts: np.ndarray, seed: int = 0) -> np.ndarray:
-    """Log10 probability of each symbol (columns) after each context (rows), from how often it followed it.
 
-    A context's prediction is the sum of its two parts' vectors, each scaled by
-    its position's own vector; its product with a symbol's vector, and the
-    symbol's bias, give the score.  Fitted by noise-contrastive estimation with
-    Adam, and normalised at the end.
-    """
-    random = np.random.default_rng(seed)
-    anchors, previous = np.divmod(np.arange(len(counts)), SYMBOLS)
-    used = np.flatnonzero(counts.sum(axis=1))
-    seen = counts[used].astype(np.float32)
-    total = max(float(seen.sum()), 1.0)
-    noise = (counts.sum(axis=0) + 0.5) / (counts.sum() + 0.5 * SYMBOLS)
-    expected = (NOISE * seen.sum(axis=1, keepdims=True) * noise).astype(np.float32)
-    weights = {
-        "words": random.normal(0, 0.1, (SYMBOLS, WIDTH)), "anchors": random.normal(0, 0.1, (ANCHORS, WIDTH)),
-        "targets": random.normal(0, 0.1, (SYMBOLS, WIDTH)), "near": np.ones(WIDTH), "far": np.ones(WIDTH), "bias": np.log(noise)}
-    weights = {name: value.astype(np.float32) for name, value in weights.items()}
-    moments = {name: (np.zeros_like(value), np.zeros_like(value)) for name, value in weights.items()}
-
-    def predicted(rows: np.ndarray) -> np.ndarray:
-        return weights["near"] * weights["words"][previous[rows]] + weights["far"] * weights["anchors"][anchors[rows]]
-
-    for step in range(1, STEPS + 1):
-        vectors = predicted(used)
-        odds = vectors @ weights["targets"].T + weights["bias"] - np.log(NOISE * noise).astype(np.float32)
-        real = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-        slope = (seen * (1 - real) - expected * real) / total
-        inner = slope @ weights["targets"]
-        slopes = {"targets": slope.T @ vectors, "bias": slope.sum(axis=0),
-                  "near": (inner * weights["words"][previous[used]]).sum(axis=0), "far": (inner * weights["anchors"][anchors[used]]).sum(axis=0),
-                  "words": np.zeros_like(weights["words"]), "anchors": np.zeros_like(weights["anchors"])}
-        np.add.at(slopes["words"], previous[used], inner * weights["near"])
-        np.add.at(slopes["anchors"], anchors[used], inner * weights["far"])
-        for name, value in slopes.items():
-            mean, square = moments[name]
-            mean += 0.1 * (value - mean)
-            square += 0.01 * (value**2 - square)
-            weights[name] = weights[name] + np.float32(0.05) * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
-    scores = (predicted(np.arange(len(counts))) @ weights["targets"].T + weights["bias"]).astype(np.float64)
-    top = scores.max(axis=1, keepdims=True)
-    return (scores - top - np.log(np.exp(scores - top).sum(axis=1, keepdims=True))) / np.log(10)
+def unseen_mass(n_words: int) -> float:
+    """What a slot keeps for words that were never seen: half a count, or less where there are fewer words than slots."""
+    return 0.5 * min(max(n_words, 1) / SLOTS, 1)
+
+
+def slot_masses(counts: DataFrame, unseen: float) -> np.ndarray:
+    """How often the words of each slot occur, with half a count more for each word, and ``unseen``."""
+    masses = np.full(SLOTS, unseen)
+    slot = F.col("word").bitwiseAND(F.lit(SLOTS - 1)).cast("int").alias("slot")
+    found = counts.groupBy(slot).agg(F.sum(F.col("count") + F.lit(0.5)).cast("double").alias("mass")).toArrow()
+    masses[found["slot"].to_numpy()] += found["mass"].to_numpy()
+    return masses
 
 
 SCORED = "struct<n_tokens:long,n_known:long,base:double,model:double,rare:array<long>>"
@@ -153,50 +98,39 @@ def with_language_scores(documents: DataFrame, learn: Column) -> DataFrame:
     ``n_known`` counts the tokens that occur there, and ``train_tokens`` all
     tokens there.  ``score`` is the log10 probability of the text, and
     ``base_score`` that of a unigram model with half a count added.  A null or
-    empty text is one end.  Repeated rows stay, each with its own scores.
+    empty text is one end.  Repeated rows stay, each with its own scores.  A
+    text is held in memory whole, with about ten times its size.
     """
     texts = documents.where(learn)
-    counts = materialize(_counted(texts, lambda part: token_ids(part)[0]).withColumnsRenamed({"value": "word", "n": "count"}), "word-counts")
+    counts = word_counts(texts)
     n_tokens, n_words = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).head()
-    known = counts.where(F.col("count") >= min(_least_count(counts), OWN_COUNT)).orderBy("word").toArrow()
-    words, word_counts = known["word"].to_numpy(), known["count"].to_numpy()
-    common = np.lexsort((words, -word_counts))[:COMMON]
-    symbols = Symbols(np.sort(words[common]), np.argsort(words[common]))
-
-    found = _counted(texts, lambda part: _cells(symbols, part)).toArrow()
-    cells = np.zeros(ANCHORS * SYMBOLS * SYMBOLS, dtype=np.int64)
-    cells[found["value"].to_numpy()] = found["n"].to_numpy()
-    model = fit_log_bilinear(cells.reshape(-1, SYMBOLS))
-
-    frequent = word_counts >= OWN_COUNT
-    own_words, own_counts = words[frequent], word_counts[frequent]
-    # What is left of each class: its rarer words, and one that was never seen.
-    left = np.full(CLASSES, 0.5)
-    for row in counts.where(F.col("count") < OWN_COUNT).groupBy(F.col("word").bitwiseAND(CLASSES - 1).alias("kind")).agg(F.sum(F.col("count") + 0.5).alias("mass")).collect():
-        left[row["kind"]] += float(row["mass"])
-    vectors = fit_word_vectors(_counted(texts, lambda part: _pairs(own_words, *token_ids(part))), np.concatenate((own_counts + 0.5, left)))
-
-    # The words of a class, and one that was never seen, share its probability.
-    kind = F.col("word").bitwiseAND(CLASSES - 1)
-    masses = np.full(SYMBOLS, 0.5)
-    for row in counts.where(~F.col("word").isin(symbols.ids.tolist())).groupBy(kind.alias("kind")).agg(F.sum(F.col("count") + 0.5).alias("mass")).collect():
-        masses[COMMON + row["kind"]] += float(row["mass"])
-    model[:, COMMON:] -= np.log10(masses[COMMON:])
+    known = counts.where(F.col("count") >= _least_count(counts)).orderBy("word").toArrow()
+    words, often = known["word"].to_numpy(), known["count"].to_numpy()
+    unseen = unseen_mass(n_words)
+    masses = slot_masses(counts, unseen)
+    anchors = common_slots(masses)
+
+    def following(part: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for texts in text_slices(part):
+            tokens, bounds = token_ids(texts)
+            slots = slots_of(tokens)
+            for contexts in contexts_of(slots, bounds, anchors):
+                yield contexts, slots
+
+    vectors = fit_word_vectors(count_pairs(texts, following), masses, anchors)
+    log_masses = np.log10(masses)
 
     def score(part: pa.Array) -> pa.Array:
         tokens, bounds = token_ids(part)
-        symbol, context = symbols.contexts(tokens, bounds)
-        count = _lookup(words, word_counts, tokens, 0)
-        own = np.where(count > 0, np.log10(count + 0.5), 0)
-        rare = count == 0
-        near = model[context, symbol] + np.where(symbol >= COMMON, own, 0)
-        number, previous = _numbers(own_words, tokens, bounds)
-        shared = number >= len(own_words)
-        far = vectors.log_probabilities(previous, number) + np.where(shared, own - np.log10(left[np.maximum(number - len(own_words), 0)]), 0)
-        mixed = np.logaddexp(near * np.log(10), far * np.log(10)) / np.log(10) - np.log10(2)
+        place = np.minimum(np.searchsorted(words, tokens), max(len(words) - 1, 0))
+        rare = words[place] != tokens if len(words) else np.ones(len(tokens), dtype=bool)
+        # The count of a word divides its slot's probability; counts of rare words are added later.
+        own = np.where(rare, 0, np.log10(often[place] + 0.5)) if len(words) else np.zeros(len(tokens))
+        slots = slots_of(tokens)
+        near, far = (vectors.log_probabilities(contexts, slots) for contexts in contexts_of(slots, bounds, anchors))
+        model = np.logaddexp(near * np.log(10), far * np.log(10)) / np.log(10) - np.log10(2) - log_masses[slots] + own
         return pa.StructArray.from_arrays([
-            pa.array(np.diff(bounds)), pa.array(sums_between(~rare, bounds)), pa.array(sums_between(own, bounds)),
-            pa.array(sums_between(mixed, bounds)),
+            pa.array(np.diff(bounds)), pa.array(sums_between(~rare, bounds)), pa.array(sums_between(own, bounds)), pa.array(sums_between(model, bounds)),
             pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(sums_between(rare, bounds)))).astype(np.int32), tokens[rare]),
         ], names=["n_tokens", "n_known", "base", "model", "rare"])
 
@@ -209,35 +143,10 @@ def with_language_scores(documents: DataFrame, learn: Column) -> DataFrame:
     own = F.log10(F.coalesce("count", F.lit(0)) + F.lit(0.5))
     rare = (scored.select("_row", F.explode("_of.rare").alias("word")).join(counts, "word", "left")
             .groupBy("_row").agg(F.sum(own).alias("_rare"), F.count("count").alias("_seen")))
-    unseen = F.coalesce("_rare", F.lit(0.0))
+    added = F.coalesce("_rare", F.lit(0.0))
+    # The base gives a word that was never seen half a count, the model what its slot keeps.
+    never = (F.size("_of.rare") - F.coalesce("_seen", F.lit(0))) * float(np.log10(unseen / 0.5))
     return scored.join(rare, "_row", "left").select(
         *kept, "_of.n_tokens", (F.col("_of.n_known") + F.coalesce("_seen", F.lit(0))).alias("n_known"), F.lit(n_tokens).cast("long").alias("train_tokens"),
-        (F.col("_of.base") + unseen - F.col("_of.n_tokens") * float(np.log10(n_tokens + 0.5 * (n_words + 1)))).alias("base_score"),
-        (F.col("_of.model") + unseen).alias("score"))
-
-
-def _numbers(own_words: np.ndarray, tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(number of each token, that of the token before it): its place in ``own_words``, or after them its class."""
-    number = _lookup(own_words, np.arange(len(own_words)), tokens, -1)
-    number = np.where(number < 0, len(own_words) + (tokens & (CLASSES - 1)), number)
-    previous = np.empty_like(number)
-    previous[1:] = number[:-1]
-    previous[bounds[:-1]] = _lookup(own_words, np.arange(len(own_words)), np.array([END]), len(own_words))[0]
-    return number, previous
-
-
-def _pairs(own_words: np.ndarray, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    number, previous = _numbers(own_words, tokens, bounds)
-    return previous << 32 | number
-
-
-def _cells(symbols: Symbols, texts: pa.Array) -> np.ndarray:
-    symbol, context = symbols.contexts(*token_ids(texts))
-    return context * SYMBOLS + symbol
-
-
-def _least_count(counts: DataFrame) -> int:
-    """The least count that at most ``KNOWN_WORDS`` words reach."""
-    sizes = counts.groupBy("count").agg(F.count("*").alias("words")).toArrow().sort_by([("count", "descending")])
-    fit = int(np.searchsorted(np.cumsum(sizes["words"].to_numpy()), KNOWN_WORDS, side="right"))
-    return sizes["count"][fit - 1].as_py() if fit else np.iinfo(np.int64).max
+        (F.col("_of.base") + added - F.col("_of.n_tokens") * float(np.log10(n_tokens + 0.5 * (n_words + 1)))).alias("base_score"),
+        (F.col("_of.model") + added + never).alias("score"))

@@ -1,16 +1,24 @@
-"""Own vectors for words, fitted to counts of word pairs by noise-contrastive estimation.
+"""Log-bilinear prediction of each word from a word before it, in memory of a fixed size.
 
-With the vectors of one side fixed, each vector of the other side depends on
-its own pairs alone.  So the two sides take turns, and every task fits the
-words that it reads; vocabulary and contexts grow with the corpus.
+Words are dealt to slots by their hash.  Every slot has a vector as context and
+one as target, so common words have their own and rarer ones share.  Tables of
+slots have a fixed size, however large the vocabulary.
 
-Words with similar vectors form groups.  A prediction chooses a group and then
-a word in it, which gives exact probabilities without a sum over all words.
+Contexts are of two kinds: the slot before a word, and the last very common word
+before it, an anchor, which tells the language.
+
+Noise-contrastive estimation needs the corpus only through the number of times
+that each slot followed each context.  With the vectors of one side fixed,
+each vector of the other side depends on its own pairs alone.  So the two sides
+take turns, and every task fits the slots whose pairs it reads.
+
+Slots with similar vectors form groups.  A prediction chooses a group and then
+a slot in it, which gives exact probabilities without a sum over all slots.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,21 +28,103 @@ from pyspark.sql import functions as F
 
 from chatlens.llm.tables import materialize
 
+SLOT_BITS = 16
+SLOTS = 1 << SLOT_BITS
+#: Very common words that are contexts of a second kind; the first of them stands for none so far.
+ANCHORS = 256
+CONTEXTS = SLOTS + ANCHORS
+#: A pair is one number: its first part, and so many bits for its second.
+SECOND = np.uint64(SLOT_BITS + 1)
+#: Pairs are stored together for so many first parts, without the bits that these share.
+BLOCK_BITS = np.uint64(8)
 WIDTH = 32
 NOISE = 8
 #: How often each side is fitted, and in how many steps.
-TURNS = 3
-STEPS = 10
-#: Noise words drawn for each turn, which all words of the turn share.
+TURNS = 2
+STEPS = 8
+#: Noise slots drawn for each turn, which all slots of the turn share.
 DRAWN = 512
-SHRINK = 1.0
+SHRINK = 4.0
 GROUP = 64
-#: Pairs are worked on in blocks of about so many.
+#: Pairs are counted in blocks of about so many, and fitted in smaller ones.
+COUNT_PAIRS = 3_000_000
 BLOCK_PAIRS = 200_000
 
+_LOW = (np.uint64(1) << (SECOND + BLOCK_BITS)) - np.uint64(1)
+
+PAIRS = "side int, block int, pairs binary, counts binary"
+
+
+def _rows(side: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Sorted pairs, each as one 32-bit number, by the block of their first part."""
+    edges = np.searchsorted(keys, np.arange((CONTEXTS >> int(BLOCK_BITS)) + 1, dtype=np.uint64) << (SECOND + BLOCK_BITS))
+    blocks = np.flatnonzero(np.diff(edges)).tolist()
+    parts = [slice(edges[block], edges[block + 1]) for block in blocks]
+    return pa.RecordBatch.from_arrays([
+        pa.array([side] * len(blocks), pa.int32()), pa.array(blocks, pa.int32()),
+        pa.array([(keys[part] & _LOW).astype(np.uint32).tobytes() for part in parts], pa.binary()),
+        pa.array([counts[part].astype(np.uint64).tobytes() for part in parts], pa.binary())], names=["side", "block", "pairs", "counts"])
+
+
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(distinct keys in order, the sum of each one's counts)."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.diff(keys, prepend=keys[:1] + np.uint64(1)))
+    return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts
+
+
+def _pairs_in(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(pairs, counts) of each row."""
+    for block, pairs, counts in zip(rows["block"].to_pylist(), rows["pairs"], rows["counts"]):
+        keys = np.frombuffer(pairs.as_buffer(), dtype=np.uint32).astype(np.uint64)
+        yield keys | np.uint64(block) << (SECOND + BLOCK_BITS), np.frombuffer(counts.as_buffer(), dtype=np.uint64)
+
+
+def _united(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return _summed(*(np.concatenate(each) for each in zip(*_pairs_in(rows))))
+
+
+def _split(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(first parts, second parts) of pairs."""
+    return (keys >> SECOND).astype(np.int64), (keys & ((np.uint64(1) << SECOND) - np.uint64(1))).astype(np.int64)
+
+
+def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return first.astype(np.uint64) << SECOND | second.astype(np.uint64)
+
+
+def count_pairs(texts: DataFrame, following: Callable[[pa.Array], Iterator[tuple[np.ndarray, np.ndarray]]]) -> DataFrame:
+    """How often each slot followed each context, ordered by contexts (side 0) and by targets (side 1).
+
+    ``following`` gives the (contexts, targets) of a column of texts, part by part.
+    """
+    def counted(waiting: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        keys, counts = np.unique(np.concatenate(waiting), return_counts=True)
+        yield _rows(0, keys, counts)
+        contexts, targets = _split(keys)
+        yield _rows(1, *_summed(_joined(targets, contexts), counts))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+        for batch in batches:
+            for contexts, targets in following(batch["text"]):
+                waiting.append(_joined(contexts, targets))
+                size += len(targets)
+                if size >= COUNT_PAIRS:
+                    yield from counted(waiting)
+                    waiting, size = [], 0
+        if size:
+            yield from counted(waiting)
+
+    def unite(block: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_rows(block["side"][0].as_py(), *_united(block))])
+
+    return materialize(texts.select("text").mapInArrow(count, PAIRS).groupBy("side", "block").applyInArrow(unite, PAIRS), "word-pairs")
+
 
 def fit_block(partners: np.ndarray, counts: np.ndarray, bounds: np.ndarray, start: np.ndarray, fixed: np.ndarray, noise: np.ndarray) -> np.ndarray:
-    """Vectors of words whose pairs lie between ``bounds``, from the partners' ``fixed`` vectors and those of drawn noise."""
+    """Vectors of slots whose pairs lie between ``bounds``, from the partners' ``fixed`` vectors and those of drawn noise."""
     vectors, near = start.astype(np.float32), fixed[partners].astype(np.float32)
     row = np.repeat(np.arange(len(start)), np.diff(bounds))
     total = np.add.reduceat(counts, bounds[:-1])[:, None]
@@ -50,31 +140,69 @@ def fit_block(partners: np.ndarray, counts: np.ndarray, bounds: np.ndarray, star
     return vectors
 
 
-def _fitted(rows: DataFrame, start: np.ndarray, fixed: np.ndarray, often: np.ndarray, seed: int) -> np.ndarray:
-    """``start`` with the vectors of all words in ``rows`` (word, pairs) fitted anew; noise is drawn as ``often`` as words occur."""
-    noise = fixed[np.random.default_rng(seed).choice(len(fixed), DRAWN, p=often / often.sum())].astype(np.float32)
+def _fit_pairs(keys: np.ndarray, counts: np.ndarray, start: np.ndarray, fixed: np.ndarray, noise: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(slots, their vectors) for sorted pairs, a bounded number of pairs at a time."""
+    slots, partners = _split(keys)
+    edges = np.append(np.flatnonzero(np.diff(slots, prepend=-1)), len(slots))
+    first = 0
+    while first < len(edges) - 1:
+        last = max(int(np.searchsorted(edges, edges[first] + BLOCK_PAIRS, side="right")) - 1, first + 1)
+        part, own = slice(edges[first], edges[last]), slots[edges[first:last]]
+        yield own, fit_block(partners[part], counts[part].astype(np.float32), edges[first:last + 1] - edges[first], start[own], fixed, noise)
+        first = last
 
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words, lists = batch["word"].to_numpy(), batch["pairs"]
-            ends, pairs = lists.offsets.to_numpy(), lists.values
-            partners, counts = pairs.field("with").to_numpy(), pairs.field("n").to_numpy()
-            first = 0
-            while first < len(words):
-                last = max(int(np.searchsorted(ends, ends[first] + BLOCK_PAIRS, side="right")) - 1, first + 1)
-                part = slice(ends[first], ends[last])
-                found = fit_block(partners[part], counts[part], ends[first:last + 1] - ends[first], start[words[first:last]], fixed, noise)
-                yield pa.RecordBatch.from_arrays([pa.array(words[first:last]), pa.array([each.tobytes() for each in found.astype(np.float16)], pa.binary())],
-                                                 names=["word", "vector"])
-                first = last
-
-    found = rows.mapInArrow(fit, "word int, vector binary").toArrow()
-    vectors = start.copy()
+
+VECTORS = "slot int, vector binary"
+
+
+def _vector_rows(slots: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array([each.tobytes() for each in vectors.astype(np.float16)], pa.binary())],
+                                      names=["slot", "vector"])
+
+
+def _updated(start: np.ndarray, rows: DataFrame) -> np.ndarray:
+    """``start`` with the vectors in ``rows``, of which there is at most one for each slot."""
+    found, vectors = rows.toArrow(), start.copy()
     if len(found):
-        vectors[found["word"].to_numpy()] = np.frombuffer(b"".join(found["vector"].to_pylist()), dtype=np.float16).reshape(-1, WIDTH)
+        vectors[found["slot"].to_numpy()] = np.frombuffer(b"".join(found["vector"].to_pylist()), dtype=np.float16).reshape(-1, WIDTH)
     return vectors
 
 
+def _drawn(fixed: np.ndarray, often: np.ndarray, seed: int) -> np.ndarray:
+    """Vectors of noise slots, drawn as ``often`` as they occur."""
+    return fixed[np.random.default_rng(seed).choice(len(fixed), DRAWN, p=often / often.sum())].astype(np.float32)
+
+
+def _fitted(pairs: DataFrame, side: int, start: np.ndarray, fixed: np.ndarray, often: np.ndarray, seed: int) -> np.ndarray:
+    """``start`` with the vectors of one side's slots fitted anew."""
+    noise = _drawn(fixed, often, seed)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for keys, counts in _pairs_in(batch):
+                for slots, vectors in _fit_pairs(keys, counts, start, fixed, noise):
+                    yield _vector_rows(slots, vectors)
+
+    return _updated(start, pairs.where(F.col("side") == side).select("block", "pairs", "counts").mapInArrow(fit, VECTORS))
+
+
+def _fitted_groups(pairs: DataFrame, group_of: np.ndarray, start: np.ndarray, fixed: np.ndarray, often: np.ndarray, seed: int) -> np.ndarray:
+    """``start`` with the vectors of groups of targets fitted to the pairs of all their members."""
+    noise = _drawn(fixed, often, seed)
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for keys, counts in _pairs_in(batch):
+                targets, contexts = _split(keys)
+                yield _rows(1, *_summed(_joined(group_of[targets], contexts), counts))
+
+    def fit(block: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_vector_rows(*each) for each in _fit_pairs(*_united(block), start, fixed, noise)])
+
+    rows = pairs.where("side = 1").select("block", "pairs", "counts").mapInArrow(split, PAIRS)
+    return _updated(start, rows.groupBy("block").applyInArrow(fit, VECTORS))
+
+
 def similar_groups(vectors: np.ndarray) -> np.ndarray:
     """An order of the vectors in which each ``GROUP`` neighbours are similar: halves along the widest direction, again and again."""
     order, parts = np.arange(len(vectors)), [(0, len(vectors))]
@@ -95,7 +223,7 @@ def _log_sums(scores: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class WordVectors:
-    """Vectors of words as contexts, and as targets in the order of their groups."""
+    """Vectors of contexts, and of slots as targets in the order of their groups."""
 
     contexts: np.ndarray
     place: np.ndarray
@@ -105,11 +233,11 @@ class WordVectors:
     group_bias: np.ndarray
     context_sums: np.ndarray
 
-    def log_probabilities(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """Log10 probability of each word after its context; both are numbers of words."""
-        pairs, again = np.unique(context * len(self.place) + word, return_inverse=True)
-        context, word = np.divmod(pairs, len(self.place))
-        place = self.place[word]
+    def log_probabilities(self, context: np.ndarray, slot: np.ndarray) -> np.ndarray:
+        """Log10 probability of each slot after its context, by one matrix product for each group."""
+        pairs, again = np.unique(context * len(self.place) + slot, return_inverse=True)
+        context, slot = np.divmod(pairs, len(self.place))
+        place = self.place[slot]
         order = np.argsort(place, kind="stable")
         context, place = context[order], place[order]
         group = place // GROUP
@@ -125,37 +253,23 @@ class WordVectors:
         return out[again]
 
 
-def fit_word_vectors(pairs: DataFrame, often: np.ndarray) -> WordVectors:
-    """Vectors from how often (``n``) word ``value % 2^32`` followed word ``value / 2^32``; word ``i`` occurs ``often[i]`` times."""
-    def lists(rows: DataFrame, word: str, partner: str, label: str) -> DataFrame:
-        pair = F.struct(F.col(partner).alias("with"), "n")
-        return materialize(rows.groupBy(F.col(word).alias("word")).agg(F.collect_list(pair).alias("pairs")), label)
-
-    split = pairs.select(F.shiftright("value", 32).cast("int").alias("context"), F.col("value").bitwiseAND(0xFFFFFFFF).cast("int").alias("target"),
-                         F.col("n").cast("float").alias("n"))
-    after = lists(split, "context", "target", "pairs-by-context")
-    before = lists(after.select(F.col("word").alias("context"), F.inline("pairs")), "with", "context", "pairs-by-target")
+def fit_word_vectors(pairs: DataFrame, often: np.ndarray, anchors: np.ndarray) -> WordVectors:
+    """Vectors from the table of :func:`count_pairs`; slot ``i`` occurs ``often[i]`` > 0 times, and ``anchors`` are slots."""
     random = np.random.default_rng(0)
-    contexts = np.zeros((len(often), WIDTH), dtype=np.float16)
-    targets = random.normal(0, 0.5, contexts.shape).astype(np.float16)
+    contexts = np.zeros((CONTEXTS, WIDTH), dtype=np.float16)
+    targets = random.normal(0, 0.5, (SLOTS, WIDTH)).astype(np.float16)
+    # Every word has one context of each kind.
+    seen = np.concatenate((often, often[anchors] * (often.sum() / often[anchors].sum())))
     for turn in range(TURNS):
-        contexts = _fitted(after, contexts, targets, often, 2 * turn)
-        targets = _fitted(before, targets, contexts, often, 2 * turn + 1)
+        contexts = _fitted(pairs, 0, contexts, targets, often, 2 * turn)
+        targets = _fitted(pairs, 1, targets, contexts, seen, 2 * turn + 1)
 
     order = similar_groups(targets)
-    place = np.empty(len(order), dtype=np.int64)
-    place[order] = np.arange(len(order))
-    masses = np.add.reduceat(often[order], np.arange(0, len(order), GROUP))
-    group_of = pa.array((place // GROUP).astype(np.int32))
-
-    def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([group_of.take(batch["word"]), batch["pairs"]], names=["word", "pairs"])
-
-    members = before.mapInArrow(grouped, before.schema).groupBy("word").agg(F.flatten(F.collect_list("pairs")).alias("pairs"))
-    start = np.add.reduceat(targets[order] * (often[order] / np.repeat(masses, GROUP)[:len(order)])[:, None], np.arange(0, len(order), GROUP))
-    groups = _fitted(members, start.astype(np.float16), contexts, often, 2 * TURNS).astype(np.float32)
+    place = np.empty(SLOTS, dtype=np.int64)
+    place[order] = np.arange(SLOTS)
+    masses = often[order].reshape(-1, GROUP).sum(axis=1)
+    start = (targets[order] * often[order][:, None]).reshape(-1, GROUP, WIDTH).sum(axis=1) / masses[:, None]
+    groups = _fitted_groups(pairs, place // GROUP, start.astype(np.float16), contexts, seen, 2 * TURNS).astype(np.float32)
     group_bias = np.log(masses / masses.sum()).astype(np.float32)
-    sums = np.concatenate([_log_sums(contexts[at:at + 4096].astype(np.float32) @ groups.T + group_bias) for at in range(0, len(contexts), 4096)])
+    sums = np.concatenate([_log_sums(contexts[at:at + 4096].astype(np.float32) @ groups.T + group_bias) for at in range(0, CONTEXTS, 4096)])
     return WordVectors(contexts, place, targets[order], np.log(often[order] / often.sum()).astype(np.float32), groups, group_bias, sums)
-

@@ -9,9 +9,11 @@ import zlib
 from collections import Counter
 from math import log10
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from chatlens.llm import language_model, word_vectors
 from chatlens.llm.boilerplate import without_boilerplate
 from chatlens.llm.contamination import benchmark_overlaps, without_benchmark_text
 from chatlens.llm.language_model import with_language_scores
@@ -168,6 +170,30 @@ def test_language_scores_match_counts_and_beat_them(spark):
     assert with_language_scores(odd_rows(spark), F.lit(True)).count() == 7
 
 
+def test_word_probabilities_add_up_to_one(spark):
+    texts = table(spark, ["the cat sat on the mat", "the dog sat on the sofa", "Der Hund lag auf dem Sofa", None] * 9)
+    counts = language_model.word_counts(texts)
+    unseen = language_model.unseen_mass(counts.count())
+    masses = language_model.slot_masses(counts, unseen)
+    anchors = language_model.common_slots(masses)
+
+    def following(part):
+        tokens, bounds = language_model.token_ids(part)
+        slots = language_model.slots_of(tokens)
+        for contexts in language_model.contexts_of(slots, bounds, anchors):
+            yield contexts, slots
+
+    vectors = word_vectors.fit_word_vectors(word_vectors.count_pairs(texts, following), masses, anchors)
+    slots = np.arange(word_vectors.SLOTS)
+    for context in (0, int(anchors[0]), int(anchors[1]), word_vectors.SLOTS, word_vectors.SLOTS + 3):
+        assert (10 ** vectors.log_probabilities(np.full(len(slots), context), slots)).sum() == pytest.approx(1, abs=1e-4)
+    # Within a slot, its words and what is kept for others share all of its mass.
+    own = Counter()
+    for row in counts.collect():
+        own[row["word"] & (word_vectors.SLOTS - 1)] += row["count"] + 0.5
+    assert all(own[slot] + unseen == pytest.approx(masses[slot]) for slot in range(word_vectors.SLOTS))
+
+
 def test_language_scores_know_which_words_follow_each_uncommon_word(spark):
     pairs = [(f"left{at}", f"right{at}zz") for at in range(300)]
     texts = [" ".join(f"{first} {then}" for first, then in random.Random(seed).sample(pairs, 300)) for seed in range(30)]
