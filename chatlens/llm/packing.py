@@ -3,7 +3,7 @@
 Documents are cut into pieces of at most one sequence.  Which lengths share a
 sequence is a configuration linear program over the histogram of piece lengths:
 multiplicative weights raise the price of lengths that are covered badly, and a
-knapsack over the prices finds the next configuration.  The program's size
+knapsack over the prices fills the next configuration.  The program's size
 depends on the sequence length alone, so the corpus never passes through it.
 """
 
@@ -23,8 +23,12 @@ from chatlens.llm.tables import materialize
 from chatlens.llm.word_arrays import by_slices
 
 END_OF_DOCUMENT = 0
-#: Rounds of multiplicative weights; each adds one configuration.
-ROUNDS = 300
+#: Rounds of multiplicative weights; each covers an equal share of all pieces.
+ROUNDS = 2
+#: A configuration is filled from so many lengths, drawn anew each time.
+PART = 16
+#: The linear program places this share of the pieces at least.
+PLANNED = 0.95
 #: Pieces of one length are numbered within so many shares, so that no task gets all of a common length.
 SHARES = 1024
 
@@ -60,48 +64,105 @@ def token_pieces(text: Column, tokenizer_path: str, capacity: int) -> Column:
     return F.arrow_udf(by_slices(cut, PIECE_LISTS), PIECES)(text)
 
 
-def dearest_configuration(prices: np.ndarray) -> np.ndarray:
-    """How many pieces of each length fill one sequence at the highest total price.
+def dearest_filling(room: int, lengths: np.ndarray, most: np.ndarray, prices: np.ndarray) -> np.ndarray:
+    """How many pieces of each length, at most so many, fill ``room`` at the highest total price.
 
-    ``prices[n]`` is the price of length ``n``; the last one is the capacity.
-    Dynamic programming over the filled length.
+    Dynamic programming over the filled room.  Several pieces of one length are
+    offered in groups of 1, 2, 4 and so on, which add up to every number.
     """
-    capacity = len(prices) - 1
-    best = np.zeros(capacity + 1)
-    taken = np.zeros(capacity + 1, dtype=np.int64)
-    for filled in range(1, capacity + 1):
-        values = prices[1:filled + 1] + best[filled - 1::-1]
-        choice = int(values.argmax())
-        best[filled], taken[filled] = values[choice], choice + 1
-    configuration = np.zeros(capacity + 1, dtype=np.int64)
-    filled = capacity
-    while filled > 0 and best[filled] > 0:
-        configuration[taken[filled]] += prices[taken[filled]] > 0
-        filled -= int(taken[filled])
-    return configuration
+    best, steps = np.zeros(room + 1), []
+    for at, (length, left, price) in enumerate(zip(lengths.tolist(), most.tolist(), prices.tolist())):
+        group, left = 1, min(left, room // length)
+        while (number := min(group, left)) > 0:
+            size = number * length
+            with_group = best[:room + 1 - size] + number * price
+            taken = with_group > best[size:]
+            best[size:][taken] = with_group[taken]
+            steps.append((at, number, size, taken))
+            left, group = left - number, 2 * group
+    filling = np.zeros(len(lengths), dtype=np.int64)
+    for at, number, size, taken in reversed(steps):
+        if room >= size and taken[room - size]:
+            filling[at] += number
+            room -= size
+    return filling
 
 
 def fractional_configurations(counts: np.ndarray, rounds: int = ROUNDS) -> list[tuple[float, np.ndarray]]:
-    """An approximate solution of the linear program: (how often, configuration)."""
-    lengths = np.flatnonzero(counts)
-    if not len(lengths):
-        return []
-    needed = counts[lengths].astype(float)
-    covered = np.zeros(len(lengths))
-    found: dict[bytes, tuple[float, np.ndarray]] = {}
-    for _ in range(rounds):
-        share = covered / needed
-        weights = np.exp(-(share - share.min()) * 20) / needed
-        prices = np.zeros(len(counts))
-        prices[lengths] = weights / weights.max() + 1e-9 * lengths
-        configuration = dearest_configuration(prices)
-        used = configuration[lengths]
-        step = (needed[used > 0] / used[used > 0]).min() / 8
-        covered += step * used
-        so_far, _ = found.get(configuration.tobytes(), (0.0, configuration))
-        found[configuration.tobytes()] = (so_far + step, configuration)
-    scale = max(float((covered / needed).min()), 1.0)
-    return [(often / scale, configuration) for often, configuration in found.values()]
+    """An approximate solution of the linear program: (how often, configuration); every length is covered.
+
+    Each round covers another equal share of every length.  The length that is
+    covered worst leads a configuration, and a knapsack over others fills it.
+    A length's price is its share of a sequence, times a weight that falls with
+    its coverage.  Filling from a part of the lengths keeps the knapsack small.
+    """
+    random = np.random.default_rng(0)
+    capacity, lengths = len(counts) - 1, np.flatnonzero(counts)
+    # ``covered`` is the share of each length's pieces that configurations hold so far.
+    needed, covered = counts[lengths].astype(float), np.zeros(len(lengths))
+    found: dict[tuple[tuple[int, int], ...], float] = {}
+    for due in np.arange(1, rounds + 1) / rounds:
+        while (behind := covered < due - 1e-6).any():
+            # Of equally covered lengths the longest leads.
+            lead = int(np.argmax(np.where(behind, lengths - capacity * np.floor(covered * 64), -np.inf)))
+            others = np.flatnonzero((covered < 1 - 1e-6) & (lengths <= capacity - lengths[lead]))
+            part = np.unique(others[random.integers(len(others), size=PART)]) if len(others) > PART else others
+            filling = dearest_filling(capacity - int(lengths[lead]), lengths[part], counts[lengths[part]] - (part == lead), lengths[part] * np.exp(due - covered[part]))
+            used = {int(at): int(number) for at, number in zip(part, filling) if number}
+            used[lead] = used.get(lead, 0) + 1
+            often = min(((due if behind[at] else 1) - covered[at]) * needed[at] / number for at, number in used.items())
+            for at, number in used.items():
+                covered[at] += often * number / needed[at]
+            configuration = tuple(sorted((int(lengths[at]), number) for at, number in used.items()))
+            found[configuration] = found.get(configuration, 0.0) + often
+    return [(often, _histogram(configuration, capacity)) for configuration, often in found.items()]
+
+
+def _histogram(configuration: tuple[tuple[int, int], ...], capacity: int) -> np.ndarray:
+    pieces = np.zeros(capacity + 1, dtype=np.int64)
+    for length, number in configuration:
+        pieces[length] = number
+    return pieces
+
+
+def rounded_configurations(counts: np.ndarray) -> tuple[list[tuple[int, np.ndarray]], np.ndarray]:
+    """(whole configurations from the linear program, the pieces of each length that they leave).
+
+    Of each configuration's number the whole part is taken, and then one more
+    in the order of the remainders, as far as there are pieces.  The program is
+    solved again for the pieces left over, until few remain.
+    """
+    left, plan = counts.copy(), []
+    while left.sum() > counts.sum() * (1 - PLANNED):
+        solution = sorted(fractional_configurations(left), key=lambda each: -each[0])
+        whole = [(int(often + 1e-6), configuration) for often, configuration in solution]
+        by_remainder = sorted(solution, key=lambda each: -((each[0] + 1e-6) % 1))
+        for times, configuration in whole + [(1, configuration) for _, configuration in by_remainder]:
+            used = np.flatnonzero(configuration)
+            times = min(times, int((left[used] // configuration[used]).min()))
+            if times:
+                left[used] -= times * configuration[used]
+                plan.append((times, configuration))
+    return plan, left
+
+
+def with_rooms_filled(plan: list[tuple[int, np.ndarray]], left: np.ndarray) -> tuple[list[tuple[int, np.ndarray]], np.ndarray]:
+    """The plan with pieces that are left put where they fit best, longest first, and those that fit nowhere."""
+    left, by_room = left.copy(), [[] for _ in range(len(left))]
+    for times, configuration in plan:
+        by_room[len(left) - 1 - int(configuration @ np.arange(len(left)))].append((times, configuration))
+    for length in np.flatnonzero(left)[::-1].tolist():
+        for room in range(length, len(left)):
+            while by_room[room] and left[length]:
+                times, configuration = by_room[room].pop()
+                number = min(times, int(left[length]))
+                left[length] -= number
+                fuller = configuration.copy()
+                fuller[length] += 1
+                by_room[room - length].append((number, fuller))
+                if times > number:
+                    by_room[room].append((times - number, configuration))
+    return [each for entries in by_room for each in entries], left
 
 
 def greedy_configurations(left: np.ndarray) -> list[tuple[int, np.ndarray]]:
@@ -124,20 +185,11 @@ def greedy_configurations(left: np.ndarray) -> list[tuple[int, np.ndarray]]:
 def packing_plan(counts: np.ndarray) -> list[tuple[int, np.ndarray]]:
     """Whole configurations that hold every piece once: (how often, pieces of each length).
 
-    ``counts[n]`` pieces have length ``n``.  The linear program's solution is
-    rounded down and what remains is packed greedily; where rounding loses more
-    than the program gains, as with few pieces, all pieces are packed greedily.
+    ``counts[n]`` pieces have length ``n``.  The linear program places at least
+    the share ``PLANNED`` of them; the last few go where there is room, or are packed greedily.
     """
-    counts = counts.astype(np.int64)
-    left, rounded = counts.copy(), []
-    for often, configuration in sorted(fractional_configurations(counts), key=lambda each: -each[0]):
-        used = configuration > 0
-        times = min(int(often), int((left[used] // configuration[used]).min())) if used.any() else 0
-        if times:
-            left -= times * configuration
-            rounded.append((times, configuration))
-    plans = [rounded + greedy_configurations(left), greedy_configurations(counts)]
-    return min(plans, key=lambda plan: sum(times for times, _ in plan))
+    plan, left = with_rooms_filled(*rounded_configurations(counts.astype(np.int64)))
+    return plan + greedy_configurations(left)
 
 
 @dataclass(frozen=True)

@@ -19,7 +19,7 @@ from chatlens.llm.contamination import benchmark_overlaps, without_benchmark_tex
 from chatlens.llm.language_model import with_language_scores
 from chatlens.llm.line_quality import with_line_quality
 from chatlens.llm.near_duplicates import one_of_each_class, similar_documents
-from chatlens.llm.packing import pack_documents
+from chatlens.llm.packing import greedy_configurations, pack_documents, packing_plan, rounded_configurations
 from chatlens.llm.piece_encoder import load_tokenizer
 from chatlens.llm.quality_rules import with_quality_rules
 from chatlens.llm.token_counts import count_in_windows, with_token_counts
@@ -224,6 +224,50 @@ def test_token_counts_and_packing_match_the_library(spark):
         assert sum(length for _, length in places) <= 100
 
 
+def fewest_sequences(lengths: list[int], capacity: int) -> int:
+    """The true optimum, by trying every place for every piece."""
+    best = len(lengths)
+
+    def place(at: int, rooms: list[int]) -> None:
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if at == len(lengths):
+            best = len(rooms)
+            return
+        for number in range(len(rooms)):
+            if rooms[number] >= lengths[at] and rooms[number] not in rooms[:number]:
+                place(at + 1, [*rooms[:number], rooms[number] - lengths[at], *rooms[number + 1:]])
+        place(at + 1, [*rooms, capacity - lengths[at]])
+
+    place(0, [])
+    return best
+
+
+def test_packing_plans_against_the_optimum():
+    draw = random.Random(8)
+    extra = []
+    for _ in range(60):
+        capacity = draw.choice([10, 37, 100])
+        lengths = sorted((draw.randint(1, capacity) for _ in range(draw.randint(0, 9))), reverse=True)
+        plan = packing_plan(np.bincount(lengths, minlength=capacity + 1))
+        assert sorted(np.repeat(np.arange(capacity + 1), sum((times * each for times, each in plan), np.zeros(capacity + 1, dtype=int))).tolist()) == lengths[::-1]
+        assert all((each * np.arange(capacity + 1)).sum() <= capacity for _, each in plan)
+        extra.append(sum(times for times, _ in plan) - fewest_sequences(lengths, capacity))
+    # At most one sequence too many, and none in nine of ten cases.
+    assert max(extra) <= 1 and sum(extra) <= 6
+
+
+def test_the_linear_program_places_most_pieces():
+    draw = np.random.default_rng(3)
+    for times in (1, 10_000):
+        counts = np.bincount(draw.integers(1, 513, 900), minlength=513) * times
+        plan, left = rounded_configurations(counts)
+        assert left.sum() <= 0.05 * counts.sum()
+        sequences = sum(often for often, _ in plan + greedy_configurations(left))
+        assert sequences <= 1.02 * (counts * np.arange(513)).sum() / 512 + 1
+
+
 @needs_tokenizer
 def test_token_counts_of_more_text_than_is_worked_on_at_once(spark):
     texts = [prose(seed % 9, 25) + " é" * (9_000 if seed % 50 else 12_000) for seed in range(400)]
