@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatlens.llm.tables import materialize
+from chatlens.llm.tables import join_evenly, materialize
 from chatlens.llm.text_words import with_value
 
 #: A line on so many sites is boilerplate.
@@ -19,6 +19,14 @@ LEAST_SITES = 3
 SKETCH_BITS = 12
 DOUBT = 0.08
 
+#: White space around a line: the six ASCII characters but the line feed.
+WHITE_SPACE = " \t\r\v\f"
+
+
+def place_of_line() -> Column:
+    """Where a line occurs; the least place is its first one."""
+    return F.struct("doc_id", "document", "place")
+
 
 def text_lines(text: Column) -> Column:
     """The lines of a text; a null one has none."""
@@ -27,19 +35,25 @@ def text_lines(text: Column) -> Column:
 
 def line_hashes(text: Column) -> Column:
     """A 64-bit hash of each line without surrounding white space; null for a blank line."""
-    return F.transform(text_lines(text), lambda line: F.when(F.trim(line) != "", F.xxhash64(F.trim(line))))
+    def trimmed(line: Column) -> Column:
+        return F.trim(line, F.lit(WHITE_SPACE))
+
+    return F.transform(text_lines(text), lambda line: F.when(trimmed(line) != "", F.xxhash64(trimmed(line))))
 
 
 def widespread_lines(lines: DataFrame, least_sites: int = LEAST_SITES) -> DataFrame:
-    """The distinct values of ``line`` that occur on at least so many sites; ``lines`` has (line, site).
+    """(line, first) of the lines on at least so many sites; ``lines`` has (line, site, doc_id, document, place).
 
-    Null sites count as none.
+    ``first`` is where a line occurs first.  Null sites count as none.
     """
-    spread = lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"))
-    low, high = least_sites * (1 - DOUBT) - 1, least_sites * (1 + DOUBT) + 1
-    doubtful = spread.where(F.col("sites").between(low, high)).select("line")
-    counted = lines.join(doubtful, "line", "left_semi").select("line", "site").distinct().groupBy("line").agg(F.count("site").alias("sites"))
-    return spread.where(F.col("sites") > high).select("line").unionByName(counted.where(F.col("sites") >= least_sites).select("line"))
+    spread = materialize(lines.groupBy("line").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"), F.min(place_of_line()).alias("first"))
+        .where(F.col("sites") >= least_sites * (1 - DOUBT) - 1), "spread-lines")
+    sure = F.col("sites") > least_sites * (1 + DOUBT) + 1
+    counted = (join_evenly(lines.select("line", "site", "document"), spread.where(~sure).select("line"), ["line"], "document")
+               .select("line", "site").distinct().groupBy("line").agg(F.count("site").alias("sites"))
+               .where(F.col("sites") >= least_sites).select("line"))
+    return spread.where(sure).select("line", "first").unionByName(spread.join(counted, "line").select("line", "first"))
 
 
 def without_lines(text: Column, removed: Column) -> Column:
@@ -65,10 +79,7 @@ def without_boilerplate(documents: DataFrame, site: str = "source", least_sites:
     lines = materialize(
         documents.select(document.alias("document"), "doc_id", F.col(site).cast("string").alias("site"), F.posexplode(line_hashes(F.col("text"))))
         .where("col IS NOT NULL").withColumnsRenamed({"col": "line", "pos": "place"}), "lines")
-    place = F.struct("doc_id", "document", "place")
-    shared = lines.join(widespread_lines(lines, least_sites), "line", "left_semi")
-    first = shared.groupBy("line").agg(F.min(place).alias("first"))
-    removed = (shared.join(first, "line").where(~F.col("first").eqNullSafe(place))
+    removed = (join_evenly(lines, widespread_lines(lines, least_sites), ["line"], "document").where(~F.col("first").eqNullSafe(place_of_line()))
                .groupBy(F.col("document").alias("_document")).agg(F.sort_array(F.collect_set("place")).alias("_removed")))
     return (documents.join(removed, document == F.col("_document"), "left")
             .withColumn("text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(without_lines(F.col("text"), F.col("_removed"))))

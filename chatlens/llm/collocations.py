@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatlens.llm.tables import materialize
+from chatlens.llm.tables import join_evenly, materialize
 from chatlens.llm.word_arrays import Words, text_bytes, text_slices
 
 LONGEST = 4
@@ -40,8 +40,6 @@ BLOCK_WORDS = 200_000
 BUCKET_BYTES = 64_000_000
 #: The filter has 16 bits for each candidate, and never more than these (32 MB).
 FILTER_BITS = 1 << 28
-#: A common first or second word belongs to many phrases, which so many joins share.
-SALTS = 16
 
 WHITE_BYTES = [0x20, 0x09]
 #: Bytes that end a piece: . , ; : ! ? and the line breaks from LF to CR.
@@ -241,9 +239,8 @@ def _words_between(words: Column, first: int | Column, length: int | Column) ->
 
 
 def _with_count(rows: DataFrame, counts: DataFrame, part: str, name: str) -> DataFrame:
-    """Add how often the phrase in column ``part`` occurs; rows that share a part are dealt over several keys."""
-    salted = counts.select("lang", F.col("phrase").alias(part), F.col("n").alias(name), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"))
-    return rows.withColumn("_salt", F.pmod(F.xxhash64("phrase"), F.lit(SALTS)).cast("int")).join(salted, ["lang", part, "_salt"]).drop("_salt")
+    """Add how often the phrase in column ``part`` occurs; a common word is part of many phrases."""
+    return join_evenly(rows, counts.select("lang", F.col("phrase").alias(part), F.col("n").alias(name)), ["lang", part], "phrase")
 
 
 def collocations(documents: DataFrame, support: int = SUPPORT, top: int = TOP) -> DataFrame:

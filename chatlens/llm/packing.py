@@ -26,7 +26,7 @@ END_OF_DOCUMENT = 0
 #: Rounds of multiplicative weights; each covers an equal share of all pieces.
 ROUNDS = 2
 #: A configuration is filled from so many lengths, drawn anew each time.
-PART = 16
+PART = 32
 #: The linear program places this share of the pieces at least.
 PLANNED = 0.95
 #: Pieces of one length are numbered within so many shares, so that no task gets all of a common length.

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatlens.llm.tables import join_evenly
+
 #: Smaller payloads are always stored.
 LEAST_REVISIT_BYTES = 1000
 #: Longer records are split into segments of so many bytes.
@@ -81,7 +83,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     """
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), F.sha1(F.coalesce("html", F.lit(""))).alias("digest"))
     repeated = (pages.where(F.octet_length("html") >= LEAST_REVISIT_BYTES)
-                .groupBy(F.col("digest").alias("repeated")).agg(F.max("page_id").alias("keeper"), F.count("*").alias("copies"))
+                .groupBy("digest").agg(F.max("page_id").alias("keeper"), F.count("*").alias("copies"))
                 .where("copies > 1").drop("copies"))
 
     def records(page_ids: pa.Array, urls: pa.Array, pages: pa.Array, digests: pa.Array, keepers: pa.Array) -> pa.Array:
@@ -89,8 +91,11 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
         return pa.array([page_records(page_id, url, page.as_py().encode(), digest, keeper, date)
                          for page_id, url, page, digest, keeper in rows], pa.list_(pa.binary()))
 
+    # Small pages never revisit others, so they need no join.
+    large = F.octet_length("html") >= LEAST_REVISIT_BYTES
     keeper = F.when(~F.col("page_id").eqNullSafe(F.col("keeper")), F.col("keeper"))
-    made = (pages.join(repeated, F.col("digest") == F.col("repeated"), "left")
+    made = (join_evenly(pages.where(large), repeated, ["digest"], "page_id", "left")
+            .unionByName(pages.where(~large), allowMissingColumns=True)
             .select(F.explode(F.arrow_udf(records, "array<binary>")("page_id", "url", "html", "digest", keeper)).alias("record")))
     # Each record ends with two line breaks; Spark writes its bytes as they are.
     made.select(F.col("record").cast("string")).write.option("lineSep", "\r\n\r\n").option("compression", "gzip") \

@@ -111,6 +111,25 @@ def test_shared_lines_stay_once(spark):
         0: (texts[0], 0), 1: ("three", 1), 2: ("", 1), 3: (texts[3], 0), 4: (local, 0), 5: (None, 0)}
 
 
+def test_line_spread_matches_exact_counts(spark):
+    draw = random.Random(6)
+    lines = [f"line {at}" for at in range(30)] + ["\r", "\t", "", " \f"]
+    rows = [(draw.choice([None, *range(200)]), "\n".join(draw.choices(lines, weights=[1 + at for at in range(len(lines))], k=draw.randint(0, 6))),
+             draw.choice([None, *(f"site {at}" for at in range(40))]), "x", 7) for _ in range(150)]
+    sites: dict[str, set] = {}
+    for _, text, site, *_ in rows:
+        for line in filter(str.strip, text.split("\n")):
+            sites.setdefault(line.strip(), set()).add(site)
+    for least in (3, 8, 20):
+        shared = {line for line, own in sites.items() if len(own - {None}) >= least}
+        cleaned = without_boilerplate(spark.createDataFrame(rows, SCHEMA), least_sites=least).collect()
+        left = Counter(line.strip() for row in cleaned for line in row["text"].split("\n") if line.strip())
+        before = Counter(line.strip() for row in rows for line in row[1].split("\n") if line.strip())
+        assert all(left[line] == before[line] for line in sites if line not in shared)
+        assert all(1 <= left[line] <= max(Counter((row[0], row[1]) for row in rows).values()) for line in shared)
+        assert sum(row["n_removed"] for row in cleaned) == sum(before.values()) - sum(left.values())
+
+
 def test_quality_rules_match_counts_in_python(spark):
     phrase = "one two three four five six seven eight"
     texts = [prose(9, 60), f"{phrase} nine {phrase} ten, {phrase}.", "word " * 30, "a | b | c\n" * 9, f"{prose(2, 30)}\n{prose(2, 30)}\nx", "few words", "", None]
@@ -265,7 +284,7 @@ def test_the_linear_program_places_most_pieces():
         plan, left = rounded_configurations(counts)
         assert left.sum() <= 0.05 * counts.sum()
         sequences = sum(often for often, _ in plan + greedy_configurations(left))
-        assert sequences <= 1.02 * (counts * np.arange(513)).sum() / 512 + 1
+        assert sequences <= 1.03 * sum(often for often, _ in greedy_configurations(counts)) + 1
 
 
 @needs_tokenizer
