@@ -31,12 +31,12 @@ from chatlens.llm.tables import materialize
 SLOT_BITS = 16
 SLOTS = 1 << SLOT_BITS
 #: Very common words that are contexts of a second kind; the first of them stands for none so far.
-ANCHORS = 256
+ANCHORS = 64
 CONTEXTS = SLOTS + ANCHORS
 #: A pair is one number: its first part, and so many bits for its second.
 SECOND = np.uint64(SLOT_BITS + 1)
 #: Pairs are stored together for so many first parts, without the bits that these share.
-BLOCK_BITS = np.uint64(8)
+BLOCK_BITS = np.uint64(6)
 WIDTH = 32
 NOISE = 8
 #: How often each side is fitted, and in how many steps.
@@ -47,7 +47,7 @@ DRAWN = 512
 SHRINK = 4.0
 GROUP = 64
 #: Pairs are counted in blocks of about so many, and fitted in smaller ones.
-COUNT_PAIRS = 3_000_000
+COUNT_PAIRS = 2_000_000
 BLOCK_PAIRS = 200_000
 
 _LOW = (np.uint64(1) << (SECOND + BLOCK_BITS)) - np.uint64(1)
@@ -55,6 +55,15 @@ _LOW = (np.uint64(1) << (SECOND + BLOCK_BITS)) - np.uint64(1)
 PAIRS = "side int, block int, pairs binary, counts binary"
 
 
+def _packed(keys: np.ndarray) -> bytes:
+    """Sorted numbers as their differences, the lowest bytes of all first: higher ones are mostly 0 and compress well."""
+    return np.diff(keys, prepend=np.uint64(0)).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(data: pa.Buffer) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(4, -1).T).view("<u4").ravel(), dtype=np.uint64)
+
+
 def _rows(side: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     """Sorted pairs, each as one 32-bit number, by the block of their first part."""
     edges = np.searchsorted(keys, np.arange((CONTEXTS >> int(BLOCK_BITS)) + 1, dtype=np.uint64) << (SECOND + BLOCK_BITS))
@@ -62,8 +71,8 @@ def _rows(side: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     parts = [slice(edges[block], edges[block + 1]) for block in blocks]
     return pa.RecordBatch.from_arrays([
         pa.array([side] * len(blocks), pa.int32()), pa.array(blocks, pa.int32()),
-        pa.array([(keys[part] & _LOW).astype(np.uint32).tobytes() for part in parts], pa.binary()),
-        pa.array([counts[part].astype(np.uint64).tobytes() for part in parts], pa.binary())], names=["side", "block", "pairs", "counts"])
+        pa.array([_packed(keys[part] & _LOW) for part in parts], pa.binary()),
+        pa.array([counts[part].astype(np.float32).tobytes() for part in parts], pa.binary())], names=["side", "block", "pairs", "counts"])
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -77,12 +86,20 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def _pairs_in(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(pairs, counts) of each row."""
     for block, pairs, counts in zip(rows["block"].to_pylist(), rows["pairs"], rows["counts"]):
-        keys = np.frombuffer(pairs.as_buffer(), dtype=np.uint32).astype(np.uint64)
-        yield keys | np.uint64(block) << (SECOND + BLOCK_BITS), np.frombuffer(counts.as_buffer(), dtype=np.uint64)
+        yield _unpacked(pairs.as_buffer()) | np.uint64(block) << (SECOND + BLOCK_BITS), np.frombuffer(counts.as_buffer(), dtype=np.float32)
 
 
-def _united(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return _summed(*(np.concatenate(each) for each in zip(*_pairs_in(rows))))
+def _united(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of many rows of one block, summed as they come: no more are held than the block has, and a bounded number."""
+    waiting, size = [], 0
+    for batch in batches:
+        for keys, counts in _pairs_in(batch):
+            waiting.append((keys, counts.astype(np.float64)))
+            size += len(keys)
+            if size > COUNT_PAIRS + len(waiting[0][0]):
+                waiting = [_summed(*(np.concatenate(each) for each in zip(*waiting)))]
+                size = len(waiting[0][0])
+    return _summed(*(np.concatenate(each) for each in zip(*waiting)))
 
 
 def _split(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -117,8 +134,8 @@ def count_pairs(texts: DataFrame, following: Callable[[pa.Array], Iterator[tuple
         if size:
             yield from counted(waiting)
 
-    def unite(block: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([_rows(block["side"][0].as_py(), *_united(block))])
+    def unite(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _rows(key[0].as_py(), *_united(batches))
 
     return materialize(texts.select("text").mapInArrow(count, PAIRS).groupBy("side", "block").applyInArrow(unite, PAIRS), "word-pairs")
 
@@ -196,8 +213,9 @@ def _fitted_groups(pairs: DataFrame, group_of: np.ndarray, start: np.ndarray, fi
                 targets, contexts = _split(keys)
                 yield _rows(1, *_summed(_joined(group_of[targets], contexts), counts))
 
-    def fit(block: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([_vector_rows(*each) for each in _fit_pairs(*_united(block), start, fixed, noise)])
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for each in _fit_pairs(*_united(batches), start, fixed, noise):
+            yield _vector_rows(*each)
 
     rows = pairs.where("side = 1").select("block", "pairs", "counts").mapInArrow(split, PAIRS)
     return _updated(start, rows.groupBy("block").applyInArrow(fit, VECTORS))
