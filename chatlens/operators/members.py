@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatlens.functions.events import month_key
+from chatlens.functions.events import month_key, parse_event_time
 from chatlens.functions.names import display_name, zero_fill
 from chatlens.schemas import MEMBER_SCHEMA
 
@@ -63,6 +63,29 @@ def unknown_users(user_stats: DataFrame, members: DataFrame) -> DataFrame:
             .select("UserID", "count"))
 
 
+def membership_messages(messages: DataFrame, members: DataFrame) -> DataFrame:
+    """How many messages each member wrote in each of their memberships.
+
+    A membership lasts from one ``joined_at`` of a member to the next.  Messages
+    from before the first one form a further row, with ``joined`` null.  Ids
+    match exactly; messages without a ``Date`` or a directory row are left out.
+
+    Each message finds its membership in its author's few joins, without a join
+    on ranges, and is counted before the next shuffle.  Adaptive execution splits
+    the messages of a very busy author.
+    """
+    joins = members.groupBy("member_id").agg(F.sort_array(F.collect_set(parse_event_time(F.col("joined_at")))).alias("joins"))
+    written = messages.where(F.col("Date").isNotNull()).select("UserID", "Date")
+    number = F.size(F.filter("joins", lambda joined: joined <= F.col("Date")))
+    counted = (written.join(joins, written["UserID"] == joins["member_id"])
+               .groupBy("member_id", number.alias("number")).agg(F.count(F.lit(1)).alias("messages")))
+    # Number 0 is the time before the first join.
+    spans = joins.select("member_id", F.explode(F.sequence(F.lit(0), F.size("joins"))).alias("number"), "joins").select(
+        "member_id", "number", F.get("joins", F.col("number") - 1).alias("joined"), F.get("joins", F.col("number")).alias("rejoined"))
+    return (spans.join(counted, ["member_id", "number"], "left").where("number > 0 OR messages > 0")
+            .select("member_id", "joined", "rejoined", zero_fill(F.col("messages")).alias("messages")))
+
+
 def member_activity(messages: DataFrame, members: DataFrame) -> DataFrame:
     """How much every member wrote and when, those who never posted included.
 

@@ -331,6 +331,11 @@ def upsert_emissions(spark: SparkSession, tables: str) -> DataFrame:
     return apply_emissions(read_table(spark, tables, "batch_emissions"))
 
 
+def membership_messages(spark: SparkSession, tables: str) -> DataFrame:
+    """Messages of every member by membership, from one join to the next."""
+    return members.membership_messages(_messages(spark, tables, ["Date", "UserID"]), _members(spark, tables))
+
+
 def expire_table_versions(spark: SparkSession, tables: str, keep: int = 3) -> DataFrame:
     """Apply recorded micro-batches to the three tables; return the newest ``keep`` versions of each.
 
