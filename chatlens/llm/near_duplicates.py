@@ -1,11 +1,14 @@
-"""Documents whose sets of five-word shingles are similar, by banded MinHash.
+"""Documents whose sets of five-word shingles are similar, by a forest of MinHash tries.
 
-Each of several trees groups the documents by a MinHash signature of its own.
-Documents that share its prefix lie together in that tree and are compared
-exactly.  All prefixes have one length, the longest at which a pair at the
-threshold meets in some tree with the wanted probability.
+Each tree of the forest labels every document with a MinHash signature of its
+own.  Labels are strings of bytes, so those below one node of the trie are those
+with one prefix.  Documents that share a long prefix in some tree are compared
+exactly first.  The similarities found tell how many links such prefixes miss.
+Prefixes are shortened, and documents that meet only then are compared, until
+the wanted share of links is found.  No prefix gets shorter than it must be for
+a pair at the threshold to meet with that probability.
 
-Equal sets are one node of the search, however many copies a text has.
+Equal sets are one entry of the forest, however many copies a text has.
 """
 
 from __future__ import annotations
@@ -23,7 +26,11 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 TREES = 12
 LONGEST_PREFIX = 8
-RECALL = 0.995
+RECALL = 0.998
+#: Bytes of a label for each value of a signature.
+VALUE_BYTES = 2
+#: Documents with a link at the threshold that are assumed besides those found, so that a few strong links end no search.
+ASSUMED = 10
 #: Nodes that lie together are compared in blocks of about so many shingles.
 BLOCK_SHINGLES = 400_000
 
@@ -31,13 +38,32 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = np.random.default_rng(20).integers(1, 2**63, TREES * LONGEST_PREFIX, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SET_FACTORS = _FACTORS[:2]
 
-SETS = "struct<node:binary,size:int,prefixes:array<long>>"
+SETS = "struct<node:binary,size:int,labels:array<binary>>"
 
 
-def prefix_length(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
+def meeting_chance(similarity: float, length: int) -> float:
+    """How likely two sets of this similarity share a prefix of this length in some tree."""
+    return 1 - (1 - similarity**length) ** TREES
+
+
+def shortest_prefix(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
     """The longest prefix at which pairs of this similarity meet with probability ``recall``."""
     length = LONGEST_PREFIX
-    while length > 1 and 1 - (1 - similarity**length) ** TREES < recall:
+    while length > 1 and meeting_chance(similarity, length) < recall:
+        length -= 1
+    return length
+
+
+def next_length(weakest: dict[float, int], length: int, similarity: float = SIMILARITY, recall: float = RECALL) -> int:
+    """The longest prefix that finds the wanted share of links; ``length`` itself if that does.
+
+    ``weakest`` counts documents by the similarity of the weakest link that
+    prefixes of ``length`` found.  Each stands for all such documents, found or not.
+    """
+    expected = {each: count / meeting_chance(each, length) for each, count in weakest.items()}
+    expected[similarity] = expected.get(similarity, 0) + ASSUMED
+    shortest = shortest_prefix(similarity, recall)
+    while length > shortest and sum(n * meeting_chance(each, length) for each, n in expected.items()) < recall * sum(expected.values()):
         length -= 1
     return length
 
@@ -77,24 +103,20 @@ def _per_text(function, shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out
 
 
-def text_sets(words: Column, length: int) -> Column:
-    """A text's node (a 128-bit hash of its set), its number of shingles and its prefix in each tree."""
+def text_sets(words: Column) -> Column:
+    """A text's node (a 128-bit hash of its set), its number of shingles and its label in each tree."""
 
     @F.arrow_udf(SETS)
     def describe(lists: pa.Array) -> pa.Array:
         shingles, bounds = shingle_sets(lists)
         node = np.stack([_per_text(np.add, _mixed(shingles * factor), bounds) for factor in _SET_FACTORS], axis=1)
-        prefixes = np.empty((len(lists), TREES), dtype=np.uint64)
-        for tree in range(TREES):
-            prefix = np.full(len(lists), tree, dtype=np.uint64)
-            for factor in _FACTORS[tree * LONGEST_PREFIX:tree * LONGEST_PREFIX + length]:
-                prefix = _mixed(prefix * _MIX + _per_text(np.minimum, shingles * factor, bounds))
-            prefixes[:, tree] = prefix
+        values = np.stack([_mixed(_per_text(np.minimum, shingles * factor, bounds)) >> np.uint64(64 - 8 * VALUE_BYTES) for factor in _FACTORS], axis=1)
+        labels = values.astype(f"<u{VALUE_BYTES}").view(f"V{VALUE_BYTES * LONGEST_PREFIX}").ravel()
         return pa.StructArray.from_arrays([
             pa.array([row.tobytes() for row in node], pa.binary()),
             pa.array(np.diff(bounds), pa.int32()),
-            pa.ListArray.from_arrays(np.arange(len(lists) + 1, dtype=np.int32) * TREES, prefixes.view(np.int64).ravel()),
-        ], names=["node", "size", "prefixes"])
+            pa.ListArray.from_arrays(np.arange(len(lists) + 1, dtype=np.int32) * TREES, pa.array([label.tobytes() for label in labels], pa.binary())),
+        ], names=["node", "size", "labels"])
 
     return describe(words)
 
@@ -137,35 +159,55 @@ def _least_linked(nodes: list[bytes], left: np.ndarray, right: np.ndarray) -> li
             return [nodes[order[each]] for each in least]
 
 
-LINKED = "node binary, links long, other binary"
+LINKED = "node binary, links long, other binary, weakest double"
+
+
+def _by_tree(rows: list[list[dict]]) -> np.ndarray:
+    """Each row's prefix in each tree, 0 where it has none."""
+    prefixes = np.zeros((len(rows), TREES), dtype=np.int64)
+    for at, places in enumerate(rows):
+        for place in places:
+            prefixes[at, place["tree"]] = place["prefix"]
+    return prefixes
+
+
+def _first_common(prefixes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The first prefix that each pair of rows shares, 0 if there is none."""
+    common = np.zeros(len(left), dtype=np.int64)
+    for tree in prefixes.T:
+        common = np.where((common == 0) & (tree[left] == tree[right]), tree[left], common)
+    return common
 
 
 def _link_block(similarity: float):
-    """A function that compares the nodes of one group of blocks."""
+    """A function that compares the nodes of one group of blocks, and counts pairs that meet here first."""
 
     def link(group: pa.Table) -> pa.Table:
         rows = {row["node"]: row for row in group.to_pylist()}
         nodes = list(rows)
         sets = [np.array(rows[node]["shingles"], dtype=np.int64) for node in nodes]
         own, block, copies = (np.array([rows[node][name] for node in nodes]) for name in ("prefix", "block", "copies"))
-        met = np.zeros((len(nodes), TREES), dtype=np.int64)
-        for at, node in enumerate(nodes):
-            for place in rows[node]["places"]:
-                met[at, place["tree"]] = place["prefix"]
         sizes = np.array([len(each) for each in sets])
-        enough = common_shingles(sets) * (1 + similarity) >= similarity * (sizes[:, None] + sizes[None, :]) - 1e-6
+        common = common_shingles(sets)
+        enough = common * (1 + similarity) >= similarity * (sizes[:, None] + sizes[None, :]) - 1e-6
         if len(set(block.tolist())) > 1:
             enough &= block[:, None] != block[None, :]
         elif len(nodes) and rows[nodes[0]]["across"]:
             enough[:] = False
         left, right = np.nonzero(np.triu(enough, 1))
-        both = (met[left] == met[right]) & (met[left] != 0)
-        first = met[left, both.argmax(axis=1)] == own[left]
+        new = _first_common(_by_tree([rows[node]["places"] for node in nodes]), left, right) == own[left]
+        new &= _first_common(_by_tree([rows[node]["compared"] for node in nodes]), left, right) == 0
+        left, right = left[new], right[new]
         links = np.zeros(len(nodes), dtype=np.int64)
-        np.add.at(links, left[first], copies[right[first]])
-        np.add.at(links, right[first], copies[left[first]])
-        return pa.table({"node": pa.array(nodes, pa.binary()), "links": links,
-                         "other": pa.array(_least_linked(nodes, left, right), pa.binary())})
+        np.add.at(links, left, copies[right])
+        np.add.at(links, right, copies[left])
+        weakest = np.full(len(nodes), np.inf)
+        alike = common[left, right] / (sizes[left] + sizes[right] - common[left, right])
+        np.minimum.at(weakest, left, alike)
+        np.minimum.at(weakest, right, alike)
+        linked = np.flatnonzero(links)
+        return pa.table({"node": pa.array(nodes, pa.binary()), "links": links, "other": pa.array(_least_linked(nodes, left, right), pa.binary()),
+                         "weakest": weakest}).take(linked)
 
     return link
 
@@ -182,15 +224,15 @@ def similar_documents(documents: DataFrame, similarity: float = SIMILARITY) -> D
     """
     described = materialize(
         documents.select("doc_id", F.xxhash64("text").alias("text_hash"),
-                         text_sets(word_hashes(F.col("text")), prefix_length(similarity)).alias("set"))
+                         text_sets(word_hashes(F.col("text"))).alias("set"))
         .select("doc_id", "text_hash", "set.*"), "shingle-sets")
     filled = described.where("size > 0")
     nodes = materialize(
         filled.groupBy("node").agg(
             F.count("*").alias("copies"), F.min("doc_id").alias("least_id"), F.first("size").alias("size"),
-            F.min(F.struct("doc_id", "text_hash")).alias("sample"), F.first("prefixes").alias("prefixes")), "sets")
+            F.min(F.struct("doc_id", "text_hash")).alias("sample"), F.first("labels").alias("labels")), "sets")
 
-    linked = materialize(_linked_nodes(documents, nodes, similarity), "links")
+    linked = _linked_nodes(documents, nodes, similarity)
     links = linked.groupBy("node").agg(F.sum("links").alias("links"))
     classes = connected_components(linked.select("node", "other"))
     members = nodes.select("node", "copies", "least_id").join(links, "node", "left").join(classes, "node", "left") \
@@ -203,27 +245,56 @@ def similar_documents(documents: DataFrame, similarity: float = SIMILARITY) -> D
         described.where("size = 0").select("doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links")))
 
 
+def _prefix(length: int) -> Column:
+    """The node of the trie that a label lies below at this depth."""
+    return F.xxhash64("tree", F.substring("label", 1, VALUE_BYTES * length))
+
+
+def _forest(nodes: DataFrame, length: int) -> DataFrame:
+    """Nodes that share a prefix of this length with others, and their labels in the trees where they do."""
+    labels = nodes.select("node", F.posexplode("labels").alias("tree", "label")).withColumn("prefix", _prefix(length))
+    shared = labels.groupBy("prefix").agg(F.count("*").alias("members")).where("members > 1").select("prefix")
+    return materialize(
+        labels.join(shared, "prefix").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("tree", "label"))).alias("labels"))
+        .join(nodes.select("node", "size", "copies", "sample"), "node"), "forest")
+
+
 def _linked_nodes(documents: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
-    """Links of each node by tree, and a smaller node that they lead to."""
-    places = nodes.select("node", "size", F.posexplode("prefixes").alias("tree", "prefix"))
+    """Links of each node, and a smaller node that they lead to, in one row or more for each node with links."""
+    forest = _forest(nodes, shortest_prefix(similarity))
+    length, compared, linked = LONGEST_PREFIX, None, None
+    while length != compared:
+        found = materialize(_new_links(documents, forest, length, compared, similarity), "links")
+        linked = found if linked is None else linked.unionByName(found)
+        weakest = linked.groupBy("node").agg(F.min("weakest").alias("weakest")).groupBy(F.round("weakest", 2).alias("weakest")).count()
+        length, compared = next_length({row["weakest"]: row["count"] for row in weakest.collect()}, length, similarity), length
+    return linked
+
+
+def _new_links(documents: DataFrame, forest: DataFrame, length: int, compared: int | None, similarity: float) -> DataFrame:
+    """Links of pairs that share a prefix of this length, but none of the longer length that was ``compared`` before."""
+    places = forest.select("node", "size", F.inline("labels")).withColumn("prefix", _prefix(length))
+    known = F.lit(False) if compared is None else F.min(_prefix(compared)) == F.max(_prefix(compared))
     shared = places.groupBy("prefix").agg(
-        F.count("*").alias("members"), F.bit_xor(F.xxhash64("node")).alias("who"), F.sum("size").alias("size"))
+        F.count("*").alias("members"), F.bit_xor(F.xxhash64("node")).alias("who"), F.sum("size").alias("size"), known.alias("known"))
     # The same nodes often meet in several trees; they are compared in one.
-    shared = (shared.where("members > 1").groupBy("members", "who")
+    shared = (shared.where("members > 1 AND NOT known").groupBy("members", "who")
               .agg(F.min(F.struct("prefix", "size")).alias("kept"))
               .select("kept.prefix", F.ceil(F.col("kept.size") / BLOCK_SHINGLES).cast("int").alias("blocks")))
+    before = F.lit(None) if compared is None else F.struct("tree", _prefix(compared).alias("prefix"))
     meeting = materialize(
-        places.select("node", "tree", "prefix").join(shared, "prefix")
-        .groupBy("node").agg(F.collect_list(F.struct("tree", "prefix", "blocks")).alias("places"))
-        .join(nodes.select("node", "copies", "sample"), "node"), "meeting")
+        places.join(shared, "prefix", "left").groupBy("node")
+        .agg(F.collect_list(F.when(F.col("blocks").isNotNull(), F.struct("tree", "prefix", "blocks"))).alias("places"),
+             F.collect_list(before.cast("struct<tree:int,prefix:long>")).alias("compared"))
+        .where(F.size("places") > 0).join(forest.select("node", "copies", "sample"), "node"), "meeting")
 
     texts = (documents.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"), "text")
              .join(meeting, F.col("_id").eqNullSafe(F.col("sample.doc_id")) & (F.col("_hash") == F.col("sample.text_hash")))
-             .select("node", "copies", "places", F.arrow_udf(_shingles, "array<long>")(word_hashes(F.col("text"))).alias("shingles")))
+             .select("node", "copies", "places", "compared", F.arrow_udf(_shingles, "array<long>")(word_hashes(F.col("text"))).alias("shingles")))
     grouped = (texts.withColumn("place", F.explode("places"))
                .withColumn("block", F.pmod(F.xxhash64("node"), F.col("place.blocks")).cast("int"))
                .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("place.blocks") - 1)))
-               .select("node", "copies", "places", "shingles", "block", F.col("place.prefix").alias("prefix"),
+               .select("node", "copies", "places", "compared", "shingles", "block", F.col("place.prefix").alias("prefix"),
                        F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"),
                        (F.col("block") != F.col("partner")).alias("across")))
     return grouped.groupBy("prefix", "low", "high").applyInArrow(_link_block(similarity), LINKED)

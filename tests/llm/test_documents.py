@@ -18,7 +18,7 @@ from chatlens.llm.boilerplate import without_boilerplate
 from chatlens.llm.contamination import benchmark_overlaps, without_benchmark_text
 from chatlens.llm.language_model import with_language_scores
 from chatlens.llm.line_quality import with_line_quality
-from chatlens.llm.near_duplicates import one_of_each_class, similar_documents
+from chatlens.llm.near_duplicates import next_length, one_of_each_class, shortest_prefix, similar_documents
 from chatlens.llm.packing import greedy_configurations, pack_documents, packing_plan, rounded_configurations
 from chatlens.llm.piece_encoder import load_tokenizer
 from chatlens.llm.quality_rules import with_quality_rules
@@ -75,6 +75,27 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert {row["doc_id"]: row["n_links"] for row in similar_documents(table(spark, texts)).collect()} == expected
 
 
+def test_prefixes_are_shortened_until_links_are_found():
+    assert shortest_prefix(0.8, 0.995) == 4
+    assert next_length({}, 8) == shortest_prefix()
+    assert next_length({0.99: 100_000}, 8) == 8
+    assert next_length({0.8: 100_000}, 8) == shortest_prefix()
+    assert shortest_prefix() < next_length({0.87: 100_000}, 8) < 8
+
+
+def test_shorter_prefixes_count_each_link_once(spark, monkeypatch):
+    monkeypatch.setattr("chatlens.llm.near_duplicates.ASSUMED", 0.01)
+    texts = []
+    for family in range(40):
+        base = prose(100 + family, 90).split()
+        texts += [" ".join([*base[:at], *(["changed"] * (at % 2)), *base[at + 1 + at % 3:]]) for at in (5, 30, 50, 70)]
+    sets = [shingles(text) for text in texts]
+    expected = {a: sum(len(one & other) >= 0.8 * len(one | other) for other in sets) - 1 for a, one in enumerate(sets)}
+    found = {row["doc_id"]: row["n_links"] for row in similar_documents(table(spark, texts)).collect()}
+    assert all(found[each] <= expected[each] for each in expected)
+    assert sum(found.values()) >= 0.99 * sum(expected.values()) > 100
+
+
 def test_benchmark_passages_with_replaced_words(spark):
     item = prose(5, 30)
     words = item.split()
