@@ -87,7 +87,7 @@ def test_shorter_prefixes_count_each_link_once(spark, monkeypatch):
     monkeypatch.setattr("chatlens.llm.near_duplicates.ASSUMED", 0.01)
     texts = []
     for family in range(40):
-        base = prose(100 + family, 90).split()
+        base = prose(100 + family, 120 + 10 * family).split()
         texts += [" ".join([*base[:at], *(["changed"] * (at % 2)), *base[at + 1 + at % 3:]]) for at in (5, 30, 50, 70)]
     sets = [shingles(text) for text in texts]
     expected = {a: sum(len(one & other) >= 0.8 * len(one | other) for other in sets) - 1 for a, one in enumerate(sets)}
