@@ -262,16 +262,21 @@ def _forest(nodes: DataFrame, length: int) -> DataFrame:
 def _linked_nodes(documents: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
     """Links of each node, and a smaller node that they lead to, in one row or more for each node with links."""
     forest = _forest(nodes, shortest_prefix(similarity))
+    # The corpus is searched for their texts once, not for each length.
+    texts = materialize(
+        documents.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"), "text")
+        .join(forest.select("node", "sample"), F.col("_id").eqNullSafe(F.col("sample.doc_id")) & (F.col("_hash") == F.col("sample.text_hash")))
+        .select("node", "text"), "forest-texts")
     length, compared, linked = LONGEST_PREFIX, None, None
     while length != compared:
-        found = materialize(_new_links(documents, forest, length, compared, similarity), "links")
+        found = materialize(_new_links(texts, forest, length, compared, similarity), "links")
         linked = found if linked is None else linked.unionByName(found)
         weakest = linked.groupBy("node").agg(F.min("weakest").alias("weakest")).groupBy(F.round("weakest", 2).alias("weakest")).count()
         length, compared = next_length({row["weakest"]: row["count"] for row in weakest.collect()}, length, similarity), length
     return linked
 
 
-def _new_links(documents: DataFrame, forest: DataFrame, length: int, compared: int | None, similarity: float) -> DataFrame:
+def _new_links(texts: DataFrame, forest: DataFrame, length: int, compared: int | None, similarity: float) -> DataFrame:
     """Links of pairs that share a prefix of this length, but none of the longer length that was ``compared`` before."""
     places = forest.select("node", "size", F.inline("labels")).withColumn("prefix", _prefix(length))
     known = F.lit(False) if compared is None else F.min(_prefix(compared)) == F.max(_prefix(compared))
@@ -286,12 +291,11 @@ def _new_links(documents: DataFrame, forest: DataFrame, length: int, compared: i
         places.join(shared, "prefix", "left").groupBy("node")
         .agg(F.collect_list(F.when(F.col("blocks").isNotNull(), F.struct("tree", "prefix", "blocks"))).alias("places"),
              F.collect_list(before.cast("struct<tree:int,prefix:long>")).alias("compared"))
-        .where(F.size("places") > 0).join(forest.select("node", "copies", "sample"), "node"), "meeting")
+        .where(F.size("places") > 0).join(forest.select("node", "copies"), "node"), "meeting")
 
-    texts = (documents.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"), "text")
-             .join(meeting, F.col("_id").eqNullSafe(F.col("sample.doc_id")) & (F.col("_hash") == F.col("sample.text_hash")))
-             .select("node", "copies", "places", "compared", F.arrow_udf(_shingles, "array<long>")(word_hashes(F.col("text"))).alias("shingles")))
-    grouped = (texts.withColumn("place", F.explode("places"))
+    sets = texts.join(meeting, "node").select(
+        "node", "copies", "places", "compared", F.arrow_udf(_shingles, "array<long>")(word_hashes(F.col("text"))).alias("shingles"))
+    grouped = (sets.withColumn("place", F.explode("places"))
                .withColumn("block", F.pmod(F.xxhash64("node"), F.col("place.blocks")).cast("int"))
                .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("place.blocks") - 1)))
                .select("node", "copies", "places", "compared", "shingles", "block", F.col("place.prefix").alias("prefix"),
