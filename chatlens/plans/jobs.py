@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlens.operators import approx, audits, counts, decode, exports, members, raw_files, reports, words
+from chatlens.operators import approx, audits, counts, decode, exports, members, raw_files, reports, retention, words
 from chatlens.operators.upsert import apply_emissions
 from chatlens.plans.ingest import ingest_exports as publish_exports
 from chatlens.schemas import RESULT_TABLES, result_schema
@@ -336,6 +336,11 @@ def membership_messages(spark: SparkSession, tables: str) -> DataFrame:
     return members.membership_messages(_messages(spark, tables, ["Date", "UserID"]), _members(spark, tables))
 
 
+def member_retention(spark: SparkSession, tables: str) -> DataFrame:
+    """How many of the people who first wrote in a month still write in later months."""
+    return retention.member_retention(_messages(spark, tables, ["Date", "UserID"]))
+
+
 def expire_table_versions(spark: SparkSession, tables: str, keep: int = 3) -> DataFrame:
     """Apply recorded micro-batches to the three tables; return the newest ``keep`` versions of each.
 

@@ -114,6 +114,17 @@ WITH {_DECODED}, {_MONTHS}
 SELECT "Month", CAST(count(*) AS BIGINT) AS "count" FROM months GROUP BY "Month"
 """
 
+MEMBER_RETENTION_SQL = f"""
+WITH {_DECODED},
+active AS (
+  SELECT DISTINCT "UserID", date_trunc('month', timezone('UTC', "Date")) AS month
+  FROM msgs WHERE "UserID" IS NOT NULL AND "Date" IS NOT NULL),
+cohorts AS (SELECT *, min(month) OVER (PARTITION BY "UserID") AS first FROM active)
+SELECT strftime(first, '%Y-%m') AS cohort, CAST(date_diff('month', first, month) AS INTEGER) AS months_after,
+       CAST(count(*) AS BIGINT) AS users
+FROM cohorts GROUP BY first, month
+"""
+
 USER_STATS_SQL = f"""
 WITH {_DECODED}
 SELECT "UserID", CAST(count(*) AS BIGINT) AS "count" FROM msgs GROUP BY "UserID"
@@ -329,6 +340,7 @@ REFERENCE_SQL = {
     "word_counts_unicode": WORD_COUNTS_UNICODE_SQL,
     "monthly_counts": MONTHLY_COUNTS_SQL,
     "user_stats": USER_STATS_SQL,
+    "member_retention": MEMBER_RETENTION_SQL,
     "stop_word_hits": STOP_WORD_HITS_SQL,
     "read_message_exports": READ_MESSAGE_EXPORTS_SQL,
     "valid_export_records": VALID_EXPORT_RECORDS_SQL,
