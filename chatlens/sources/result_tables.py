@@ -5,7 +5,8 @@ Two storage formats are supported.
 * ``delta``: one Delta table per result, updated with ``MERGE INTO``.  Needs
   the Delta Lake package on the classpath.
 * ``parquet`` (default): a folder of immutable versions.  A micro-batch writes
-  only the rows it changed, to ``<table>/batch=<id>/``; now and then the whole
+  only the rows it changed, to ``<table>/batch=<id>/``; a folder with the rows of
+  several micro-batches also says which one each is from; now and then the whole
   contents as of a version are written to ``<table>/full=<id>/``.  A reader
   takes the newest whole contents and the newest change of every key since.
   Folders without Spark's ``_SUCCESS`` marker are ignored, so an interrupted
@@ -29,6 +30,9 @@ from chatlens.sources.fs import child_names, path_exists
 
 VERSION_DIR = re.compile(r"^(full|batch)=(\d+)$")
 
+#: In a folder with the changes of several micro-batches, the one that a row is from.
+CHANGED_IN = "changed_in"
+
 
 def merge_upsert(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """Contents after replacing rows whose key matches a change and inserting the rest.
@@ -88,9 +92,9 @@ def read_result_table(spark: SparkSession, table: str, schema: T.StructType,
     if not versions:
         return spark.createDataFrame([], schema) if contents is None else contents
     key, *others = schema.names
-    changes = (spark.read.schema(T.StructType([*schema.fields, T.StructField("batch", T.LongType())]))
+    changes = (spark.read.schema(T.StructType([*schema.fields, T.StructField(CHANGED_IN, T.LongType()), T.StructField("batch", T.LongType())]))
                .option("basePath", table).parquet(*[changes_path(table, each) for each in versions])
-               .groupBy(key).agg(*[F.max_by(name, "batch").alias(name) for name in others]))
+               .groupBy(key).agg(*[F.max_by(name, F.coalesce(CHANGED_IN, "batch")).alias(name) for name in others]))
     return changes if contents is None else merge_upsert(contents, changes, key)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chatlens.sources.fs import delete_tree, make_folder
 from chatlens.sources.result_tables import (
-    changes_path, contents_path, create_result_table, read_result_table, table_versions, upsert_result_table)
+    CHANGED_IN, changes_path, contents_path, create_result_table, read_result_table, table_versions, upsert_result_table)
 
 #: Versions of a Parquet table that stay readable for comparison or rollback.
 KEEP_VERSIONS = 50
@@ -91,7 +91,25 @@ class UpsertSink:
             self._written.append((batch_id, changes_path(self.table, batch_id)))
             if len(versions) >= 2 * self.keep_versions:
                 self.delete_obsolete(spark)
-                self.expire(spark, batch.schema)
+                self.expire(spark, batch.drop(CHANGED_IN).schema)
+
+    def apply_backlog(self, batches: DataFrame, number: str) -> None:
+        """Apply many micro-batches at once; the column ``number`` holds the id of each row's batch.
+
+        For Parquet tables.  The newest ``keep_versions`` batches become versions of their
+        own, and the earlier ones together the version before these, which :meth:`expire`
+        makes obsolete.  So the number of writes doesn't grow with that of the batches.
+        """
+        versions = self._readable(batches.sparkSession)
+        if versions:
+            batches = batches.where(F.col(number) > versions[-1])
+        newest = (batches.where(F.col(number).isNotNull()).select(number).distinct()
+                  .orderBy(F.desc(number)).limit(self.keep_versions + 1).collect())
+        before = None
+        for (batch_id,) in reversed(newest):
+            own = F.col(number) <= batch_id if before is None else F.col(number) == batch_id
+            self(batches.where(own).withColumnRenamed(number, CHANGED_IN), batch_id)
+            before = batch_id
 
     def _note_creation(self, spark) -> None:
         if self.created is not None:

@@ -109,3 +109,24 @@ def test_kept_versions_hold_the_totals_of_their_time(spark, data_root, tmp_path)
         want = [(target, batch, row["key"], row["count"]) for batch in ids[-3:] for row in apply_emissions(
             emissions.where((F.col("target") == target) & (F.col("batch_id") <= batch))).collect()]
         assert Counter(row for row in kept if row[0] == target) == Counter(want)
+
+
+def test_versions_take_as_many_jobs_for_many_batches_as_for_few(spark, tmp_path):
+    jobs_run, context = {}, spark.sparkContext
+    for batches in (6, 60):
+        tables = str(tmp_path / str(batches))
+        # Made-up totals: one key changes in every batch, one in every fourth, and null is a key too.
+        rows = [(batch, target, key, batch * 10) for batch in range(batches) for target in ("word_counts", "monthly_counts", "user_stats")
+                for key in ("every", None if batch % 4 else "fourth")]
+        emissions = spark.createDataFrame(rows, "batch_id long, target string, key string, count long")
+        emissions.coalesce(1).write.parquet(f"{tables}/batch_emissions.parquet")
+        context.setJobGroup(f"expire-{batches}", "versions of the result tables")
+        found = Counter(map(tuple, jobs.expire_table_versions(spark, tables).collect()))
+        jobs_run[batches] = len(context.statusTracker().getJobIdsForGroup(f"expire-{batches}"))
+        context.setLocalProperty("spark.jobGroup.id", None)
+        want = Counter()
+        for kept in range(batches - 3, batches):
+            totals = {(target, key): count for batch, target, key, count in rows if batch <= kept}
+            want.update((target, kept, key, count) for (target, key), count in totals.items())
+        assert found == want
+    assert jobs_run[60] == jobs_run[6] > 0
