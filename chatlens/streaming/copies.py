@@ -2,7 +2,8 @@
 
 Every payload is remembered by a hash and the time when it was last seen, and
 forgotten once that is longer ago than a span.  So the state holds the payloads
-of one span, however long the topic is.
+of one span, however long the topic is.  Payloads are dealt to a fixed number of
+groups by their hash, and those of a group are compared all at once.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ SPAN = dt.timedelta(days=30)
 #: How much later than newer records one may be read.  Records later than that are lost.
 DISORDER = "1 hour"
 DISORDER_MARGIN = dt.timedelta(hours=1)
+#: Each micro-batch reads and writes what these groups remember.  A checkpoint belongs to one number.
+GROUPS = 256
 
 FIRST = "topic_partition int, topic_offset long, at long, key binary, value binary"
 
@@ -42,29 +45,36 @@ def without_copies(envelopes: DataFrame, span: dt.timedelta = SPAN) -> DataFrame
         if state.hasTimedOut:
             state.remove()
             return
-        # The rows of a group have one key and one value; only their places and times are held.
-        payload, places = None, []
+        # Copies have one key and one value; only their places and times are held.
+        places, contents = [], []
         for rows in batches:
-            if len(rows):
-                payload = rows.iloc[0]
-                places.append(rows[["topic_partition", "topic_offset", "at"]])
-        rows = pd.concat(places).sort_values(["at", "topic_partition", "topic_offset"])
-        seen = state.get[0] if state.exists else None
-        gap = rows["at"].diff()
-        gap.iloc[0] = float("inf") if seen is None else rows["at"].iloc[0] - seen
-        if payload["value"] is not None:
-            last = max(int(rows["at"].iloc[-1]), seen or 0)
-            state.update((last,))
-            state.setTimeoutTimestamp((last + span_micros + margin) // 1000)
-        first = rows[gap > span_micros]
-        yield first.assign(key=[payload["key"]] * len(first), value=[payload["value"]] * len(first))
+            places.append(rows[["payload", "at", "topic_partition", "topic_offset"]])
+            contents.append(rows[["payload", "key", "value"]].drop_duplicates("payload"))
+        rows = pd.concat(places).sort_values(["payload", "at", "topic_partition", "topic_offset"])
+        contents = pd.concat(contents).drop_duplicates("payload")
+        payloads, times = state.get if state.exists else ([], [])
+        seen = pd.Series(times, index=payloads, dtype="int64")
+        before = rows["at"].shift().where(rows["payload"].duplicated(), rows["payload"].map(seen))
+        first = rows[~(rows["at"] - before <= span_micros)]
+
+        own = rows[rows["payload"].isin(contents.loc[contents["value"].notna(), "payload"])]
+        last = pd.concat([seen, own.groupby("payload")["at"].max()]).groupby(level=0).max()
+        last = last[last >= rows["at"].max() - span_micros - margin]
+        if len(last):
+            state.update((last.index.tolist(), last.tolist()))
+            state.setTimeoutTimestamp((int(last.max()) + span_micros + margin) // 1000 + 1)
+        elif state.exists:
+            state.remove()
+        yield first.merge(contents, on="payload")[["topic_partition", "topic_offset", "at", "key", "value"]]
 
     own = F.concat_ws(":", "topic_partition", "topic_offset")
-    same = F.concat(F.coalesce(F.sha2("key", 256), F.lit("")), F.lit("/"), F.sha2("value", 256))
+    same = F.sha2(F.concat(F.coalesce(F.sha2("key", 256), F.lit("")), F.lit("/"), F.sha2("value", 256)), 256)
     first = (envelopes.withWatermark("broker_ts", DISORDER)
              .select(*ENVELOPE_SCHEMA.names, F.unix_micros("broker_ts").alias("at"), F.coalesce(same, own).alias("payload"))
-             .groupBy("payload")
-             .applyInPandasWithState(keep_first, FIRST, "last_seen long", "append", GroupStateTimeout.EventTimeTimeout))
+             .withColumn("group", F.pmod(F.hash("payload"), F.lit(GROUPS)))
+             .groupBy("group")
+             .applyInPandasWithState(keep_first, FIRST, "payloads array<string>, last_seen array<long>", "append",
+                                     GroupStateTimeout.EventTimeTimeout))
     return first.withColumn("broker_ts", F.timestamp_micros("at")).select(*ENVELOPE_SCHEMA.names)
 
 

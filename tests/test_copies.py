@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from chatlens.schemas import ENVELOPE_SCHEMA
-from chatlens.streaming.copies import start_without_copies
+from chatlens.streaming.copies import GROUPS, start_without_copies
 from chatlens.streaming.pipeline import StreamSettings
 
 SPAN = dt.timedelta(days=30)
@@ -49,3 +49,16 @@ def test_copies_are_left_out_in_any_micro_batches(spark, scratch, files):
     unnamed = Counter((row["broker_ts"], row["key"] and bytes(row["key"]) if row["key"] is not None else None,
                        None if row["value"] is None else bytes(row["value"])) for row in found)
     assert unnamed == expected_records(rows)
+
+
+def test_many_payloads_are_compared_in_few_groups(spark, scratch):
+    # Made-up payloads: each one is published three times on one day.
+    at = dt.datetime(2024, 1, 1)
+    rows = [(0, each, at + dt.timedelta(seconds=each), b"a", str(each % 1000).encode()) for each in range(3000)]
+    settings = StreamSettings(source=f"{scratch}/topic", output=f"{scratch}/out", available_now=True, state_partitions=2)
+    spark.createDataFrame(rows, ENVELOPE_SCHEMA).coalesce(1).write.parquet(settings.source)
+    query = start_without_copies(spark, settings, f"{scratch}/first")
+    query.awaitTermination()
+    found = spark.read.parquet(f"{scratch}/first").collect()
+    assert sorted(row["topic_offset"] for row in found) == list(range(1000))
+    assert 0 < query.lastProgress["stateOperators"][0]["numRowsTotal"] <= GROUPS < 1000
