@@ -46,9 +46,9 @@ STEPS = 8
 DRAWN = 512
 SHRINK = 4.0
 GROUP = 64
-#: Pairs are counted in blocks of about so many, and fitted in smaller ones.
+#: Pairs are counted in blocks of about so many, and fitted in smaller ones, whose vectors stay in a processor's cache over all steps.
 COUNT_PAIRS = 2_000_000
-BLOCK_PAIRS = 200_000
+BLOCK_PAIRS = 20_000
 
 _LOW = (np.uint64(1) << (SECOND + BLOCK_BITS)) - np.uint64(1)
 
